@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.daily import versions_by_day
 from ledgerline.operators.quality import check_accepted, check_not_null, check_unique, union_all
-from ledgerline.plans import calendar, marts, reports, warehouse
+from ledgerline.plans import analytics, calendar, marts, reports, warehouse
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.readers import read_source, read_sources
 
 
@@ -290,3 +291,51 @@ def payments_with_customer_as_of(spark: SparkSession, root: str) -> DataFrame:
 def payments_with_loan_state(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
     return reports.payments_with_loan_state(lend.payment_history(), lend.loan_history())
+
+
+# -------------------------------------------------------------- analytics
+
+
+
+def approx_daily_payers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_daily_payers(Lending(spark, root).payment_history())
+
+
+def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_payment_quantiles(Lending(spark, root).payment_history())
+
+
+def approx_active_borrowers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.active_borrowers_daily(spark, Lending(spark, root).dim_loan())
+
+
+def frequent_payers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.frequent_payers(Lending(spark, root).payment_history())
+
+
+def loan_audit_sample(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.loan_audit_sample(Lending(spark, root).loan_history())
+
+
+def duplicate_customer_clusters(spark: SparkSession, root: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return analytics.duplicate_customer_clusters(read_source(spark, root, "customers"))
+
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    feats = analytics.customer_features(
+        lend.customer_history(), lend.application_history(), lend.loan_history(), lend.payment_history()
+    )
+    return analytics.customer_kmeans_segments(feats)
+
+
+def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    feats = analytics.loan_risk_features(lend.loan_history(), lend.application_history(), lend.payment_history())
+    return analytics.default_risk_model(feats)
+
+
+def collections_forecast(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return analytics.collections_forecast(lend.loan_history(), lend.payment_history())

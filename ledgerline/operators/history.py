@@ -122,7 +122,7 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def valid_at(history: DataFrame, at) -> DataFrame:
     """Versions valid at a moment: ``valid_from <= at < valid_to``, open ones unbounded."""
-    t = F.lit(at).cast("timestamp_ntz") if not isinstance(at, Column) else at
+    t = at if isinstance(at, Column) else F.lit(str(at)).cast("timestamp_ntz")
     return history.where((F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
 
 

@@ -36,3 +36,14 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = work_root(spark)
+    sc.setCheckpointDir(f"{root}/lineage")
+    return f"{root}/lineage"

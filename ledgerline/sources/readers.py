@@ -30,7 +30,7 @@ def loads_between(df: DataFrame, after=None, through=None) -> DataFrame:
     """
     cond = F.lit(True)
     if after is not None:
-        cond = cond & (F.col("loaded_at") > F.lit(after).cast("timestamp_ntz"))
+        cond = cond & (F.col("loaded_at") > F.lit(str(after)).cast("timestamp_ntz"))
     if through is not None:
-        cond = cond & (F.col("loaded_at") <= F.lit(through).cast("timestamp_ntz"))
+        cond = cond & (F.col("loaded_at") <= F.lit(str(through)).cast("timestamp_ntz"))
     return df.where(cond)
