@@ -61,7 +61,7 @@ class Lending:
         return warehouse.dim_loan(self.loan_history())
 
     def fct_payment(self, lookback_days: int = 0) -> DataFrame:
-        return warehouse.fct_payment(self.payment_history(), self.source("payments"), lookback_days)
+        return warehouse.fct_payment(self.payment_history(), lookback_days)
 
 
 # ------------------------------------------------------------- warehouse
@@ -113,8 +113,7 @@ def fct_payment_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_late_payments(spark: SparkSession, root: str) -> DataFrame:
-    lend = Lending(spark, root)
-    return warehouse.skipped_late_payments(lend.payment_history(), lend.source("payments"))
+    return warehouse.skipped_late_payments(Lending(spark, root).payment_history())
 
 
 # ------------------------------------------------------------------ marts

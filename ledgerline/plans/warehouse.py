@@ -149,42 +149,46 @@ def payment_rows(versions: DataFrame) -> DataFrame:
     )
 
 
-def load_marks(payments: DataFrame, lookback_days: int = 0) -> DataFrame:
+def load_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
     """Per payments load, the fact's high-water mark just before that load's run.
 
     Each run admits the open versions dated on or after the greatest
-    payment_date already in the fact. The fact's greatest date after a run is
-    the greatest payment_date of every load so far (the row holding it is
-    always admitted), so the mark before load L is the greatest payment_date
-    over the loads before L, less ``lookback_days``. Null for the first load.
-    The result has one row per load, so it is tiny and safe to broadcast.
+    payment_date already in the fact. That greatest date, after a run, is the
+    greatest payment_date of every load so far: the row holding it always
+    opens or extends the newest version of its payment, and it is always
+    admitted. So the mark before load L is the greatest date among versions
+    opened by earlier loads (and ``prior_max``, the fact's greatest date
+    before these loads), less ``lookback_days``; null before the first load.
+    The result has one row per load: tiny, and safe to broadcast.
     """
-    per_load = payments.groupBy("loaded_at").agg(F.max("payment_date").alias("_load_max"))
+    per_load = versions.groupBy("loaded_at").agg(F.max("payment_date").alias("_load_max"))
+    # One row per load; a single ordered partition is bounded by the load count.
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    return per_load.select(
-        "loaded_at",
-        F.date_sub(F.max("_load_max").over(earlier), lookback_days).alias("mark"),
-    )
+    running = F.max("_load_max").over(earlier)
+    if prior_max is not None:
+        running = F.greatest(running, F.lit(str(prior_max)).cast("date"))
+    return per_load.select("loaded_at", F.date_sub(running, lookback_days).alias("mark"))
 
 
-def _versions_with_marks(history: DataFrame, payments: DataFrame, lookback_days: int) -> DataFrame:
-    marks = load_marks(payments, lookback_days)
+def _versions_with_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
+    marks = load_marks(versions, prior_max, lookback_days)
     # A version's loaded_at is the load that opened it.
-    return history.join(F.broadcast(marks), "loaded_at", "left")
+    return versions.join(F.broadcast(marks), "loaded_at", "left")
 
 
-def incremental_fact_versions(history: DataFrame, payments: DataFrame, lookback_days: int = 0) -> DataFrame:
-    """Source rows of the incrementally loaded fact after the last load.
+def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
+    """Payment versions the incremental fact takes in, newest per payment.
 
-    A version enters the fact in the run of the load that opened it when its
-    date is on or after that run's mark; the mark only grows, so a version
-    missed then is missed for good. Each payment keeps its newest admitted
-    version, exactly as upserting load by load would leave it.
+    ``new_versions`` are the versions opened by the loads being run (all of
+    them for a first load). A version enters the fact in the run of the load
+    that opened it when its date is on or after that run's mark; the mark only
+    grows, so a version missed then is missed for good, and a payment keeps
+    its newest admitted version, exactly as upserting load by load would.
     """
-    admitted = _versions_with_marks(history, payments, lookback_days).where(
+    admitted = _versions_with_marks(new_versions, prior_max, lookback_days).where(
         F.col("mark").isNull() | (F.col("payment_date") >= F.col("mark"))
     )
-    cols = [c for c in history.columns]
+    cols = list(new_versions.columns)
     return (
         admitted.groupBy("payment_id")
         .agg(F.max_by(F.struct(*cols), F.col("valid_from")).alias("_v"))
@@ -194,13 +198,12 @@ def incremental_fact_versions(history: DataFrame, payments: DataFrame, lookback_
 
 def fct_payment(
     history: DataFrame,
-    payments: DataFrame,
     lookback_days: int = 0,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     meta: ModelMeta = ModelMeta(),
 ) -> DataFrame:
-    """The payment fact after loading every payments load incrementally."""
-    return with_audit(payment_rows(incremental_fact_versions(history, payments, lookback_days)), run_ts, meta)
+    """The payment fact after loading every payments load incrementally, from the full history."""
+    return with_audit(payment_rows(admitted_versions(history, None, lookback_days)), run_ts, meta)
 
 
 def fct_payment_full_refresh(
@@ -210,9 +213,9 @@ def fct_payment_full_refresh(
     return with_audit(payment_rows(current_rows(history)), run_ts, meta)
 
 
-def skipped_late_payments(history: DataFrame, payments: DataFrame) -> DataFrame:
+def skipped_late_payments(history: DataFrame) -> DataFrame:
     """Per load, the new payment versions the incremental fact skipped as too old."""
-    skipped = _versions_with_marks(history, payments, 0).where(
+    skipped = _versions_with_marks(history).where(
         F.col("mark").isNotNull() & (F.col("payment_date") < F.col("mark"))
     )
     return skipped.groupBy("loaded_at").agg(

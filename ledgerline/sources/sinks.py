@@ -101,11 +101,22 @@ class TableStore:
         found = self.latest()
         return {} if found is None else found[1]
 
+    def next_number(self) -> int:
+        """Number for a new version; never reuses a folder, committed or not."""
+        versions = self._versions()
+        return (versions[-1] + 1) if versions else 1
+
+    def path_exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return bool(fs.exists(p))
+
+    def mark(self, n: int, meta: dict) -> None:
+        """Commit version ``n`` once its data is fully written."""
+        self._write_text(f"{self.root}/v{n:06d}/{MARKER}", json.dumps(meta, default=str))
+
     def commit(self, df: DataFrame, meta: dict) -> int:
         """Write ``df`` as a new version and mark it committed with ``meta``."""
-        versions = self._versions()
-        n = (versions[-1] + 1) if versions else 1
-        path = f"{self.root}/v{n:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        self._write_text(f"{path}/{MARKER}", json.dumps(meta, default=str))
+        n = self.next_number()
+        df.write.mode("errorifexists").parquet(f"{self.root}/v{n:06d}")
+        self.mark(n, meta)
         return n
