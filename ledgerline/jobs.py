@@ -8,13 +8,16 @@ sees every step at once (prunes columns, pushes filters, reuses exchanges).
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.daily import versions_by_day
-from ledgerline.operators.quality import check_accepted, check_not_null, check_unique, union_all
 from ledgerline.plans import analytics, calendar, marts, reports, warehouse
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.plans.daily_run import Warehouse, declared_tests
+from ledgerline.session import ensure_checkpoint_dir, work_root
 from ledgerline.sources.readers import read_source, read_sources
 
 
@@ -162,31 +165,21 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- quality
 
-ACCEPTED = {
-    "dim_loan_application": ("application_status", ("pending", "approved", "rejected")),
-    "dim_loan": ("loan_status", ("active", "paid", "defaulted")),
-    "fct_payment": ("payment_type", ("scheduled", "prepayment")),
-}
-
-
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
-    dc, da, dl, fp = lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment()
-    frames = [
-        check_unique(dc, "dim_customer", "customer_scd2_id"),
-        *check_not_null(dc, "dim_customer", ["customer_scd2_id", "customer_id", "source_customer_number"]),
-        check_unique(da, "dim_loan_application", "loan_application_scd2_id"),
-        *check_not_null(da, "dim_loan_application",
-                        ["loan_application_scd2_id", "application_id", "source_application_number"]),
-        check_accepted(da, "dim_loan_application", *ACCEPTED["dim_loan_application"]),
-        check_unique(dl, "dim_loan", "loan_scd2_id"),
-        *check_not_null(dl, "dim_loan", ["loan_scd2_id", "loan_id", "source_approved_loan_number"]),
-        check_accepted(dl, "dim_loan", *ACCEPTED["dim_loan"]),
-        *check_not_null(fp, "fct_payment", ["payment_id", "source_payment_number"]),
-        check_accepted(fp, "fct_payment", *ACCEPTED["fct_payment"]),
-    ]
-    return union_all(frames)
+    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment())
+
+
+def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:
+    """Catch the warehouse up to a few days before the last load, then run the rest day by day.
+
+    State lives in a new folder under the session's shared work folder; the
+    result is the run log, one line per step.
+    """
+    last = read_source(spark, root, "payments").agg(F.max("loaded_at")).first()[0].date()
+    folder = f"{work_root(spark)}/warehouse/{uuid.uuid4().hex[:12]}"
+    return Warehouse(spark, folder).run(root, through=last, catch_up_through=last - dt.timedelta(days=daily_steps))
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:

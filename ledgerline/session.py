@@ -30,16 +30,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write restartable state and lineage-cutting tables under it. It must
-    be set by whoever starts the session; a job never invents a local one.
+    be set by whoever starts the session (as the session setting, or as the
+    context's checkpoint folder); a job never invents a local one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = current.get() if current.isDefined() else None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the session's ``spark.checkpoint.dir``."""
+    """Make ``DataFrame.checkpoint()`` write under the session's shared work folder."""
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
