@@ -22,11 +22,24 @@ from ledgerline.sources.readers import read_source, read_sources
 
 
 class Lending:
-    """The sources of one lending system and the tables built from them."""
+    """The sources of one lending system and the tables built from them.
+
+    Histories feeding the dimensions are written once to the shared
+    checkpoint folder: numbering versions reads a history several times
+    (group sizes, per-bucket counts, the rows themselves), and reading a
+    written table beats recomputing its key-partitioned window each time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._written: dict[str, DataFrame] = {}
+
+    def written(self, name: str, build) -> DataFrame:
+        if name not in self._written:
+            ensure_checkpoint_dir(self.spark)
+            self._written[name] = build().checkpoint(eager=True)
+        return self._written[name]
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
@@ -55,13 +68,13 @@ class Lending:
         }
 
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.customer_history())
+        return warehouse.dim_customer(self.written("customers", self.customer_history))
 
     def dim_loan_application(self) -> DataFrame:
-        return warehouse.dim_loan_application(self.application_history())
+        return warehouse.dim_loan_application(self.written("loan_applications", self.application_history))
 
     def dim_loan(self) -> DataFrame:
-        return warehouse.dim_loan(self.loan_history())
+        return warehouse.dim_loan(self.written("loans", self.loan_history))
 
     def fct_payment(self, lookback_days: int = 0) -> DataFrame:
         return warehouse.fct_payment(self.payment_history(), lookback_days)
