@@ -77,7 +77,7 @@ class Lending:
         return warehouse.dim_loan(self.written("loans", self.loan_history))
 
     def fct_payment(self, lookback_days: int = 0) -> DataFrame:
-        return warehouse.fct_payment(self.payment_history(), lookback_days)
+        return warehouse.fct_payment(self.payment_history(), lookback_days, payments=self.source("payments"))
 
 
 # ------------------------------------------------------------- warehouse
@@ -129,7 +129,8 @@ def fct_payment_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skipped_late_payments(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.skipped_late_payments(Lending(spark, root).payment_history())
+    lend = Lending(spark, root)
+    return warehouse.skipped_late_payments(lend.payment_history(), lend.source("payments"))
 
 
 # ------------------------------------------------------------------ marts

@@ -149,7 +149,7 @@ def payment_rows(versions: DataFrame) -> DataFrame:
     )
 
 
-def load_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
+def load_marks(rows: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
     """Per payments load, the fact's high-water mark just before that load's run.
 
     Each run admits the open versions dated on or after the greatest
@@ -159,9 +159,12 @@ def load_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> D
     admitted. So the mark before load L is the greatest date among versions
     opened by earlier loads (and ``prior_max``, the fact's greatest date
     before these loads), less ``lookback_days``; null before the first load.
-    The result has one row per load: tiny, and safe to broadcast.
+    ``rows`` may be those versions or the raw payment rows of the same
+    loads: a row that opens no version is never dated later than one that
+    did, so both give the same running maximum, and the raw rows need no
+    history. The result has one row per load: tiny, and safe to broadcast.
     """
-    per_load = versions.groupBy("loaded_at").agg(F.max("payment_date").alias("_load_max"))
+    per_load = rows.groupBy("loaded_at").agg(F.max("payment_date").alias("_load_max"))
     # One row per load; a single ordered partition is bounded by the load count.
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
     running = F.max("_load_max").over(earlier)
@@ -170,13 +173,15 @@ def load_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> D
     return per_load.select("loaded_at", F.date_sub(running, lookback_days).alias("mark"))
 
 
-def _versions_with_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
-    marks = load_marks(versions, prior_max, lookback_days)
+def _versions_with_marks(versions: DataFrame, prior_max=None, lookback_days: int = 0,
+                         rows: DataFrame | None = None) -> DataFrame:
+    marks = load_marks(versions if rows is None else rows, prior_max, lookback_days)
     # A version's loaded_at is the load that opened it.
     return versions.join(F.broadcast(marks), "loaded_at", "left")
 
 
-def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: int = 0) -> DataFrame:
+def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: int = 0,
+                      rows: DataFrame | None = None) -> DataFrame:
     """Payment versions the incremental fact takes in, newest per payment.
 
     ``new_versions`` are the versions opened by the loads being run (all of
@@ -185,7 +190,7 @@ def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: in
     grows, so a version missed then is missed for good, and a payment keeps
     its newest admitted version, exactly as upserting load by load would.
     """
-    admitted = _versions_with_marks(new_versions, prior_max, lookback_days).where(
+    admitted = _versions_with_marks(new_versions, prior_max, lookback_days, rows).where(
         F.col("mark").isNull() | (F.col("payment_date") >= F.col("mark"))
     )
     cols = list(new_versions.columns)
@@ -201,9 +206,14 @@ def fct_payment(
     lookback_days: int = 0,
     run_ts: dt.datetime = DEFAULT_RUN_TS,
     meta: ModelMeta = ModelMeta(),
+    payments: DataFrame | None = None,
 ) -> DataFrame:
-    """The payment fact after loading every payments load incrementally, from the full history."""
-    return with_audit(payment_rows(admitted_versions(history, None, lookback_days)), run_ts, meta)
+    """The payment fact after loading every payments load incrementally, from the full history.
+
+    Passing the raw ``payments`` rows lets the per-load marks come from a
+    plain aggregate instead of a second pass over the history.
+    """
+    return with_audit(payment_rows(admitted_versions(history, None, lookback_days, payments)), run_ts, meta)
 
 
 def fct_payment_full_refresh(
@@ -213,9 +223,9 @@ def fct_payment_full_refresh(
     return with_audit(payment_rows(current_rows(history)), run_ts, meta)
 
 
-def skipped_late_payments(history: DataFrame) -> DataFrame:
+def skipped_late_payments(history: DataFrame, payments: DataFrame | None = None) -> DataFrame:
     """Per load, the new payment versions the incremental fact skipped as too old."""
-    skipped = _versions_with_marks(history).where(
+    skipped = _versions_with_marks(history, rows=payments).where(
         F.col("mark").isNotNull() & (F.col("payment_date") < F.col("mark"))
     )
     return skipped.groupBy("loaded_at").agg(

@@ -61,12 +61,15 @@ def test_history_laws(spark, odd, source):
 @pytest.mark.parametrize("lookback", [0, 7])
 def test_incremental_fact_equals_run_per_load(spark, small, lookback):
     df = read_source(spark, small, "payments")
-    versions = warehouse.admitted_versions(warehouse.payment_history(df), None, lookback)
-    got = {r["payment_id"]: (canon(r["payment_date"]), canon(r["payment_amount"]), canon(r["valid_from"]))
-           for r in versions.collect()}
     expected = {k: (canon(v["payment_date"]), canon(v["payment_amount"]), canon(v["valid_from"]))
                 for k, v in replay_fact(df.toPandas(), lookback).items()}
-    assert got == expected
+    history = warehouse.payment_history(df)
+    # Marks from the versions themselves, and from the raw rows of the loads.
+    for rows in (None, df):
+        versions = warehouse.admitted_versions(history, None, lookback, rows)
+        got = {r["payment_id"]: (canon(r["payment_date"]), canon(r["payment_amount"]), canon(r["valid_from"]))
+               for r in versions.collect()}
+        assert got == expected
 
 
 def test_full_refresh_contains_incremental_fact(spark, small):
