@@ -182,7 +182,9 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
-    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment())
+    # Each table is read by several tests; write it once rather than rebuild it per test.
+    tables = [lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment()]
+    return declared_tests(*[t.checkpoint(eager=True) for t in tables])
 
 
 def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:

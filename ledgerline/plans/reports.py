@@ -16,6 +16,7 @@ from ledgerline.functions.audit import DEFAULT_RUN_TS, ts_literal
 from ledgerline.functions.labels import fallback_label, status_label
 from ledgerline.functions.periods import fiscal_quarter, fiscal_quarter_name_fy, fiscal_quarter_start, fiscal_year
 from ledgerline.operators.history import current_rows, first_per_key, ignored_edits, latest_per_key, valid_at
+from ledgerline.operators.joins import HOT_ROWS, skew_aware_left_join
 from ledgerline.sources.schemas import SOURCES
 
 # ------------------------------------------------------------- load checks
@@ -232,20 +233,24 @@ def loan_book_as_of(history: DataFrame, at: dt.datetime = dt.datetime(2024, 1, 1
     )
 
 
-def _as_of_join(left: DataFrame, history: DataFrame, key: str, at: Column, cols: list[Column]) -> DataFrame:
+def _as_of_join(left: DataFrame, history: DataFrame, key: str, at: Column, cols: list[Column],
+                hot_rows: int = HOT_ROWS) -> DataFrame:
     """Left join each row to the version of its key valid at ``at``.
 
-    An equi-join on the key with the validity test as an extra condition; a
-    hot key on the left is split by adaptive skew-join handling, since the
-    right side holds only that key's few versions.
+    An equi-join on the key with the validity test as an extra condition.
+    A key holding a large share of the left rows (a dealer paying weekly) is
+    joined against its few versions broadcast, so it does not become one
+    straggler task.
     """
-    h = history.alias("h")
-    cond = (
-        (F.col(f"l.{key}") == F.col(f"h.{key}"))
-        & (F.col("h.valid_from") <= at)
-        & (F.col("h.valid_to").isNull() | (at < F.col("h.valid_to")))
+    def valid(lq, rq):
+        return (F.col("r.valid_from") <= at) & (F.col("r.valid_to").isNull() | (at < F.col("r.valid_to")))
+
+    return skew_aware_left_join(
+        left, history, key,
+        condition=lambda lq, rq: valid(lq, rq),
+        select=lambda lq, rq: [F.col("l.*"), *cols],
+        hot_rows=hot_rows,
     )
-    return left.alias("l").join(h, cond, "left").select("l.*", *cols)
 
 
 def payments_with_customer_as_of(payment_history: DataFrame, customer_history: DataFrame) -> DataFrame:
@@ -254,7 +259,7 @@ def payments_with_customer_as_of(payment_history: DataFrame, customer_history: D
     at = F.col("l.payment_date").cast("timestamp_ntz")
     return _as_of_join(
         pays, customer_history, "customer_id", at,
-        [F.col("h.email"), F.col("h.last_name"), F.col("h.valid_from").alias("customer_valid_from")],
+        [F.col("r.email"), F.col("r.last_name"), F.col("r.valid_from").alias("customer_valid_from")],
     )
 
 
@@ -264,8 +269,8 @@ def payments_with_loan_state(payment_history: DataFrame, loan_history: DataFrame
     at = F.col("l.payment_date").cast("timestamp_ntz")
     return _as_of_join(
         pays, loan_history, "loan_id", at,
-        [F.when(F.col("h.loan_id").isNotNull(), status_label("h.status", "loans")).alias("loan_status"),
-         F.col("h.interest_rate")],
+        [F.when(F.col("r.loan_id").isNotNull(), status_label("r.status", "loans")).alias("loan_status"),
+         F.col("r.interest_rate")],
     )
 
 

@@ -120,3 +120,18 @@ def test_frequent_payers_exact(spark, small):
     n = cur.count()
     counts = {r["customer_id"]: r["count"] for r in cur.groupBy("customer_id").count().collect()}
     assert got == {c: k for c, k in counts.items() if k > 0.01 * n}
+
+
+def test_skew_aware_join_hot_path_equals_plain_join(spark, small):
+    from ledgerline.operators.history import current_rows
+    from ledgerline.plans import reports
+
+    lend = jobs.Lending(spark, small)
+    pays = current_rows(lend.payment_history()).select("payment_id", "customer_id", "payment_date")
+    at = F.col("l.payment_date").cast("timestamp_ntz")
+    cols = [F.col("r.email"), F.col("r.valid_from").alias("customer_valid_from")]
+    # A tiny threshold sends the busiest payers down the broadcast path.
+    split = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=20)
+    plain = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=10**12)
+    assert split.count() == plain.count() == pays.count()
+    assert split.exceptAll(plain).count() == 0
