@@ -14,9 +14,12 @@ timestamp strategy the open version always carries the running maximum of
 the change column, and under the check strategy the open version always
 equals the previous row of the key in its compared columns. So one window per
 key, ordered by load, finds every opening row of any number of loads at once,
-and the result equals applying those loads one at a time. Identical copies in
-a load never open a second version, because a copy equals what it follows.
-The only shuffle is the one that brings a key's rows together.
+and the result equals applying those loads one at a time.
+
+Rows of one key within one load are identical copies, so each load's rows
+are first reduced to one per key. That reduction is combined map-side, so
+even a row delivered millions of times moves once per task, and the window
+then holds at most one row per key and load.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from ledgerline.sources.schemas import SOURCES, SourceSpec
 def _ordered_rows(history: DataFrame | None, batch: DataFrame, spec: SourceSpec) -> tuple[DataFrame, Window]:
     """Open versions of ``history`` followed by the batch rows, per key."""
     cols = spec.schema.fieldNames()
-    rows = batch.select(*cols).where(F.col(spec.key).isNotNull()).withColumns(
+    rows = batch.select(*cols).where(F.col(spec.key).isNotNull()).dropDuplicates([spec.key, "loaded_at"]).withColumns(
         {"valid_from": F.lit(None).cast("timestamp_ntz"), "_state": F.lit(0)}
     )
     if history is not None:
