@@ -24,6 +24,26 @@ CASES = {
     "monthly_collections": "monthly_collections",
     "loan_repricings": "loan_repricings",
     "vintage_default_rates": "vintage_default_rates",
+    "fct_payment": "incremental_payment_fact",
+    "dim_customer": "customer_dimension",
+    "dim_loan_application": "application_dimension",
+    "dim_loan": "loan_dimension",
+    "daily_payers": "daily_distinct_payers",
+    "active_exposure": "active_exposure",
+    "customer_loans_current_only": "current_loan_summary",
+    "mart_customer_segmentation": "customer_profile",
+    "mart_loan_metric": "loan_metrics_by_grain",
+    "mart_loan_metric_chronological": "loan_metrics_by_grain_chronological",
+    "customer_as_of": "customer_attributes_at",
+    "loan_book_as_of": "loan_book_at",
+    "maturity_schedule": "maturity_schedule",
+    "top_customers_by_exposure": "top_customers_by_exposure",
+    "loan_status_transitions": "loan_status_transitions",
+    "application_funnel_monthly": "application_funnel",
+    "loan_repayment_progress": "loan_repayment_progress",
+    "fiscal_quarter_collections": "fiscal_quarter_collections",
+    "orphan_references": "orphan_references",
+    "skipped_late_payments": "skipped_late_payments",
 }
 
 
@@ -35,3 +55,10 @@ def test_job_matches_sql(spark, request, job, statement, tables):
     cols, expected = duck_rows(render(statement), root)
     assert cols == df.columns
     assert_same(spark_rows(df), expected)
+
+
+def test_lookback_fact_matches_sql(spark, small):
+    df = jobs.fct_payment_lookback(spark, small)
+    cols, expected = duck_rows(render("incremental_payment_fact", lookback_days=7), small)
+    assert cols == df.columns
+    assert_same(spark_rows(df), expected)
