@@ -50,6 +50,8 @@ CASES = {
     "fiscal_quarter_to_date_collections": "quarter_to_date_collections",
     "application_decision_time": "decision_time",
     "ignored_source_edits": "ignored_edits",
+    "warehouse_tests": "declared_tests",
+    "history_integrity_check": "history_laws",
 }
 
 
