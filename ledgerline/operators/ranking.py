@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 HOT_ROWS = 2_000_000
 
 
-def _group_cols(by: Sequence[str]) -> dict[str, Column]:
+def group_keys(by: Sequence[str]) -> dict[str, Column]:
     """Non-null stand-ins for the group columns so they can be join keys."""
     out = {}
     for i, name in enumerate(by):
@@ -40,7 +40,7 @@ def row_number_by(
     Nulls in ``by`` form their own group. ``bucket`` must be non-decreasing
     along ``order`` within a group. ``order`` should break all ties.
     """
-    gcols = _group_cols(by)
+    gcols = group_keys(by)
     keys = list(gcols)
     tagged = df.withColumns(gcols)
     # Groups above hot_rows: at most count(df) / hot_rows of them, so the

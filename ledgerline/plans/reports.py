@@ -17,6 +17,7 @@ from ledgerline.functions.labels import fallback_label, status_label
 from ledgerline.functions.periods import fiscal_quarter, fiscal_quarter_name_fy, fiscal_quarter_start, fiscal_year
 from ledgerline.operators.history import current_rows, first_per_key, ignored_edits, latest_per_key, valid_at
 from ledgerline.operators.joins import HOT_ROWS, skew_aware_left_join
+from ledgerline.operators.quantiles import exact_median
 from ledgerline.sources.schemas import SOURCES
 
 # ------------------------------------------------------------- load checks
@@ -418,10 +419,13 @@ def application_decision_time(application_history: DataFrame) -> DataFrame:
     per_app = joined.groupBy("application_id").agg(
         F.first("p").alias("p"), F.min("decided_at").alias("decided_at")
     )
-    hours = F.timestamp_diff("MICROSECOND", F.col("p.updated_at"), F.col("decided_at")) / F.lit(3_600_000_000.0)
-    return per_app.groupBy(F.trunc(F.col("p.application_date"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("decided"),
-        F.percentile(hours, 0.5).cast("double").alias("median_hours"),
+    waits = per_app.select(
+        F.trunc(F.col("p.application_date"), "month").alias("month"),
+        F.timestamp_diff("MICROSECOND", F.col("p.updated_at"), F.col("decided_at")).alias("wait_us"),
+    )
+    medians = exact_median(waits, ["month"], "wait_us")
+    return medians.select(
+        "month", F.col("n").alias("decided"), (F.col("median") / F.lit(3_600_000_000.0)).alias("median_hours")
     )
 
 

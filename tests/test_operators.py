@@ -135,3 +135,22 @@ def test_skew_aware_join_hot_path_equals_plain_join(spark, small):
     plain = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=10**12)
     assert split.count() == plain.count() == pays.count()
     assert split.exceptAll(plain).count() == 0
+
+
+def test_exact_median_equals_sorting(spark):
+    import random
+    import statistics
+
+    from ledgerline.operators.quantiles import exact_median
+
+    rnd = random.Random(3)
+    rows = []
+    for g in ["a", "b", "c", None]:
+        n = rnd.randint(1, 60)
+        # Made-up durations with heavy ties, to cross every bin level.
+        rows += [(g, rnd.choice([rnd.randint(0, 10**7), 5_000_000, 5_000_001])) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    got = {r["g"]: (r["n"], r["median"]) for r in exact_median(df, ["g"], "v", levels=(1_000_000, 1_000, 1)).collect()}
+    for g in ["a", "b", "c", None]:
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == (len(vals), float(statistics.median(vals)))
