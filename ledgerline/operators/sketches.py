@@ -55,9 +55,9 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding more than ``share`` of the non-null rows, with their row counts.
 
     Counts per key are combined map-side, so a key with a third of the rows
-    costs the same as any other; the total is a one-row aggregate.
+    costs the same as any other; the total is a scalar subquery.
     """
     rows = df.where(F.col(key).isNotNull())
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("payments"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("payments") > F.col("_total") * share).drop("_total")
+    total = rows.select(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("payments") > total * F.lit(share))

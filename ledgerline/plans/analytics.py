@@ -205,37 +205,39 @@ def collections_forecast(loan_history: DataFrame, payment_history: DataFrame, as
 
     Scheduled collections are the trailing average collected per active loan
     times the loans still active in each future month (by maturity); the
-    prepayment forecast is the trailing monthly average. The trailing
-    statistics are a one-row aggregate broadcast to the few future months.
+    prepayment forecast is the trailing monthly average. The trailing totals
+    are scalar subqueries and one aggregate over the active book counts the
+    loans running in every future month, so no join is needed.
     """
     pays = current_rows(payment_history).withColumn("label", status_label("payment_type", "payments"))
     month_now = F.trunc(F.lit(as_of), "month")
-    hist = pays.where(
+    recent = pays.where(
         (F.col("payment_date") >= F.add_months(month_now, -trailing)) & (F.col("payment_date") < month_now)
-    ).agg(
-        F.sum(F.when(F.col("label") == "Scheduled", F.col("payment_amount"))).cast("double").alias("sched"),
-        F.sum(F.when(F.col("label") == "Prepayment", F.col("payment_amount"))).cast("double").alias("prepay"),
     )
+    # Two scalar subqueries: trailing scheduled and prepayment totals.
+    sched = recent.select(
+        F.coalesce(F.sum(F.when(F.col("label") == "Scheduled", F.col("payment_amount"))).cast("double"), F.lit(0.0))
+    ).scalar()
+    prepay = recent.select(
+        F.coalesce(F.sum(F.when(F.col("label") == "Prepayment", F.col("payment_amount"))).cast("double"), F.lit(0.0))
+    ).scalar()
     active = current_rows(loan_history).where(status_label("status", "loans") == "Active")
-    active_now = active.where(F.col("end_date") >= F.add_months(month_now, -trailing)).agg(
-        F.count(F.lit(1)).alias("loans_now"))
-    stats = hist.crossJoin(active_now).select(
-        (F.coalesce("sched", F.lit(0.0)) / trailing / F.greatest(F.col("loans_now"), F.lit(1))).alias("per_loan"),
-        (F.coalesce("prepay", F.lit(0.0)) / trailing).alias("prepay_month"),
-    )
-    months = stats.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("i")).select(
-        F.add_months(month_now, F.col("i")).alias("month"))
-    # Loans by month of maturity: bounded by the calendar, not by the book.
-    by_maturity = active.groupBy(F.trunc("end_date", "month").alias("maturity_month")).agg(
-        F.count(F.lit(1)).alias("n"))
-    per_month = (
-        months.crossJoin(F.broadcast(by_maturity.where(F.col("maturity_month") >= F.add_months(month_now, 1))))
-        .where(F.col("maturity_month") >= F.col("month"))
-        .groupBy("month").agg(F.sum("n").cast("long").alias("active_loans"))
-    )
-    per_month = months.join(per_month, "month", "left").fillna({"active_loans": 0})
-    return per_month.crossJoin(F.broadcast(stats)).select(
-        "month", "active_loans",
-        F.round(F.col("per_loan") * F.col("active_loans"), 2).cast("decimal(28,2)").alias("scheduled_forecast"),
-        F.round(F.col("prepay_month"), 2).cast("decimal(28,2)").alias("prepayment_forecast"),
+    # One pass over the active book counts the loans still running in each future month.
+    counts = active.agg(
+        F.count(F.when(F.col("end_date") >= F.add_months(month_now, -trailing), 1)).alias("loans_now"),
+        *[F.count(F.when(F.col("end_date") >= F.add_months(month_now, i), 1)).alias(f"m{i}")
+          for i in range(1, horizon + 1)],
+    )
+    months = counts.select(
+        "loans_now",
+        F.inline(F.array(*[
+            F.struct(F.add_months(month_now, i).alias("month"), F.col(f"m{i}").alias("active_loans"))
+            for i in range(1, horizon + 1)
+        ])),
+    )
+    per_loan = sched / F.lit(float(trailing)) / F.greatest(F.col("loans_now"), F.lit(1))
+    return months.select(
+        "month", F.col("active_loans").cast("long").alias("active_loans"),
+        F.round(per_loan * F.col("active_loans"), 2).cast("decimal(28,2)").alias("scheduled_forecast"),
+        F.round(prepay / F.lit(float(trailing)), 2).cast("decimal(28,2)").alias("prepayment_forecast"),
     )

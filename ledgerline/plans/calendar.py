@@ -213,11 +213,11 @@ def dim_date(
     attrs = calendar_attributes(spark, start, end).withColumn(
         "is_last_week_from_current_date", F.trunc(F.col("date_day"), "week") == F.trunc(F.date_sub(today, 7), "week")
     )
-    # One row, so broadcasting it is free.
-    current = attrs.where(F.col("date_day") == today).select(
-        *[F.col(c).alias(f"current_{c}") for c in CURRENT_COLUMNS]
+    # Today's row, as one scalar subquery of a struct.
+    today_row = attrs.where(F.col("date_day") == today).select(F.struct(*CURRENT_COLUMNS)).scalar()
+    joined = attrs.select(
+        *ATTRIBUTE_ORDER, *[today_row.getField(c).alias(f"current_{c}") for c in CURRENT_COLUMNS]
     )
-    joined = attrs.select(*ATTRIBUTE_ORDER).crossJoin(F.broadcast(current))
     d = F.col("date_actual")
     out = joined.withColumns(
         {

@@ -9,7 +9,8 @@ from ledgerline import jobs
 PLANNED = [
     "snapshot_loans", "dim_loan_application", "fct_payment", "mart_loan_performance", "mart_loan_metric",
     "mart_customer_segmentation", "payments_with_customer_as_of", "approx_active_borrowers_daily",
-    "orphan_references", "source_load_validation",
+    "orphan_references", "source_load_validation", "collections_forecast", "dim_date", "frequent_payers",
+    "application_decision_time", "payments_with_loan_state", "warehouse_tests",
 ]
 
 
