@@ -68,6 +68,23 @@ class HistoryStore:
         paths = [self._part(s, "closed") for s in meta["closed_steps"]] + [self._part(step, "open")]
         return self._read(paths)
 
+    def step_number(self) -> int:
+        latest = self.steps.latest()
+        return 0 if latest is None else latest[0]
+
+    def read_since(self, step: int) -> DataFrame:
+        """Versions that steps after ``step`` could have opened: their closed parts and the open part.
+
+        Open parts are sorted by load within each file, so a filter on
+        ``loaded_at`` skips row groups of older loads.
+        """
+        latest = self.steps.latest()
+        if latest is None:
+            return self._read([])
+        n, meta = latest
+        paths = [self._part(c, "closed") for c in meta["closed_steps"] if c > step] + [self._part(n, "open")]
+        return self._read(paths)
+
     def apply(self, batch: DataFrame, tag: dict | None = None) -> bool:
         """Apply the loads of ``batch`` newer than the last applied one; False if none were new."""
         meta = self.meta()
@@ -79,7 +96,11 @@ class HistoryStore:
         state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
         n = self.steps.next_number()
         out = f"{self.steps.root}/v{n:06d}"
-        result.withColumn("state", state).write.partitionBy("state").mode("errorifexists").parquet(out)
+        (
+            result.withColumn("state", state)
+            .sortWithinPartitions("state", "loaded_at")
+            .write.partitionBy("state").mode("errorifexists").parquet(out)
+        )
         closed = list(meta.get("closed_steps", []))
         if self.steps.path_exists(f"{out}/state=closed"):
             closed.append(n)
@@ -107,7 +128,7 @@ class FactStore:
         through = payment_history.last_load()
         if through is None or meta.get("last_load") == through:
             return False
-        versions = payment_history.read()
+        versions = payment_history.read_since(meta.get("history_step", 0))
         new = loads_between(versions, after=meta.get("last_load"), through=through)
         prior_max = meta.get("max_date")
         admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days))
@@ -120,5 +141,6 @@ class FactStore:
         top = max(candidates) if candidates else None
         n = self.table.next_number()
         merged.write.mode("errorifexists").parquet(f"{self.table.root}/v{n:06d}")
-        self.table.mark(n, {**(tag or {}), "last_load": through, "max_date": top})
+        self.table.mark(n, {**(tag or {}), "last_load": through, "max_date": top,
+                            "history_step": payment_history.step_number()})
         return True
