@@ -133,8 +133,11 @@ def test_skew_aware_join_hot_path_equals_plain_join(spark, small):
     # A tiny threshold sends the busiest payers down the broadcast path.
     split = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=20)
     plain = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=10**12)
-    assert split.count() == plain.count() == pays.count()
-    assert split.exceptAll(plain).count() == 0
+    from compare import spark_rows
+
+    got, expected = spark_rows(split), spark_rows(plain)
+    assert sum(got.values()) == pays.count()
+    assert got == expected
 
 
 def test_exact_median_equals_sorting(spark):
