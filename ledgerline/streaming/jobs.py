@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.incremental import FactStore, HistoryStore
-from ledgerline.plans.reports import load_lag
+from ledgerline.plans.reports import load_lag, load_validation
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES
 from ledgerline.sources.sinks import TableStore
@@ -128,10 +128,15 @@ def daily_collections_stream(spark: SparkSession, landing: str, state_root: str,
     return daily_collections(admitted)
 
 
-def load_lag_stream(spark: SparkSession, landing: str, source: str, state_root: str, checkpoint: str) -> DataFrame:
-    """Per-load row counts and lag, appended per micro-batch as loads arrive."""
-    store_root = f"{state_root}/load_lag_{source}"
-    store = TableStore(spark, store_root)
+def per_load_report_stream(spark: SparkSession, landing: str, source: str, report, state_root: str,
+                           checkpoint: str, name: str) -> DataFrame:
+    """Append ``report(rows_of_new_loads, source)`` per micro-batch, as loads arrive.
+
+    ``report`` must give one row per load from that load's rows alone (as
+    the load validation and lag reports do), so appending per micro-batch
+    equals running it once over all loads.
+    """
+    store = TableStore(spark, f"{state_root}/{name}_{source}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         meta = store.meta()
@@ -140,9 +145,20 @@ def load_lag_stream(spark: SparkSession, landing: str, source: str, state_root:
         if last is None:
             return
         current = store.read()
-        rows = load_lag(new, source)
+        rows = report(new, source)
         store.commit(rows if current is None else current.unionByName(rows),
                      {"batch_id": batch_id, "last_load": str(last)})
 
     _run(read_landed(spark, landing, source), handle, checkpoint)
     return store.read()
+
+
+def load_lag_stream(spark: SparkSession, landing: str, source: str, state_root: str, checkpoint: str) -> DataFrame:
+    """Per-load row counts and lag of one source, written as its loads arrive."""
+    return per_load_report_stream(spark, landing, source, load_lag, state_root, checkpoint, "load_lag")
+
+
+def load_validation_stream(spark: SparkSession, landing: str, source: str, state_root: str,
+                           checkpoint: str) -> DataFrame:
+    """Per-load validation of one source (rows, copies, keys, null references, unknown labels), as loads arrive."""
+    return per_load_report_stream(spark, landing, source, load_validation, state_root, checkpoint, "load_validation")
