@@ -12,8 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Text that stands in for a null key part before hashing.
-NULL_MARKER = "_dbt_utils_surrogate_key_null_"
+# Text that stands in for a null key part before hashing (any fixed value works; this one is ours).
+NULL_MARKER = "_null_key_part_"
 # Text form of timestamps inside version keys.
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 

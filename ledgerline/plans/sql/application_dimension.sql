@@ -1,8 +1,8 @@
 WITH {history_loan_applications}
-SELECT md5(coalesce(CAST(application_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS loan_application_scd2_id,
-       md5(coalesce(CAST(application_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS application_id,
-       md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+SELECT md5(coalesce(CAST(application_id AS VARCHAR), '_null_key_part_') || '-' ||
+           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS loan_application_scd2_id,
+       md5(coalesce(CAST(application_id AS VARCHAR), '_null_key_part_')) AS application_id,
+       md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
        CAST(application_id AS VARCHAR) AS source_application_number,
        application_date AS application_submit_date, loan_amount_requested AS requested_loan_amount,
        CASE WHEN lower(status) LIKE '%pending%' THEN 'Pending' WHEN lower(status) LIKE '%approved%' THEN 'Approved'

@@ -1,6 +1,6 @@
 WITH {history_loans},
 cur AS (
-    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id, loan_id, loan_amount,
+    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id, loan_id, loan_amount,
            CASE WHEN lower(status) LIKE '%active%' THEN 'active' WHEN lower(status) LIKE '%paid%' THEN 'paid'
                 WHEN lower(status) LIKE '%defaulted%' THEN 'defaulted' ELSE 'other' END AS s
     FROM history_loans WHERE valid_to IS NULL

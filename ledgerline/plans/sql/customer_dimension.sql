@@ -1,7 +1,7 @@
 WITH {history_customers}
-SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS customer_scd2_id,
-       md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_') || '-' ||
+           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS customer_scd2_id,
+       md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
        CAST(customer_id AS VARCHAR) AS source_customer_number,
        created_at AS created_at_gmt, created_at AS created_at_local,
        first_name, last_name, email,

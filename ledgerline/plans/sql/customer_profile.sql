@@ -1,6 +1,6 @@
 WITH {history_customers}, {history_loan_applications}, {history_loans}, {history_payments}, {fact_payments},
 hashed_loans AS (
-    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id, loan_id,
+    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id, loan_id,
            CASE WHEN lower(status) LIKE '%active%' THEN 'active' WHEN lower(status) LIKE '%paid%' THEN 'paid'
                 WHEN lower(status) LIKE '%defaulted%' THEN 'defaulted' ELSE 'other' END AS s
     FROM history_loans
@@ -13,7 +13,7 @@ loans AS (
     FROM hashed_loans GROUP BY customer_id
 ),
 apps AS (
-    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
            max(application_date) AS last_application_date, count(*) AS loan_application_count
     FROM history_loan_applications WHERE valid_to IS NULL GROUP BY 1
 ),
@@ -25,7 +25,7 @@ last_pay AS (
     WHERE rn = 1
 ),
 base AS (
-    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
            email, first_name, last_name
     FROM history_customers WHERE valid_to IS NULL
 )

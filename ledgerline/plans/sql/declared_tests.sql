@@ -1,24 +1,24 @@
 WITH {history_customers}, {history_loan_applications}, {history_loans}, {history_payments}, {fact_payments},
 dc AS (
-    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS id,
-           md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS natural_id,
+    SELECT md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_') || '-' ||
+               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS id,
+           md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS natural_id,
            CAST(customer_id AS VARCHAR) AS number
     FROM history_customers
 ),
 da AS (
-    SELECT md5(coalesce(CAST(application_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS id,
-           md5(coalesce(CAST(application_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS natural_id,
+    SELECT md5(coalesce(CAST(application_id AS VARCHAR), '_null_key_part_') || '-' ||
+               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS id,
+           md5(coalesce(CAST(application_id AS VARCHAR), '_null_key_part_')) AS natural_id,
            CAST(application_id AS VARCHAR) AS number,
            CASE WHEN lower(status) LIKE '%pending%' THEN 'pending' WHEN lower(status) LIKE '%approved%' THEN 'approved'
                 WHEN lower(status) LIKE '%rejected%' THEN 'rejected' ELSE 'other loan application status' END AS label
     FROM history_loan_applications
 ),
 dl AS (
-    SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS id,
-           md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS natural_id,
+    SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_') || '-' ||
+               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS id,
+           md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_')) AS natural_id,
            CAST(loan_id AS VARCHAR) AS number,
            CASE WHEN lower(status) LIKE '%active%' THEN 'active' WHEN lower(status) LIKE '%paid%' THEN 'paid'
                 WHEN lower(status) LIKE '%defaulted%' THEN 'defaulted' ELSE 'other loan status' END AS label

@@ -14,10 +14,10 @@ fact_versions AS (
     ) v WHERE rn = 1
 ),
 fact AS (
-    SELECT md5(coalesce(CAST(payment_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS payment_id,
+    SELECT md5(coalesce(CAST(payment_id AS VARCHAR), '_null_key_part_')) AS payment_id,
            payment_id AS source_payment_number,
-           md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS loan_id,
-           md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+           md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_')) AS loan_id,
+           md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
            payment_amount, payment_date,
            CASE WHEN lower(payment_type) LIKE '%scheduled%' THEN 'Scheduled'
                 WHEN lower(payment_type) LIKE '%prepayment%' THEN 'Prepayment' ELSE 'Other Loan Status' END AS payment_type

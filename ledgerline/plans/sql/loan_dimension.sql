@@ -1,9 +1,9 @@
 WITH {history_loans}
-SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS loan_scd2_id,
-       md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS loan_id,
-       md5(coalesce(CAST(application_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS application_id,
-       md5(coalesce(CAST(customer_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS customer_id,
+SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_') || '-' ||
+           coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS loan_scd2_id,
+       md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_')) AS loan_id,
+       md5(coalesce(CAST(application_id AS VARCHAR), '_null_key_part_')) AS application_id,
+       md5(coalesce(CAST(customer_id AS VARCHAR), '_null_key_part_')) AS customer_id,
        CAST(loan_id AS VARCHAR) AS source_approved_loan_number,
        loan_amount AS approved_loan_amount, interest_rate AS annual_interest_rate,
        start_date AS disbursement_date, end_date AS maturity_date,

@@ -1,7 +1,7 @@
 WITH {history_loans},
 versions AS (
-    SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_dbt_utils_surrogate_key_null_')) AS loan_scd2_id,
+    SELECT md5(coalesce(CAST(loan_id AS VARCHAR), '_null_key_part_') || '-' ||
+               coalesce(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '_null_key_part_')) AS loan_scd2_id,
            CAST(loan_id AS VARCHAR) AS source_approved_loan_number,
            CASE WHEN lower(status) LIKE '%active%' THEN 'Active' WHEN lower(status) LIKE '%paid%' THEN 'Paid'
                 WHEN lower(status) LIKE '%defaulted%' THEN 'Defaulted' ELSE 'Other Loan Status' END AS loan_status,
