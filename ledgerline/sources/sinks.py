@@ -120,3 +120,32 @@ class TableStore:
         df.write.mode("errorifexists").parquet(f"{self.root}/v{n:06d}")
         self.mark(n, meta)
         return n
+
+
+class AppendStore:
+    """An append-only table: each commit writes only its new rows as one more part.
+
+    The latest marker lists every committed part, so readers see exactly
+    the committed rows, and a part written without its marker is ignored.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.parts = TableStore(spark, root)
+        self.spark = spark
+
+    def meta(self) -> dict:
+        return self.parts.meta()
+
+    def read(self) -> DataFrame | None:
+        latest = self.parts.latest()
+        if latest is None:
+            return None
+        paths = [f"{self.parts.root}/v{n:06d}" for n in latest[1]["parts"]]
+        return self.spark.read.parquet(*paths)
+
+    def append(self, df: DataFrame, meta: dict) -> int:
+        parts = list(self.meta().get("parts", []))
+        n = self.parts.next_number()
+        df.write.mode("errorifexists").parquet(f"{self.parts.root}/v{n:06d}")
+        self.parts.mark(n, {**meta, "parts": parts + [n]})
+        return n

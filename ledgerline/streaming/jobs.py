@@ -11,7 +11,7 @@ from ledgerline.plans.incremental import FactStore, HistoryStore
 from ledgerline.plans.reports import load_lag, load_validation
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES
-from ledgerline.sources.sinks import TableStore
+from ledgerline.sources.sinks import AppendStore
 
 WATERMARK_DAYS = 7
 
@@ -104,9 +104,10 @@ def daily_collections_stream(spark: SparkSession, landing: str, state_root: str,
     """Collections per payment date from the payment stream under a 7-day watermark.
 
     State is the admitted rows themselves (they must be remembered so an id
-    is never admitted twice); the result is their per-date sums.
+    is never admitted twice), appended per micro-batch; the result is their
+    per-date sums.
     """
-    store = TableStore(spark, f"{state_root}/admitted_payments")
+    store = AppendStore(spark, f"{state_root}/admitted_payments")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         meta = store.meta()
@@ -114,12 +115,10 @@ def daily_collections_stream(spark: SparkSession, landing: str, state_root: str,
         stats = new.agg(F.max("loaded_at").alias("last"), F.max("payment_date").alias("top")).first()
         if stats["last"] is None:
             return
-        current = store.read()
-        fresh = admitted_collections(new, meta.get("max_date"), current)
-        merged = fresh if current is None else current.unionByName(fresh)
+        fresh = admitted_collections(new, meta.get("max_date"), store.read())
         tops = [d for d in (meta.get("max_date"), str(stats["top"]) if stats["top"] else None) if d]
-        store.commit(merged, {"batch_id": batch_id, "last_load": str(stats["last"]),
-                              "max_date": max(tops) if tops else None})
+        store.append(fresh, {"batch_id": batch_id, "last_load": str(stats["last"]),
+                             "max_date": max(tops) if tops else None})
 
     _run(read_landed(spark, landing, "payments"), handle, checkpoint)
     admitted = store.read()
@@ -136,7 +135,7 @@ def per_load_report_stream(spark: SparkSession, landing: str, source: str, repor
     the load validation and lag reports do), so appending per micro-batch
     equals running it once over all loads.
     """
-    store = TableStore(spark, f"{state_root}/{name}_{source}")
+    store = AppendStore(spark, f"{state_root}/{name}_{source}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         meta = store.meta()
@@ -144,10 +143,7 @@ def per_load_report_stream(spark: SparkSession, landing: str, source: str, repor
         last = new.agg(F.max("loaded_at")).first()[0]
         if last is None:
             return
-        current = store.read()
-        rows = report(new, source)
-        store.commit(rows if current is None else current.unionByName(rows),
-                     {"batch_id": batch_id, "last_load": str(last)})
+        store.append(report(new, source), {"batch_id": batch_id, "last_load": str(last)})
 
     _run(read_landed(spark, landing, source), handle, checkpoint)
     return store.read()

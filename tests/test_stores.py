@@ -42,3 +42,17 @@ def test_history_store_steps_equal_one_pass(spark, small):
     assert not store.apply(loans.where(F.col("loaded_at") <= F.lit(loads[-1])))
     assert store.apply(loans)
     assert spark_rows(store.read()) == spark_rows(build_history(loans, "loans"))
+
+
+def test_append_store_keeps_only_committed_parts(spark):
+    from ledgerline.sources.sinks import AppendStore
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = AppendStore(spark, f"{root}/a")
+    assert store.read() is None
+    store.append(spark.range(3), {"last": 1})
+    store.append(spark.range(3, 5), {"last": 2})
+    # A part written without its marker, as after a stop.
+    spark.range(100, 110).write.parquet(f"{root}/a/v{store.parts.next_number():06d}")
+    assert sorted(r[0] for r in store.read().collect()) == [0, 1, 2, 3, 4]
+    assert store.meta()["last"] == 2
