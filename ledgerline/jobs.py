@@ -36,8 +36,12 @@ class Lending:
         self._written: dict[str, DataFrame] = {}
 
     def written(self, name: str, build) -> DataFrame:
+        """``build()`` written once to the shared checkpoint folder; recomputed if none is set."""
         if name not in self._written:
-            ensure_checkpoint_dir(self.spark)
+            try:
+                ensure_checkpoint_dir(self.spark)
+            except RuntimeError:
+                return build()
             self._written[name] = build().checkpoint(eager=True)
         return self._written[name]
 
@@ -183,8 +187,9 @@ def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
     # Each table is read by several tests; write it once rather than rebuild it per test.
-    tables = [lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment()]
-    return declared_tests(*[t.checkpoint(eager=True) for t in tables])
+    tables = {"dim_customer": lend.dim_customer, "dim_loan_application": lend.dim_loan_application,
+              "dim_loan": lend.dim_loan, "fct_payment": lend.fct_payment}
+    return declared_tests(*[lend.written(name, build) for name, build in tables.items()])
 
 
 def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:

@@ -81,6 +81,15 @@ def daily_payers(fact: DataFrame) -> DataFrame:
     )
 
 
+def stack_slices(**frames: DataFrame) -> DataFrame:
+    """Stack per-grain frames, tagging each row with its grain in ``time_slice``; duplicates kept."""
+    out = None
+    for grain, frame in frames.items():
+        tagged = frame.withColumn("time_slice", F.lit(grain))
+        out = tagged if out is None else out.unionByName(tagged)
+    return out
+
+
 def time_slices(daily: DataFrame, chronological: bool = False) -> DataFrame:
     """Sum daily measures by year, quarter, month and day, ranking labels within each grain.
 
