@@ -215,8 +215,9 @@ def dim_date(
     )
     # Today's row, as one scalar subquery of a struct.
     today_row = attrs.where(F.col("date_day") == today).select(F.struct(*CURRENT_COLUMNS)).scalar()
-    joined = attrs.select(
-        *ATTRIBUTE_ORDER, *[today_row.getField(c).alias(f"current_{c}") for c in CURRENT_COLUMNS]
+    # Selected once as a column, so the subquery runs once, not once per field.
+    joined = attrs.select(*ATTRIBUTE_ORDER, today_row.alias("_today")).select(
+        *ATTRIBUTE_ORDER, *[F.col("_today").getField(c).alias(f"current_{c}") for c in CURRENT_COLUMNS]
     )
     d = F.col("date_actual")
     out = joined.withColumns(
