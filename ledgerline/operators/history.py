@@ -16,10 +16,12 @@ equals the previous row of the key in its compared columns. So one window per
 key, ordered by load, finds every opening row of any number of loads at once,
 and the result equals applying those loads one at a time.
 
-Rows of one key within one load are identical copies, so identical rows are
-first reduced to one. That reduction is a plain distinct, combined map-side,
-so even a row delivered millions of times moves once per task, and the
-window then holds at most one row per key and load.
+Rows of one key within one load are identical copies, so each key and load
+is first reduced to one row. The reduction is combined map-side, so even a
+row delivered millions of times moves once per task, and the window then
+holds at most one row per key and load. Deduplicating on the key and load
+(rather than on whole rows) lets columns a caller never uses be pruned from
+the scan.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from ledgerline.sources.schemas import SOURCES, SourceSpec
 def _ordered_rows(history: DataFrame | None, batch: DataFrame, spec: SourceSpec) -> tuple[DataFrame, Window]:
     """Open versions of ``history`` followed by the batch rows, per key."""
     cols = spec.schema.fieldNames()
-    rows = batch.select(*cols).where(F.col(spec.key).isNotNull()).distinct().withColumns(
+    rows = batch.select(*cols).where(F.col(spec.key).isNotNull()).dropDuplicates([spec.key, "loaded_at"]).withColumns(
         {"valid_from": F.lit(None).cast("timestamp_ntz"), "_state": F.lit(0)}
     )
     if history is not None:
