@@ -186,10 +186,11 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
-    # Each table is read by several tests; write it once rather than rebuild it per test.
-    tables = {"dim_customer": lend.dim_customer, "dim_loan_application": lend.dim_loan_application,
-              "dim_loan": lend.dim_loan, "fct_payment": lend.fct_payment}
-    return declared_tests(*[lend.written(name, build) for name, build in tables.items()])
+    # The dimensions are projections of histories already written once (the
+    # tests read no version numbers, so that window is pruned); the fact,
+    # read by three tests, is written once too.
+    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(),
+                          lend.written("fct_payment", lend.fct_payment))
 
 
 def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:
