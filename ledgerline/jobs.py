@@ -71,14 +71,21 @@ class Lending:
             "payments": self.payment_history(),
         }
 
-    def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.written("customers", self.customer_history))
-
-    def dim_loan_application(self) -> DataFrame:
-        return warehouse.dim_loan_application(self.written("loan_applications", self.application_history))
-
-    def dim_loan(self) -> DataFrame:
-        return warehouse.dim_loan(self.written("loans", self.loan_history))
+    # ``numbered=False`` is for callers that read no version numbers: the
+    # numbering window is then pruned by the optimizer, and writing the
+    # history first would only add work.
+    def dim_customer(self, numbered: bool = True) -> DataFrame:
+        history = self.written("customers", self.customer_history) if numbered else self.customer_history()
+        return warehouse.dim_customer(history)
+
+    def dim_loan_application(self, numbered: bool = True) -> DataFrame:
+        history = (self.written("loan_applications", self.application_history) if numbered
+                   else self.application_history())
+        return warehouse.dim_loan_application(history)
+
+    def dim_loan(self, numbered: bool = True) -> DataFrame:
+        history = self.written("loans", self.loan_history) if numbered else self.loan_history()
+        return warehouse.dim_loan(history)
 
     def fct_payment(self, lookback_days: int = 0) -> DataFrame:
         return warehouse.fct_payment(self.payment_history(), lookback_days, payments=self.source("payments"))
@@ -141,30 +148,32 @@ def skipped_late_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_loan_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_loan_performance(spark, Lending(spark, root).dim_loan())
+    return marts.mart_loan_performance(spark, Lending(spark, root).dim_loan(numbered=False))
 
 
 def mart_loan_metric(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
-    return marts.mart_loan_metric(spark, lend.dim_loan(), lend.fct_payment())
+    return marts.mart_loan_metric(spark, lend.dim_loan(numbered=False), lend.fct_payment())
 
 
 def mart_loan_metric_chronological(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
-    return marts.mart_loan_metric(spark, lend.dim_loan(), lend.fct_payment(), chronological=True, audit=False)
+    return marts.mart_loan_metric(spark, lend.dim_loan(numbered=False), lend.fct_payment(), chronological=True,
+                                  audit=False)
 
 
 def mart_customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
     return marts.mart_customer_segmentation(
-        lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment()
+        lend.dim_customer(numbered=False), lend.dim_loan_application(numbered=False),
+        lend.dim_loan(numbered=False), lend.fct_payment()
     )
 
 
 def loan_versions_by_day(spark: SparkSession, root: str) -> DataFrame:
     days = calendar.calendar_days(spark, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF)
     return versions_by_day(
-        Lending(spark, root).dim_loan(), days, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF,
+        Lending(spark, root).dim_loan(numbered=False), days, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF,
         ("loan_scd2_id", "source_approved_loan_number", "loan_status"),
     ).select("date_day", "loan_scd2_id", "source_approved_loan_number", "loan_status")
 
@@ -174,11 +183,11 @@ def daily_payers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return marts.active_exposure(Lending(spark, root).dim_loan())
+    return marts.active_exposure(Lending(spark, root).dim_loan(numbered=False))
 
 
 def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
-    return marts.loan_summary(Lending(spark, root).dim_loan(), current_only=True)
+    return marts.loan_summary(Lending(spark, root).dim_loan(numbered=False), current_only=True)
 
 
 # ---------------------------------------------------------------- quality
@@ -186,9 +195,8 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
-    # The dimensions are projections of histories already written once (the
-    # tests read no version numbers, so that window is pruned); the fact,
-    # read by three tests, is written once too.
+    # Each table is read by several tests: the histories under the
+    # dimensions and the fact are written once, and every test reads those.
     return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(),
                           lend.written("fct_payment", lend.fct_payment))
 
@@ -320,7 +328,7 @@ def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_borrowers_daily(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.active_borrowers_daily(spark, Lending(spark, root).dim_loan())
+    return analytics.active_borrowers_daily(spark, Lending(spark, root).dim_loan(numbered=False))
 
 
 def frequent_payers(spark: SparkSession, root: str) -> DataFrame:
