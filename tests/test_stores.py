@@ -56,3 +56,16 @@ def test_append_store_keeps_only_committed_parts(spark):
     spark.range(100, 110).write.parquet(f"{root}/a/v{store.parts.next_number():06d}")
     assert sorted(r[0] for r in store.read().collect()) == [0, 1, 2, 3, 4]
     assert store.meta()["last"] == 2
+
+
+def test_stacked_grains_keep_duplicates_and_views_publish(spark):
+    from ledgerline.plans.marts import stack_slices
+    from ledgerline.sources.sinks import publish_view
+
+    year = spark.createDataFrame([("2024", 1)], "time_value string, n int")
+    day = spark.createDataFrame([("2024-01-01", 1), ("2024-01-01", 1)], "time_value string, n int")
+    stacked = stack_slices(year=year, day=day)
+    assert sorted(map(tuple, stacked.select("time_slice", "time_value").collect())) == [
+        ("day", "2024-01-01"), ("day", "2024-01-01"), ("year", "2024")]
+    publish_view(stacked, "stacked_grains")
+    assert spark.table("stacked_grains").count() == 3
