@@ -52,6 +52,7 @@ CASES = {
     "ignored_source_edits": "ignored_edits",
     "warehouse_tests": "declared_tests",
     "history_integrity_check": "history_laws",
+    "approx_active_borrowers_daily": "active_borrowers_by_day",
 }
 
 
