@@ -53,6 +53,7 @@ CASES = {
     "warehouse_tests": "declared_tests",
     "history_integrity_check": "history_laws",
     "approx_active_borrowers_daily": "active_borrowers_by_day",
+    "frequent_payers": "frequent_payers",
 }
 
 
