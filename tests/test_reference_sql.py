@@ -54,6 +54,7 @@ CASES = {
     "history_integrity_check": "history_laws",
     "approx_active_borrowers_daily": "active_borrowers_by_day",
     "frequent_payers": "frequent_payers",
+    "collections_forecast": "collections_forecast",
 }
 
 
