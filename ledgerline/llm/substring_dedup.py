@@ -33,7 +33,7 @@ def remove_earlier_passages(docs: DataFrame, text: str = "text", doc_id: str = "
     rows without a number come after all others; input columns with a result's
     name are replaced.
     """
-    search = Search(word_symbols, words, core=min(4, words), steps=(1,))
+    search = Search(word_symbols, words, core=min(4, words), group=1)
 
     def rewrite(data: np.ndarray, found: np.ndarray) -> tuple[bytes, int, int]:
         starts, ends = word_bounds(data)

@@ -32,7 +32,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = 200
     ``length`` stay as they are; a repeated row counts as another copy; input
     columns with a result's name are replaced.
     """
-    search = Search(byte_symbols, length, core=min(64, length // 2), steps=(8, 1))
+    search = Search(byte_symbols, length, core=min(64, length // 2), group=8)
 
     def rewrite(data: np.ndarray, found: np.ndarray) -> tuple[bytes, int, int, int]:
         gone = marked(len(data), found, length)

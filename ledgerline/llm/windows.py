@@ -10,37 +10,39 @@ blocks than windows. Each round groups strings and takes longer ones:
 2. Blocks by anchor and span (all symbols of the block's windows): where the
    span occurs again, all its windows do. That settles nearly all blocks.
 3. Of the rest, and of one block for each settled span beside them, the
-   windows in groups (``steps``), and at last one by one.
+   windows in small groups, again by common part and span, and at last one by
+   one. Only this round reads texts again.
 
 All grouping is by hashed strings with partial aggregation, and joins go from
 rows to one row a string, so no task ever holds all copies of a string.
-Names are 64-bit hashes, two for all but the last round.
+Names are 64-bit hashes, two for all but the last step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.llm.texts import PIECE, Names, flat, runs, sheets
 
-BLOCK = "key long, rank long, first long, last long, anchor long, core long, full long"
-BLOCKS = "array<struct<first: long, last: long, anchor: long>>"
+BLOCK = "key long, rank long, first long, last long, anchor long"
 
 
 @dataclass(frozen=True)
 class Search:
-    """length: symbols in a window; core: in an anchor; steps: windows named together in each further round, the last 1."""
+    """length: symbols in a window; core: in an anchor; group: windows that the second round takes together, 8 at most."""
 
     symbols: Callable
     length: int
     core: int
-    steps: tuple[int, ...]
+    group: int
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -90,76 +92,96 @@ def _all_blocks(search: Search) -> Callable:
     return run
 
 
-def _finer_blocks(search: Search, step: int) -> Callable:
-    """Cut each text's blocks into groups of windows that lie ``step`` apart from the anchor."""
+def _opened_blocks(search: Search) -> Callable:
+    """Cut each text's open blocks into groups of ``search.group`` windows, counted from the anchor.
 
-    def cut(symbols: np.ndarray, held: np.ndarray, at: int) -> tuple[np.ndarray, ...]:
-        first, last, anchor = held - at
-        near, far = (anchor - last) // step, (anchor - first) // step
-        count = far - near + 1
-        block = np.repeat(np.arange(len(first)), count)
-        group = near[block] + np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count)
-        low = np.maximum(first[block], anchor[block] - group * step - step + 1)
-        high = np.minimum(last[block], anchor[block] - group * step)
-        names = Names(symbols)
-        # the part that all windows of a whole group share
-        core = names.at(anchor[block] - group * step, search.length + 1 - step)
-        return low + at, high + at, anchor[block] + at, core, names.at(low, high - low + search.length)
+    All windows of a whole group share ``core``. ``left`` and ``right`` hold the
+    bytes beside it (the nearest lowest) that the group's windows add to it.
+    """
+    size = search.group
+
+    def beside(symbols: np.ndarray, nearest: np.ndarray, step: int) -> np.ndarray:
+        out = np.zeros(len(nearest), np.uint64)
+        for k in range(size - 1):
+            at = nearest + k * step
+            inside = (at >= 0) & (at < len(symbols))
+            out |= np.where(inside, symbols[np.where(inside, at, 0)], 0).astype(np.uint64) << np.uint64(8 * k)
+        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             key, rank = (batch.column(x).to_numpy() for x in ("key", "rank"))
-            lists = batch.column("held")
-            ends, parts = lists.offsets.to_numpy(), lists.flatten()
-            held = np.stack([parts.field(k).to_numpy() for k in range(3)])
-            ends = ends - ends[0]
+            ends, held = ranges(batch.column("held"), 3)
             for rows, offsets, end, bounds, symbols in sheets(batch.column("body"), search.symbols, 2 * search.length - 1):
-                for row, offset, low, high in zip(rows, offsets, bounds[:-1], bounds[1:], strict=True):
-                    own = held[:, ends[row] : ends[row + 1]]
-                    own = own[:, (own[0] >= offset) & (own[0] < end)]  # of a long text, the blocks that start in this part
-                    if own.shape[1]:
-                        first, last, anchor, core, full = cut(symbols[low:high], own, offset)
-                        n = len(first)
-                        yield _table(key=np.full(n, key[row]), rank=np.full(n, rank[row]), first=first, last=last, anchor=anchor, core=core, full=full)
+                own = held[:, ends[rows[0]] : ends[rows[-1] + 1]]
+                text = np.repeat(np.arange(len(rows)), np.diff(ends[rows[0] : rows[-1] + 2]))
+                if len(rows) == 1:  # of a long text, the blocks that start in this part
+                    here = (own[0] >= offsets[0]) & (own[0] < end)
+                    own, text = own[:, here], text[here]
+                move = (offsets - bounds[:-1])[text]
+                first, last, anchor = own - move
+                near, far = (anchor - last) // size, (anchor - first) // size
+                count = far - near + 1
+                block = np.repeat(np.arange(len(first)), count)
+                shared = anchor[block] - size * (near[block] + np.arange(len(block)) - np.repeat(np.cumsum(count) - count, count))
+                low, high = np.maximum(first[block], shared - size + 1), np.minimum(last[block], shared)
+                names = Names(symbols)
+                table = {"core": names.at(shared, search.length + 1 - size), "full": names.at(low, high - low + search.length)}
+                if size > 1:
+                    table |= {"left": beside(symbols, shared - 1, -1), "right": beside(symbols, shared + search.length + 1 - size, 1)}
+                else:
+                    table |= dict.fromkeys(("left", "right"), np.zeros(len(low), np.int64))
+                row, move = rows[text[block]], move[block]
+                yield _table(key=key[row], rank=rank[row], first=low + move, last=high + move, anchor=shared + move, **table)
 
     return run
 
 
-def _judge(rows: DataFrame, covered: Column, final: bool) -> DataFrame:
-    """Keep the blocks with a core found elsewhere: ``covered`` if the span is, ``open`` if a finer round must look."""
-    cores = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("rank").alias("least")).where("n > 1")
-    if final:
-        return rows.join(cores.hint("shuffle_hash"), "core").select("key", "first", "last", "anchor", covered.alias("covered"), F.lit(False).alias("open"))
-    shared = rows.join(cores.select("core", F.col("n").alias("all")).hint("shuffle_hash"), "core")
+def _found_again(rows: DataFrame) -> DataFrame:
+    """The rows whose core is in more than one place, with that number of places (``all``)."""
+    cores = rows.groupBy("core").agg(F.count("*").alias("all")).where("all > 1")
+    return rows.join(cores.hint("shuffle_hash"), "core")
+
+
+def _judged(rows: DataFrame, covered: Column) -> DataFrame:
+    """Blocks that are ``covered`` as their span is, and those that are ``open``, as other spans have their core too."""
+    shared = _found_again(rows)
     spans = shared.groupBy("core", "full").agg(F.count("*").alias("n"), F.min("rank").alias("least"))
-    return shared.join(spans.hint("shuffle_hash"), ["core", "full"]).select(
-        "key", "first", "last", "anchor", covered.alias("covered"), ((F.col("all") > F.col("n")) & (F.col("rank") == F.col("least"))).alias("open")
-    )
+    judged = shared.join(spans.hint("shuffle_hash"), ["core", "full"])
+    judged = judged.withColumns({"covered": covered, "open": (F.col("all") > F.col("n")) & (F.col("rank") == F.col("least"))})
+    return stored(judged.where("covered or open").drop("full", "all", "n", "least"))
 
 
-def _by_text(judged: DataFrame, which: str, name: str) -> DataFrame:
-    return judged.where(which).groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor")).alias(name))
+def _single_windows(rows: DataFrame, covered: Column) -> DataFrame:
+    """The windows, each named by its core, that are ``covered``."""
+    names = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("rank").alias("least")).where("n > 1")
+    return rows.join(names.hint("shuffle_hash"), "core").where(covered)
 
 
 def repeated_windows(texts: DataFrame, search: Search, covered: Column) -> DataFrame:
-    """Add to texts (key, rank, body, ...) the array ``found`` of blocks of window starts that are ``covered``.
+    """Add to texts (key, rank, body, ...) the array ``found`` of ranges of window starts that are ``covered``.
 
     ``covered`` is a condition on ``n``, the number of places of a string,
     ``least``, the smallest rank of a text that has it, and ``rank``, the
     text's own. Texts with equal keys must be equal in body and rank.
     """
-    held = texts.repartition("key")
-    judged = _judge(texts.select("key", "rank", "body").mapInArrow(_all_blocks(search), BLOCK), covered, final=False)
-    found = [_by_text(judged, "covered", "found0")]
-    for k, step in enumerate(search.steps, 1):
-        again = held.join(_by_text(judged, "open", "held"), "key").select("key", "rank", "body", "held")
-        judged = _judge(again.mapInArrow(_finer_blocks(search, step), BLOCK), covered, final=step == 1)
-        found.append(_by_text(judged, "covered", f"found{k}"))
-    for each in found:
-        held = held.join(each, "key", "left")
-    parts = [f"found{k}" for k in range(len(found))]
-    none = F.array().cast(BLOCKS)
-    return held.withColumn("found", F.concat(*(F.coalesce(F.col(x), none) for x in parts))).drop(*parts)
+    blocks = _judged(texts.select("key", "rank", "body").mapInArrow(_all_blocks(search), f"{BLOCK}, core long, full long"), covered)
+    held = blocks.where("open").groupBy("key").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("held"))
+    opened = texts.select("key", "rank", "body").join(held, "key").mapInArrow(_opened_blocks(search), f"{BLOCK}, core long, full long, left long, right long")
+    found = [blocks.where("covered")]
+    if search.group > 1:
+        opened = _judged(opened, covered)
+        found.append(opened.where("covered"))
+        # a window k places before the last of its group takes k bytes from the left, and the others from the right
+        opened = opened.where("open").withColumn("first", F.explode(F.sequence("first", "last"))).withColumn("k", F.col("anchor") - F.col("first"))
+        left = F.expr("left & (shiftleft(1L, int(8 * k)) - 1)")
+        right = F.expr(f"right & (shiftleft(1L, int(8 * ({search.group - 1} - k))) - 1)")
+        opened = opened.select("key", "rank", "first", F.col("first").alias("last"), F.xxhash64("core", "k", left, right).alias("core"))
+    found.append(_single_windows(opened, covered))
+    ranges = reduce(DataFrame.unionByName, [x.select("key", "first", "last") for x in found])
+    return texts.join(ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("found")), "key", "left").withColumn(
+        "found", F.coalesce("found", F.array().cast("array<struct<first: long, last: long>>"))
+    )
 
 
 def marked(count: int, found: np.ndarray, length: int) -> np.ndarray:
@@ -170,10 +192,10 @@ def marked(count: int, found: np.ndarray, length: int) -> np.ndarray:
     return np.cumsum(edges[:count]) > 0
 
 
-def ranges(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bounds of each row's ranges, and all ranges as two rows of firsts and lasts."""
+def ranges(lists: pa.Array, fields: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """Bounds of each row's ranges, and all ranges as one row for each field."""
     ends, parts = lists.offsets.to_numpy(), lists.flatten()
-    return ends - ends[0], np.stack([parts.field(k).to_numpy() for k in range(2)])
+    return ends - ends[0], np.stack([parts.field(k).to_numpy() for k in range(fields)])
 
 
 def keyed(docs: DataFrame, text: str, rank: Column) -> DataFrame:
