@@ -43,7 +43,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = 200
         spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[:1].sum())
         return data[~gone].tobytes(), len(data), int(gone.sum()), spans
 
-    found = repeated_windows(keyed(docs, text, F.lit(0).cast("long")), search, F.col("n") > 1)
+    found = repeated_windows(keyed(docs, text), search, F.col("n") > 1)
     return rewritten(found, rewrite, "kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -198,12 +198,15 @@ def ranges(lists: pa.Array, fields: int = 2) -> tuple[np.ndarray, np.ndarray]:
     return ends - ends[0], np.stack([parts.field(k).to_numpy() for k in range(fields)])
 
 
-def keyed(docs: DataFrame, text: str, rank: Column) -> DataFrame:
-    """Documents as (key, rank, body, row): the row holds all other columns, whatever their names are."""
+def keyed(docs: DataFrame, text: str, rank: Column | None = None) -> DataFrame:
+    """Documents as (key, rank, body, row): the row holds all other columns, whatever their names are.
+
+    Without a rank of their own, documents rank by key.
+    """
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    key = F.xxhash64(*([] if rank is None else [rank]), *(F.col(f"`{c}`") for c in docs.columns if docs.schema[c].dataType.typeName() != "map"))
     return docs.select(
-        F.xxhash64(rank, F.col(text)).alias("key"), rank.alias("rank"), F.coalesce(F.col(text), F.lit("")).alias("body"),
-        F.struct(*rest, F.lit(True).alias("_")).alias("row"),
+        key.alias("key"), (key if rank is None else rank).alias("rank"), F.coalesce(F.col(text), F.lit("")).alias("body"), F.struct(*rest, F.lit(True).alias("_")).alias("row")
     )
 
 
