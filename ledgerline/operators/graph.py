@@ -1,12 +1,11 @@
-"""Connected components of an id-to-attribute graph.
-
-Ids sharing an attribute value are linked, and links are transitive. Each id
-starts labelled with itself; every round, each attribute value takes the
-smallest label among its ids and each id the smallest label among its
-values. Both steps are aggregations (combined map-side, so a value shared by
-a huge number of ids is not a hot task). The loop ends when no label
-changes, after about as many rounds as the longest chain of links. Labels
-are written to the shared checkpoint folder every round to cut the lineage.
+"""Connected components of large graphs.
+
+Edges are rewritten until each component is a star around its smallest node:
+every node links its larger neighbours to the smallest one it knows, then its
+smaller neighbours likewise. Chains shrink geometrically, so the number of
+rounds grows with the logarithm of the longest one. Both steps are a minimum per
+node (combined map-side) and a join back to the edges, and each round's edges
+are checkpointed to the shared folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -14,23 +13,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import ensure_checkpoint_dir
+
+
+def linked_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for the nodes of an edge table (a, b); a component is named by its smallest node.
+
+    Loops and repeated edges do no harm; edges with a null end are left out.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"))
+        # a node keeps its link to the minimum also where that neighbour did not pass it on
+        new = small.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        if new.exceptAll(stars).isEmpty() and stars.exceptAll(new).isEmpty():
+            return new.select(F.col("a").alias("node"), F.col("b").alias("component")).union(new.select("b", "b").distinct())
+        stars = new
+
 
-def connected_components(edges: DataFrame, node: str, value: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(pairs: DataFrame, node: str, value: str) -> DataFrame:
     """``node`` -> ``component``, the smallest node of its component.
 
-    ``edges`` holds (node, value) pairs. Nodes that share no value with
-    another keep themselves as component.
+    ``pairs`` holds (node, value) rows; nodes with a common value are linked,
+    and links are transitive. Nodes that share no value with another keep
+    themselves as component.
     """
-    pairs = edges.select(node, value).distinct()
-    labels = pairs.select(node).distinct().withColumn("component", F.col(node))
-    for _ in range(max_rounds):
-        by_value = pairs.join(labels, node).groupBy(value).agg(F.min("component").alias("component"))
-        new = pairs.join(by_value, value).groupBy(node).agg(F.min("component").alias("component"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("component", "_old"), node).where(
-            F.col("component") != F.col("_old")
-        )
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels
+    pairs = pairs.select(F.col(node).alias("a"), F.col(value).alias("value")).distinct()
+    edges = pairs.join(pairs.groupBy("value").agg(F.min("a").alias("b")), "value").select("a", "b")
+    found = linked_components(edges)
+    nodes = pairs.select(F.col("a").alias("node")).distinct()
+    return nodes.join(found, "node", "left").select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
