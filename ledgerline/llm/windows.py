@@ -145,11 +145,12 @@ def _found_again(rows: DataFrame) -> DataFrame:
 
 def _judged(rows: DataFrame, covered: Column) -> DataFrame:
     """Blocks that are ``covered`` as their span is, and those that are ``open``, as other spans have their core too."""
-    shared = _found_again(rows)
-    spans = shared.groupBy("core", "full").agg(F.count("*").alias("n"), F.min("rank").alias("least"))
-    judged = shared.join(spans.hint("shuffle_hash"), ["core", "full"])
+    # named by one column of its own, so that a core with many copies can be split between tasks
+    shared = _found_again(rows).withColumn("span", F.xxhash64("core", "full")).drop("full")
+    spans = shared.groupBy("span").agg(F.count("*").alias("n"), F.min("rank").alias("least"))
+    judged = shared.join(spans.hint("shuffle_hash"), "span")
     judged = judged.withColumns({"covered": covered, "open": (F.col("all") > F.col("n")) & (F.col("rank") == F.col("least"))})
-    return stored(judged.where("covered or open").drop("full", "all", "n", "least"))
+    return stored(judged.where("covered or open").drop("span", "all", "n", "least"))
 
 
 def _single_windows(rows: DataFrame, covered: Column) -> DataFrame:
