@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.storage import stored
 
-#: Vectors, and queries, of one leaf that a task compares with each other.
+#: Vectors, and queries, that a task compares with each other.
 SHARE = 8192
 
 
@@ -89,13 +89,18 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
-def nearest_rows(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each query, places and exact distances of its k nearest vectors, ties to the smaller id, itself left out."""
+def nearest_rows(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, among=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query, places and exact distances of its k nearest vectors, ties to the smaller id, itself left out.
+
+    ``among`` gives, for a range of queries, which vectors each may find.
+    """
     squares = np.square(vectors).sum(axis=1)
     slack = 1e-9 * (squares.max() + 1)
     for at in range(0, len(queries), 64):
         part = queries[at : at + 64]
         rough = squares - 2 * part @ vectors.T
+        if among is not None:
+            rough[~among(at, at + 64)] = np.inf
         for q, name, far in zip(part, own[at : at + 64], rough, strict=True):
             far[ids == name] = np.inf
             limit = np.partition(far, k - 1)[k - 1] if len(far) > k else np.inf
@@ -105,6 +110,18 @@ def nearest_rows(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids:
             yield near[best], exact[best]
 
 
+def bundles(held: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """First bundle and number of bundles of each leaf: small neighbouring leaves share one, a large leaf has several."""
+    out, bundle, room = {}, 0, SHARE
+    for leaf, n in sorted(held.items()):
+        if n > room:
+            bundle, room = bundle + 1, SHARE
+        parts = -(-n // SHARE)
+        out[leaf] = (bundle, parts)
+        bundle, room = (bundle, room - n) if parts == 1 else (bundle + parts, SHARE)
+    return out
+
+
 def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
     """(id, x) of the vectors that can be searched: of the table's usual length, all components finite, not all zero."""
     x = F.col(embedding).cast("array<double>")
@@ -161,41 +178,45 @@ def nearest_neighbours(vectors: DataFrame, is_query, vec_id: str = "vec_id", emb
     visits = calibrated_visits(placed, tree.value, drawn.iloc[:trials], k, recall)
     # one row for each leaf; the tree bounds their number
     held = {x.leaf: x.n for x in placed.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
+    dealt = bundles(held)
 
     def walks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query once for every bundle that holds leaves it visits."""
         for frame in frames:
             out = []
-            for x in frame["x"]:
-                seen, total = [], 0
+            for name, x in zip(frame["id"], frame["x"], strict=True):
+                seen, total, own = 0, 0, {}
                 for leaf in tree.value.visits(np.asarray(x, np.float64)):
-                    if len(seen) >= visits and total > k:
+                    if seen >= visits and total > k:
                         break
-                    seen.append(leaf)
-                    total += held.get(leaf, 0)
-                out.append(seen)
-            yield frame[["id", "x"]].assign(visited=out)
-
-    queries = placed.where(is_query).mapInPandas(walks, f"id long, x {kind}, visited array<long>").select("id", "x", F.explode("visited").alias("leaf"))
-    queries = stored(queries)
-    asked = {x.leaf: x.n for x in queries.groupBy("leaf").agg(F.count("*").alias("n")).collect()}
-    shares = [(leaf, -(-n // SHARE), -(-asked[leaf] // SHARE)) for leaf, n in held.items() if leaf in asked]
-    shares = F.broadcast(spark.createDataFrame(shares, "leaf long, parts long, askers long"))
-
-    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row goes to one of its own side's shares, and there to all of the other side's."""
-        table = table.join(shares, "leaf").withColumn(own[:-1], F.pmod(F.xxhash64("id"), F.col(own)))
-        return table.withColumn(other[:-1], F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).select("id", "x", "leaf", "part", "asker")
+                    seen, total = seen + 1, total + held.get(leaf, 0)
+                    first, parts = dealt.get(leaf, (0, 0))
+                    for bundle in range(first, first + parts):
+                        own.setdefault(bundle, []).append(leaf)
+                out += [(name, x, bundle, leaves) for bundle, leaves in own.items()]
+            yield pd.DataFrame(out, columns=["id", "x", "bundle", "visited"])
+
+    queries = stored(placed.where(is_query).mapInPandas(walks, f"id long, x {kind}, bundle long, visited array<long>"))
+    # a bundle with many queries is searched by several tasks, each with a share of them
+    asked = queries.groupBy("bundle").agg(F.ceil(F.count("*") / SHARE).alias("askers"))
+    queries = queries.join(asked, "bundle").withColumn("asker", F.pmod(F.xxhash64("id"), "askers"))
+    homes = F.broadcast(spark.createDataFrame([(leaf, *x) for leaf, x in dealt.items()], "leaf long, first long, parts long"))
+    members = placed.select("id", "x", "leaf").join(homes, "leaf").withColumn("bundle", F.col("first") + F.pmod(F.xxhash64("id"), "parts"))
+    members = members.join(asked, "bundle").withColumn("asker", F.explode(F.sequence(F.lit(0).cast("long"), F.col("askers") - 1)))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(left) and len(right):
             ids, names = right["id"].to_numpy(), left["id"].to_numpy()
-            for name, (near, far) in zip(names, nearest_rows(_matrix(left["x"]), names, _matrix(right["x"]), ids, k), strict=True):
+            leaves, place = np.unique(right["leaf"].to_numpy(), return_inverse=True)
+            seen = [np.isin(leaves, x) for x in left["visited"]]
+            among = lambda a, b: np.stack(seen[a:b])[:, place]
+            for name, (near, far) in zip(names, nearest_rows(_matrix(left["x"]), names, _matrix(right["x"]), ids, k, among), strict=True):
                 out.append(pd.DataFrame({"query_id": name, "vec_id": ids[near], "score": far}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
 
-    key = ["leaf", "part", "asker"]
-    found = dealt(queries, "askers", "parts").groupBy(key).cogroup(dealt(placed.select("id", "x", "leaf"), "parts", "askers").groupBy(key))
+    key = ["bundle", "asker"]
+    found = queries.select("id", "x", "visited", *key).groupBy(key).cogroup(members.select("id", "x", "leaf", *key).groupBy(key))
     found = found.applyInPandas(search, "query_id long, vec_id long, score double").distinct()
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
