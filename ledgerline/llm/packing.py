@@ -132,6 +132,7 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     harm. Input columns with a result's name are replaced.
     """
     spark = pieces.sparkSession
+    pieces = stored(pieces)  # finding the ranges and sorting into them read it once each
     row = F.struct(*(F.col(f"`{c}`") for c in pieces.columns), F.lit(True).alias("_"))
     tie = F.xxhash64(*(F.col(f"`{c}`") for c in pieces.columns))
     ordered = pieces.select(row.alias("row"), F.col("length").cast("long").alias("size"), tie.alias("tie")).repartitionByRange("size", "tie")

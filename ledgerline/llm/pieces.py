@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,7 @@ class Encoder:
     def _encode(self, units: list[str]) -> Iterator[bytes]:
         """Ids of normalised strings, packed; those that begin with a space mark are checked."""
         plain = [u[1:].replace(SPACE, " ") if self.prefixed else u.replace(SPACE, " ") for u in units]
-        theirs = self.library.encode(plain, num_threads=1)
+        theirs = self.library.encode(plain, num_threads=1) if plain else []
         for unit, made, own in zip(units, self.tokenizer.encode_batch_fast(units, add_special_tokens=False), theirs, strict=True):
             ids = made.ids
             if own != ids and (unit[0] == SPACE) >= self.prefixed and unit != SPACE:
@@ -123,12 +124,12 @@ def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
     A null or empty text has no ids. No begin or end marks are added. Input
     columns with a result's name are replaced.
     """
-    return _mapped(docs, F.col(text), model, "ids array<int>, n_tokens int", _encoded)
+    return _mapped(docs, text, model, "ids array<int>, n_tokens int", _encoded)
 
 
 def decode_pieces(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text of each row's ids; null or empty ids give an empty text."""
-    return _mapped(docs, F.col(ids), model, "decoded string", _decoded)
+    return _mapped(docs, ids, model, "decoded string", _decoded)
 
 
 def _encoded(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
@@ -141,18 +142,18 @@ def _decoded(encoder: Encoder, ids: pa.Array) -> list[pa.Array]:
     return [pa.array([encoder.decode(x or []) for x in ids.to_pylist()], pa.string())]
 
 
-def _mapped(docs: DataFrame, value, model: str, results: str, apply) -> DataFrame:
+def _mapped(docs: DataFrame, column: str, model: str, results: str, apply) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(model))
-    names = [part.split()[0] for part in results.split(",")]
+    names, place = [part.split()[0] for part in results.split(",")], docs.columns.index(column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(content.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([part.column("row"), *apply(own, part.column("value"))], ["row", *names])
+                yield pa.RecordBatch.from_arrays([part.column("row"), *apply(own, pc.struct_field(part.column("row"), place))], ["row", *names])
 
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns), F.lit(True).alias("_")).alias("row"), value.alias("value"))
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns), F.lit(True).alias("_")).alias("row"))
     out = packed.mapInArrow(run, f"row {packed.schema['row'].dataType.simpleString()}, {results}")
     return out.select(*(f"row.`{c}`" for c in docs.columns if c not in names), *names)
 
@@ -161,5 +162,5 @@ def pieces_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of each of the folder's ``documents``, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    out = decode_pieces(encode_pieces(docs, model), model)
-    return out.select("doc_id", "n_tokens", "ids", (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("round_trip"))
+    encoded = encode_pieces(docs, model).select("doc_id", "n_tokens", "ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    return decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"))
