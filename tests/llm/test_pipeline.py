@@ -3,11 +3,16 @@
 import corpus_pipeline
 
 
-def test_stages_keep_the_columns_and_only_shrink(spark, small):
+def written(docs, path):
+    docs.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def test_stages_keep_the_columns_and_only_shrink(spark, small, tmp_path):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     columns, before = docs.columns, docs.count()
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.stored(stage(spark, docs, small))
+        docs = written(stage(spark, docs, small), f"{tmp_path}/{name}")
         assert docs.columns == columns, name
         assert 0.5 * before < docs.count() <= before, name
     packed = corpus_pipeline.pack_sequences(spark, docs, small)
