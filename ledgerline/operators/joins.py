@@ -1,47 +1,23 @@
-"""A left join that stays balanced when a few keys hold a large share of the left rows.
+"""A left join in which rows without a key do no harm.
 
-Keys with more than ``hot_rows`` left rows are found with a count per key
-(combined map-side). Those keys' right rows are few per key and there are at
-most ``count(left) / hot_rows`` such keys, so they are broadcast and the hot
-left rows join without moving. The other left rows take an ordinary
-shuffled join. Nothing else about the join changes: extra conditions apply
-on both paths and unmatched left rows keep nulls.
+Rows with a null key match nothing, yet an ordinary join sends them all to one
+task. Here each gets a key of its own below zero, where no id lies, and so they
+spread over all tasks. A key with a large share of the rows is left to adaptive
+execution, which splits its partition between tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 2_000_000
-
-
-def skew_aware_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    condition: Callable[[DataFrame, DataFrame], Column],
-    select: Callable[[DataFrame, DataFrame], list[Column]],
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
-    """``left`` left-joined to ``right`` on ``key`` and ``condition(l, r)``, projected by ``select(l, r)``."""
-    hot = (
-        left.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > hot_rows)
-        .select(key)
-    )
-    hot_b = F.broadcast(hot)
-    left_hot = left.join(hot_b, key, "left_semi").select(*left.columns)
-    left_cold = left.join(hot_b, key, "left_anti").select(*left.columns)
-    right_hot = right.join(hot_b, key, "left_semi").select(*right.columns)
 
-    def joined(lhs: DataFrame, rhs: DataFrame) -> DataFrame:
-        lq, rq = lhs.alias("l"), rhs.alias("r")
-        cond = (F.col(f"l.{key}") == F.col(f"r.{key}")) & condition(lq, rq)
-        return lq.join(rq, cond, "left").select(*select(lq, rq))
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, condition: Column, columns: list[Column]) -> DataFrame:
+    """``left`` (as l) left-joined to ``right`` (as r) on a non-negative numeric ``key`` and ``condition``.
 
-    return joined(left_cold, right).unionByName(joined(left_hot, F.broadcast(right_hot)))
+    Returns the left columns and ``columns``; unmatched rows have nulls there.
+    """
+    spread = -1 - F.pmod(F.xxhash64(*left.columns), F.lit(1 << 40))
+    lhs = left.withColumn("_key", F.coalesce(F.col(key), spread)).alias("l")
+    joined = lhs.join(right.alias("r"), (F.col("l._key") == F.col(f"r.{key}")) & condition, "left")
+    return joined.select(*(F.col(f"l.{c}") for c in left.columns), *columns)

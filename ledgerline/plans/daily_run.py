@@ -69,7 +69,7 @@ class Warehouse:
         through = dt.datetime.combine(day + dt.timedelta(days=1), dt.time()) - dt.timedelta(microseconds=1)
         for name, store in self.histories.items():
             store.apply(loads_between(sources[name], through=through), {"day": str(day)})
-        self.fact.run(self.histories["payments"], {"day": str(day)})
+        self.fact.run(self.histories["payments"], {"day": str(day)}, run_ts)
         h = {name: store.read() for name, store in self.histories.items()}
         dc = self._replace("dim_customer", warehouse.dim_customer(h["customers"], run_ts), day)
         da = self._replace("dim_loan_application", warehouse.dim_loan_application(h["loan_applications"], run_ts), day)

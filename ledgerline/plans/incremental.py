@@ -15,9 +15,12 @@ high-water mark, and upserts by payment_id after each history step.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.audit import DEFAULT_RUN_TS, with_audit
 from ledgerline.operators.history import apply_loads
 from ledgerline.plans.warehouse import FACT_KEY, admitted_versions, payment_rows
 from ledgerline.sources.readers import loads_between
@@ -122,8 +125,8 @@ class FactStore:
     def read(self) -> DataFrame | None:
         return self.table.read()
 
-    def run(self, payment_history: HistoryStore, tag: dict | None = None) -> bool:
-        """Take in the payment versions opened since the fact's last run."""
+    def run(self, payment_history: HistoryStore, tag: dict | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> bool:
+        """Take in the payment versions opened since the fact's last run; the table keeps its first creation time."""
         meta = self.table.meta()
         through = payment_history.last_load()
         if through is None or meta.get("last_load") == through:
@@ -131,8 +134,10 @@ class FactStore:
         versions = payment_history.read_since(meta.get("history_step", 0))
         new = loads_between(versions, after=meta.get("last_load"), through=through)
         prior_max = meta.get("max_date")
-        admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days))
         target = self.read()
+        created = None if target is None else _scalar(target, F.min("audit_created_at"))
+        admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days))
+        admitted = with_audit(admitted, run_ts, created_at=None if created is None else F.lit(created))
         if target is not None and prior_max is None:
             target = None  # an empty fact counts as a first load
         merged = upsert(target, admitted, [FACT_KEY])

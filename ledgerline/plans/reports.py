@@ -16,7 +16,7 @@ from ledgerline.functions.audit import DEFAULT_RUN_TS, ts_literal
 from ledgerline.functions.labels import fallback_label, status_label
 from ledgerline.functions.periods import fiscal_quarter, fiscal_quarter_name_fy, fiscal_quarter_start, fiscal_year
 from ledgerline.operators.history import current_rows, first_per_key, ignored_edits, latest_per_key, valid_at
-from ledgerline.operators.joins import HOT_ROWS, skew_aware_left_join
+from ledgerline.operators.joins import left_join_spreading_nulls
 from ledgerline.operators.quantiles import exact_median
 from ledgerline.sources.schemas import SOURCES
 
@@ -174,16 +174,17 @@ def history_integrity(history: DataFrame, name: str) -> DataFrame:
     """Keys breaking a history law: two open versions, overlapping or empty intervals.
 
     Sorted by start, any overlap shows between neighbours, so one window per
-    key finds them all.
+    key finds them all. An empty interval overlaps nothing.
     """
     key = SOURCES[name].key
-    w = Window.partitionBy(key).orderBy("valid_from", F.col("valid_to").asc_nulls_last())
+    empty = F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
+    w = Window.partitionBy(key, empty).orderBy("valid_from", F.col("valid_to").asc_nulls_last())
     nxt = F.lead("valid_from").over(w)
     flagged = history.select(
         key,
         "valid_from",
         "valid_to",
-        (nxt.isNotNull() & (F.col("valid_to").isNull() | (nxt < F.col("valid_to")))).alias("overlap"),
+        (~empty & nxt.isNotNull() & (F.col("valid_to").isNull() | (nxt < F.col("valid_to")))).alias("overlap"),
         (F.col("valid_to") <= F.col("valid_from")).alias("empty_interval"),
     )
     per_key = flagged.groupBy(key).agg(
@@ -234,24 +235,10 @@ def loan_book_as_of(history: DataFrame, at: dt.datetime = dt.datetime(2024, 1, 1
     )
 
 
-def _as_of_join(left: DataFrame, history: DataFrame, key: str, at: Column, cols: list[Column],
-                hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Left join each row to the version of its key valid at ``at``.
-
-    An equi-join on the key with the validity test as an extra condition.
-    A key holding a large share of the left rows (a dealer paying weekly) is
-    joined against its few versions broadcast, so it does not become one
-    straggler task.
-    """
-    def valid(lq, rq):
-        return (F.col("r.valid_from") <= at) & (F.col("r.valid_to").isNull() | (at < F.col("r.valid_to")))
-
-    return skew_aware_left_join(
-        left, history, key,
-        condition=lambda lq, rq: valid(lq, rq),
-        select=lambda lq, rq: [F.col("l.*"), *cols],
-        hot_rows=hot_rows,
-    )
+def _as_of_join(left: DataFrame, history: DataFrame, key: str, at: Column, cols: list[Column]) -> DataFrame:
+    """Left join each row to the version of its key valid at ``at``: one join on the key, with validity as its condition."""
+    valid = (F.col("r.valid_from") <= at) & (F.col("r.valid_to").isNull() | (at < F.col("r.valid_to")))
+    return left_join_spreading_nulls(left, history, key, valid, cols)
 
 
 def payments_with_customer_as_of(payment_history: DataFrame, customer_history: DataFrame) -> DataFrame:

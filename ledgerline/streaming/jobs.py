@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,26 +18,35 @@ from ledgerline.sources.sinks import AppendStore
 WATERMARK_DAYS = 7
 
 
-def read_landed(spark: SparkSession, landing: str, source: str) -> DataFrame:
-    """The landed extracts of a source as a stream, one file per micro-batch."""
-    return (
-        spark.readStream.schema(SOURCES[source].schema)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(landing)
-    )
-
+def announce(spark: SparkSession, landing: str, folders: list[str]) -> None:
+    """Tell the streams reading ``landing`` that these folders hold complete loads, later than all before.
 
-def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Process everything landed so far, then stop; checkpointed after each micro-batch."""
-    def guarded(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    A load may have any number of files. Each announcement is one small file,
+    which is written last and becomes one micro-batch.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{landing}/arrivals/{time.time_ns()}.json")
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = system.create(path, False)
+    out.write(bytearray("".join(json.dumps({"folder": f}) + "\n" for f in folders).encode()))
+    out.close()
+    time.sleep(0.002)  # streams take files by their time, in milliseconds
+
+
+def _run(spark: SparkSession, landing: str, source: str, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Process everything announced so far, one announcement at a time, then stop; checkpointed after each."""
+    def loaded(arrival: DataFrame, batch_id: int) -> None:
+        folders = [r["folder"] for r in arrival.collect()]
+        batch = spark.read.schema(SOURCES[source].schema).parquet(*folders).persist()
         try:
             handle(batch, batch_id)
         finally:
             batch.unpersist()
 
     query = (
-        stream.writeStream.foreachBatch(guarded)
+        spark.readStream.schema("folder string")
+        .option("maxFilesPerTrigger", 1)
+        .json(f"{landing}/arrivals")
+        .writeStream.foreachBatch(loaded)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -46,7 +57,7 @@ def _run(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint
 def history_stream(spark: SparkSession, landing: str, source: str, state_root: str, checkpoint: str) -> DataFrame:
     """Keep a source's change history current from its landed extracts; return the history."""
     store = HistoryStore(spark, f"{state_root}/history_{source}", source)
-    _run(read_landed(spark, landing, source), lambda b, i: store.apply(b, {"batch_id": i}), checkpoint)
+    _run(spark, landing, source, lambda b, i: store.apply(b, {"batch_id": i}), checkpoint)
     return store.read()
 
 
@@ -61,7 +72,7 @@ def payment_fact_stream(spark: SparkSession, landing: str, state_root: str, chec
         # Also catches up a fact run lost to a stop between the two commits.
         fact.run(history, {"batch_id": batch_id})
 
-    _run(read_landed(spark, landing, "payments"), handle, checkpoint)
+    _run(spark, landing, "payments", handle, checkpoint)
     return fact.read()
 
 
@@ -120,7 +131,7 @@ def daily_collections_stream(spark: SparkSession, landing: str, state_root: str,
         store.append(fresh, {"batch_id": batch_id, "last_load": str(stats["last"]),
                              "max_date": max(tops) if tops else None})
 
-    _run(read_landed(spark, landing, "payments"), handle, checkpoint)
+    _run(spark, landing, "payments", handle, checkpoint)
     admitted = store.read()
     if admitted is None:
         return spark.createDataFrame([], "payment_date date, payments bigint, amount decimal(28,2)")
@@ -145,7 +156,7 @@ def per_load_report_stream(spark: SparkSession, landing: str, source: str, repor
             return
         store.append(report(new, source), {"batch_id": batch_id, "last_load": str(last)})
 
-    _run(read_landed(spark, landing, source), handle, checkpoint)
+    _run(spark, landing, source, handle, checkpoint)
     return store.read()
 
 

@@ -122,22 +122,55 @@ def test_frequent_payers_exact(spark, small):
     assert got == {c: k for c, k in counts.items() if k > 0.01 * n}
 
 
-def test_skew_aware_join_hot_path_equals_plain_join(spark, small):
-    from ledgerline.operators.history import current_rows
-    from ledgerline.plans import reports
-
-    lend = jobs.Lending(spark, small)
-    pays = current_rows(lend.payment_history()).select("payment_id", "customer_id", "payment_date")
-    at = F.col("l.payment_date").cast("timestamp_ntz")
-    cols = [F.col("r.email"), F.col("r.valid_from").alias("customer_valid_from")]
-    # A tiny threshold sends the busiest payers down the broadcast path.
-    split = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=20)
-    plain = reports._as_of_join(pays, lend.customer_history(), "customer_id", at, cols, hot_rows=10**12)
-    from compare import spark_rows
-
-    got, expected = spark_rows(split), spark_rows(plain)
-    assert sum(got.values()) == pays.count()
-    assert got == expected
+def test_as_of_join_with_hot_and_null_keys(spark):
+    from ledgerline.operators.joins import left_join_spreading_nulls
+
+    left = spark.createDataFrame([(i, None if i % 3 == 0 else 7 if i % 3 == 1 else i, i % 10) for i in range(600)], "n int, id long, at int")
+    right = spark.createDataFrame([(7, 0, 5), (7, 5, 10), (8, 0, 10), (None, 0, 10)], "id long, low int, high int")
+    valid = (F.col("r.low") <= F.col("l.at")) & (F.col("l.at") < F.col("r.high"))
+    joined = left_join_spreading_nulls(left, right, "id", valid, [F.col("r.low")])
+    got = {r["n"]: r["low"] for r in joined.collect()}
+    assert joined.count() == 600 and joined.columns == ["n", "id", "at", "low"]
+    assert got == {i: (5 if i % 10 >= 5 else 0) if i % 3 == 1 else 0 if i == 8 else None for i in range(600)}
+
+
+def test_as_of_report_reads_each_source_once(spark, small):
+    plan = jobs.payments_with_customer_as_of(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 2
+
+
+def test_a_long_chain_is_one_component(spark):
+    from ledgerline.operators.graph import connected_components
+
+    pairs = [(i, f"mail{k}") for i in range(300) for k in (i, i + 1)] + [(1000, "other"), (1001, None), (1002, None)]
+    got = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(pairs, "id long, mail string"), "id", "mail").collect()}
+    assert got == {**dict.fromkeys(range(300), 0), 1000: 1000, 1001: 1001, 1002: 1002}
+
+
+def test_integrity_check_finds_broken_histories(spark):
+    from ledgerline.plans.reports import history_integrity
+    from ledgerline.sources.schemas import history_schema
+
+    day = lambda n: None if n is None else dt.datetime(2024, 1, n)
+    versions = {1: [(1, 5), (5, None)], 2: [(1, None), (3, None)], 3: [(1, 5), (4, None)], 4: [(1, 5), (3, 3), (5, None)]}
+    schema = history_schema("loans")
+    rows = [{**dict.fromkeys(schema.names), "loan_id": k, "valid_from": day(a), "valid_to": day(b)} for k, own in versions.items() for a, b in own]
+    for field in schema.fields:
+        field.nullable = True
+    out = history_integrity(spark.createDataFrame([tuple(r[n] for n in schema.names) for r in rows], schema), "loans")
+    found = {}
+    for r in out.collect():
+        found.setdefault(int(r[1]), set()).add(r[2])
+    assert found == {2: {"two_open", "overlap"}, 3: {"overlap"}, 4: {"empty_interval"}}
+
+
+def test_unique_and_not_null_checks_can_fail(spark):
+    from ledgerline.operators.quality import check_not_null, check_unique
+
+    table = spark.createDataFrame([(1,), (1,), (None,), (2,)], "k int")
+    failures = lambda rows: (check_unique(rows, "t", "k").first()["failures"], check_not_null(rows, "t", ["k"])[0].first()["failures"])
+    assert failures(table) == (1, 1)
+    assert failures(table.where("k = 2")) == (0, 0)
 
 
 def test_exact_median_equals_sorting(spark):
