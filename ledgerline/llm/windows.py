@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm.storage import stored
 from ledgerline.llm.texts import PIECE, Names, flat, runs, sheets
 
-BLOCK = "key long, rank long, first long, last long, anchor long"
+#: ``place`` holds a block's first and last window start and its anchor in one number, as shuffles move many blocks.
+BLOCK = "key long, rank long, place long"
 
 
 @dataclass(frozen=True)
 class Search:
-    """length: symbols in a window; core: in an anchor; group: windows that the second round takes together, 8 at most."""
+    """length: symbols in a window, below 65536; core: in an anchor; group: windows that the second round takes together, 8 at most."""
 
     symbols: Callable
     length: int
@@ -73,6 +74,18 @@ def blocks(names: Names, bounds: np.ndarray, length: int, core: int) -> tuple[np
     return starts[new], starts[np.concatenate([new[1:] - 1, [len(starts) - 1]])], anchor[new], cores[anchor[new]]
 
 
+def _place(first: np.ndarray, last: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """First start, and the distances from it to the last start and to the anchor, which are below the window's length."""
+    return first << 32 | (last - first) << 16 | (anchor - first)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """The rows with first, last and anchor instead of ``place``."""
+    first = F.shiftright("place", 32)
+    last = first + F.shiftright("place", 16).bitwiseAND(F.lit(65535))
+    return rows.withColumns({"first": first, "last": last, "anchor": first + F.col("place").bitwiseAND(F.lit(65535))}).drop("place")
+
+
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({k: pa.array(v.view(np.int64) if v.dtype == np.uint64 else v) for k, v in columns.items()})
 
@@ -87,7 +100,7 @@ def _all_blocks(search: Search) -> Callable:
                 text = np.searchsorted(bounds, first, "right") - 1
                 move, row = (offsets - bounds[:-1])[text], rows[text]
                 full = names.at(first, last - first + search.length)
-                yield _table(key=key[row], rank=rank[row], first=first + move, last=last + move, anchor=anchor + move, core=core, full=full)
+                yield _table(key=key[row], rank=rank[row], place=_place(first + move, last + move, anchor + move), core=core, full=full)
 
     return run
 
@@ -132,7 +145,7 @@ def _opened_blocks(search: Search) -> Callable:
                 else:
                     table |= dict.fromkeys(("left", "right"), np.zeros(len(low), np.int64))
                 row, move = rows[text[block]], move[block]
-                yield _table(key=key[row], rank=rank[row], first=low + move, last=high + move, anchor=shared + move, **table)
+                yield _table(key=key[row], rank=rank[row], place=_place(low + move, high + move, shared + move), **table)
 
     return run
 
@@ -143,20 +156,20 @@ def _found_again(rows: DataFrame) -> DataFrame:
     return rows.join(cores.hint("shuffle_hash"), "core")
 
 
-def _judged(rows: DataFrame, covered: Column) -> DataFrame:
-    """Blocks that are ``covered`` as their span is, and those that are ``open``, as other spans have their core too."""
+def _judged(rows: DataFrame, covered: Column, *kept: str) -> DataFrame:
+    """Blocks that are ``covered`` as their span is, and those that are ``open``, as other spans have their core too, with the columns ``kept``."""
     # named by one column of its own, so that a core with many copies can be split between tasks
     shared = _found_again(rows).withColumn("span", F.xxhash64("core", "full")).drop("full")
     spans = shared.groupBy("span").agg(F.count("*").alias("n"), F.min("rank").alias("least"))
     judged = shared.join(spans.hint("shuffle_hash"), "span")
     judged = judged.withColumns({"covered": covered, "open": (F.col("all") > F.col("n")) & (F.col("rank") == F.col("least"))})
-    return stored(judged.where("covered or open").drop("span", "all", "n", "least"))
+    return stored(_placed(judged.where("covered or open")).select("key", "first", "last", "anchor", "covered", "open", *kept))
 
 
 def _single_windows(rows: DataFrame, covered: Column) -> DataFrame:
     """The windows, each named by its core, that are ``covered``."""
     names = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("rank").alias("least")).where("n > 1")
-    return rows.join(names.hint("shuffle_hash"), "core").where(covered)
+    return _placed(rows.join(names.hint("shuffle_hash"), "core").where(covered))
 
 
 def repeated_windows(texts: DataFrame, search: Search, covered: Column) -> DataFrame:
@@ -171,13 +184,13 @@ def repeated_windows(texts: DataFrame, search: Search, covered: Column) -> DataF
     opened = texts.select("key", "rank", "body").join(held, "key").mapInArrow(_opened_blocks(search), f"{BLOCK}, core long, full long, left long, right long")
     found = [blocks.where("covered")]
     if search.group > 1:
-        opened = _judged(opened, covered)
+        opened = _judged(opened, covered, "rank", "core", "left", "right")
         found.append(opened.where("covered"))
         # a window k places before the last of its group takes k bytes from the left, and the others from the right
         opened = opened.where("open").withColumn("first", F.explode(F.sequence("first", "last"))).withColumn("k", F.col("anchor") - F.col("first"))
         left = F.expr("left & (shiftleft(1L, int(8 * k)) - 1)")
         right = F.expr(f"right & (shiftleft(1L, int(8 * ({search.group - 1} - k))) - 1)")
-        opened = opened.select("key", "rank", "first", F.col("first").alias("last"), F.xxhash64("core", "k", left, right).alias("core"))
+        opened = opened.select("key", "rank", F.shiftleft("first", 32).alias("place"), F.xxhash64("core", "k", left, right).alias("core"))
     found.append(_single_windows(opened, covered))
     ranges = reduce(DataFrame.unionByName, [x.select("key", "first", "last") for x in found])
     return texts.join(ranges.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("found")), "key", "left").withColumn(
