@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.session import work_root
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _listing: list[list[str]] = []
 
 
@@ -28,10 +29,22 @@ def stored(table: DataFrame) -> DataFrame:
     path = new_folder(table.sparkSession, "table")
     for made in _listing:
         made.append(path)
-    table.write.parquet(path)
+    with _shuffles_removed(table.sparkSession):
+        table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files when it ends, not when its objects are next collected."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def listed(made: list[str]) -> Iterator[None]:
     """Add the folders of all tables stored meanwhile to this list."""
