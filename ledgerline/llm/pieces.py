@@ -32,7 +32,7 @@ SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NORMAL, UNKNOWN, USER_DEFINED, BYTE, UNIGRAM, BPE = 1, 2, 4, 6, 1, 2
 #: Words that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 1_000_000, 32
+REMEMBERED, LONGEST = 250_000, 32
 
 
 def rebuilt(content: bytes) -> tuple[Tokenizer, sentencepiece_model_pb2.ModelProto]:
@@ -118,12 +118,16 @@ def encoder(content: bytes) -> Encoder:
     return Encoder(content)
 
 
-def encode_pieces(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, text: str = "text", verify: bool = False) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` to documents, as the SentencePiece model at this path encodes them.
 
-    A null or empty text has no ids. No begin or end marks are added. Input
-    columns with a result's name are replaced.
+    A null or empty text has no ids. No begin or end marks are added. With
+    ``verify``, the ids are decoded again, and ``round_trip`` says whether that
+    gives the same text (an empty one for null). Input columns with a result's
+    name are replaced.
     """
+    if verify:
+        return _mapped(docs, text, model, "ids array<int>, n_tokens int, round_trip boolean", _verified)
     return _mapped(docs, text, model, "ids array<int>, n_tokens int", _encoded)
 
 
@@ -138,6 +142,12 @@ def _encoded(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32)), pa.array(np.diff(ends))]
 
 
+def _verified(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
+    ids, counts = _encoded(encoder, texts)
+    same = [encoder.decode(x) == (t or "") for x, t in zip(ids.to_pylist(), texts.to_pylist(), strict=True)]
+    return [ids, counts, pa.array(same, pa.bool_())]
+
+
 def _decoded(encoder: Encoder, ids: pa.Array) -> list[pa.Array]:
     return [pa.array([encoder.decode(x or []) for x in ids.to_pylist()], pa.string())]
 
@@ -162,5 +172,4 @@ def pieces_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ids of each of the folder's ``documents``, and whether they decode to the same text."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode_pieces(docs, model).select("doc_id", "n_tokens", "ids", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
-    return decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("digest")).alias("round_trip"))
+    return encode_pieces(docs, model, verify=True).select("doc_id", "n_tokens", "ids", "round_trip")

@@ -27,6 +27,8 @@ def test_ids_equal_the_library_and_decode_back(spark):
         assert list(got[i].ids) == library.encode(t or ""), repr(t)
         assert got[i].n_tokens == len(got[i].ids)
         assert got[i].decoded == (t or ""), repr(t)
+    verified = encode_pieces(docs, PATH, verify=True).collect()
+    assert all(r.round_trip and r.ids == got[r.doc_id].ids for r in verified) and len(verified) == len(texts)
 
 
 def test_the_libraries_agree_word_by_word():
