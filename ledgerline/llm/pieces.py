@@ -27,12 +27,13 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from ledgerline.llm.packing import tokenizer_bytes
+from ledgerline.llm.texts import flat
 
 SPACE = "▁"
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 NORMAL, UNKNOWN, USER_DEFINED, BYTE, UNIGRAM, BPE = 1, 2, 4, 6, 1, 2
 #: Words that a worker remembers, and the longest of them.
-REMEMBERED, LONGEST = 250_000, 32
+REMEMBERED, LONGEST = 1_000_000, 32
 
 
 def rebuilt(content: bytes) -> tuple[Tokenizer, sentencepiece_model_pb2.ModelProto]:
@@ -77,6 +78,7 @@ class Encoder:
         start = SPACE if self.prefixed else ""
         self.normalize = (lambda text: text and start + text.replace(" ", SPACE)) if plain else normalizer.normalize_str
         self.pieces = [bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(SPACE, " ").encode() for p in model.pieces]
+        self.piece_table = pa.array(self.pieces, pa.large_binary())
         self.library = sentencepiece.SentencePieceProcessor(model_proto=content)
         self.known: dict[str, bytes] = {}
         self.differing = 0
@@ -144,7 +146,11 @@ def _encoded(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
 
 def _verified(encoder: Encoder, texts: pa.Array) -> list[pa.Array]:
     ids, counts = _encoded(encoder, texts)
-    same = [encoder.decode(x) == (t or "") for x, t in zip(ids.to_pylist(), texts.to_pylist(), strict=True)]
+    # the pieces' bytes end to end are the decoded texts, each with its first space
+    data, bounds = flat(encoder.piece_table.take(ids.flatten()))
+    ends, (own, marks) = bounds[ids.offsets.to_numpy()], flat(texts)
+    skip = encoder.prefixed * (np.diff(ends) > 0)
+    same = [np.array_equal(data[a:b], own[c:d]) for a, b, c, d in zip(ends[:-1] + skip, ends[1:], marks[:-1], marks[1:], strict=True)]
     return [ids, counts, pa.array(same, pa.bool_())]
 
 
