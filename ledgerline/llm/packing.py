@@ -23,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerline.llm.storage import stored
 
@@ -53,6 +54,20 @@ def byte_level_encoding(content: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def tokenizer_of(content: bytes) -> Tokenizer:
+    """The same file's tokenizer in the tokenizers library."""
+    return Tokenizer.from_buffer(content)
+
+
+def token_ids(content: bytes, text: str) -> np.ndarray:
+    """The ids that the tokenizers library gives this text."""
+    try:
+        return byte_level_encoding(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row are too many for the faster encoder
+        return np.array(tokenizer_of(content).encode(text, add_special_tokens=False).ids)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity: int = 1024) -> DataFrame:
     """Tokenise documents and cut those longer than ``capacity``: a row for each piece.
 
@@ -65,13 +80,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, text: str = "text", capacity:
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_bytes(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(content.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 rows, pieces, starts, lengths, ids = [], [], [], [], []
                 for k, body in enumerate(part.column("body").to_pylist()):
-                    tokens = np.append(encoding.encode_to_numpy(body or "", allowed_special="all"), END).astype("<u4")
+                    tokens = np.append(token_ids(content.value, body or ""), END).astype("<u4")
                     first = (len(tokens) - 1) % capacity + 1
                     for piece, end in enumerate(range(first, len(tokens) + 1, capacity)):
                         begin = max(0, end - capacity)
