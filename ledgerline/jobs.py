@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.daily import versions_by_day
-from ledgerline.plans import analytics, calendar, marts, reports, warehouse
+from ledgerline.plans import analytics, calendar, marts, portfolio, reports, warehouse
 from ledgerline.plans.daily_run import Warehouse, declared_tests
 from ledgerline.session import ensure_checkpoint_dir, work_root
 from ledgerline.sources.readers import read_source, read_sources
@@ -315,9 +315,28 @@ def payments_with_loan_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.payments_with_loan_state(lend.payment_history(), lend.loan_history())
 
 
-# -------------------------------------------------------------- analytics
+def arrears_roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return portfolio.arrears_roll_rates(lend.source("loans"), lend.loan_history(), lend.payment_history())
 
 
+def matured_loan_yield(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return portfolio.matured_loan_yield(lend.loan_history(), lend.payment_history())
+
+
+def person_profiles(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return portfolio.person_profiles(lend.source("customers"), lend.customer_history(), lend.loan_history(), lend.payment_history())
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return portfolio.payment_reconciliation(lend.source("payments"), lend.payment_history())
+
+
+# -------------------------------------------------------------- analytics
+
 
 def approx_daily_payers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_daily_payers(Lending(spark, root).payment_history())

@@ -55,6 +55,9 @@ CASES = {
     "approx_active_borrowers_daily": "active_borrowers_by_day",
     "frequent_payers": "frequent_payers",
     "collections_forecast": "collections_forecast",
+    "arrears_roll_rates": "arrears_roll_rates",
+    "person_profiles": "person_profiles",
+    "payment_reconciliation": "payment_reconciliation",
 }
 
 
