@@ -25,6 +25,8 @@ LEAST_SPREAD = (0.3, 0.03, 0.5, 0.05)
 #: Words of usual length (5) added to each text, so that a short one may stray further.
 USUAL_WORDS = 20
 SIZE = len(LEAST_SPREAD)
+#: Parts that each group is dealt into, so that a large one's rows meet its estimate in many tasks.
+DEALT = 64
 ESTIMATE = "place string, centre array<double>, inverse array<double>, size double, n long"
 
 
@@ -54,17 +56,22 @@ def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"place": frame["place"], "centre": list(centre), "inverse": list(np.linalg.inv(spread).reshape(-1, SIZE**2)), "size": np.linalg.slogdet(spread)[1], "n": frame["n"]})
 
 
+def _to_every_part(groups: DataFrame) -> DataFrame:
+    """A table with a row for each group, repeated for each part of the group."""
+    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+
+
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each ``place`` by concentration steps over its vectors x."""
+    """Centre and inverse covariance of each ``place`` by concentration steps over its vectors x, dealt into parts."""
     middle = vectors.groupBy("place").agg(*(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(SIZE)), F.count("*").alias("n"))
     start = [float(i == j) / LEAST_SPREAD[i] ** 2 for i in range(SIZE) for j in range(SIZE)]
     now = stored(middle.select("place", F.array(*(f"m{i}" for i in range(SIZE))).alias("centre"), F.array(*map(F.lit, start)).alias("inverse"), F.lit(float("inf")).alias("size"), "n"))
     while True:
-        measured = vectors.join(now.select("place", "centre", "inverse"), "place").select("place", "x", _distance().alias("d"))
+        measured = vectors.join(_to_every_part(now.select("place", "centre", "inverse")), ["place", "part"]).select("place", "part", "x", _distance().alias("d"))
         half = measured.groupBy("place").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
         x = F.col("x")
         sums = [F.sum(x[i]).alias(f"s{i}") for i in range(SIZE)] + [F.sum(x[i] * x[j]).alias(f"s{i}{j}") for i in range(SIZE) for j in range(SIZE)]
-        near = measured.join(half, "place").where("d <= half").groupBy("place").agg(F.count("*").alias("n"), *sums)
+        near = measured.join(_to_every_part(half), ["place", "part"]).where("d <= half").groupBy("place").agg(F.count("*").alias("n"), *sums)
         new = stored(near.mapInPandas(_estimates, ESTIMATE))
         shrunk = new.join(now.select("place", F.col("size").alias("before")), "place").where("size < before - 0.01")
         if shrunk.isEmpty():
@@ -83,15 +90,17 @@ def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] =
     has no words and fails; nulls in the grouping columns are a group of their
     own; input columns with a result's name are replaced.
     """
-    made = stored(with_statistics(docs, text).withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))))
+    base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(DEALT)).cast("int")
+    made = stored(with_statistics(docs, text).withColumns({"base_failed": base_failed, "part": part}))
     names = [F.col(f"row.`{g}`").cast("string") for g in groups]
     places = [F.to_json(F.struct(F.lit(k).alias("k"), *(n.alias(f"g{i}") for i, n in enumerate(names[:k])))) for k in (2, 1, 0)]
-    passed = made.where("not base_failed").select(measures().alias("x"), F.explode(F.array(*places)).alias("place"))
+    passed = made.where("not base_failed").select("part", measures().alias("x"), F.explode(F.array(*places)).alias("place"))
     found = robust_estimates(passed).where((F.col("n") >= least_rows) | F.col("place").eqNullSafe('{"k":0}'))
     out = made.withColumn("x", measures())
     for k, place in enumerate(places):
-        own = found.select(F.col("place").alias(f"place{k}"), F.struct("centre", "inverse").alias(f"own{k}"))
-        out = out.join(own, place == F.col(f"place{k}"), "left")
+        own = _to_every_part(found.select(F.col("place").alias("own_place"), F.struct("centre", "inverse").alias(f"own{k}")))
+        out = out.withColumn("own_place", place).join(own, ["own_place", "part"], "left").drop("own_place")
     out = out.withColumn("own", F.coalesce("own0", "own1", "own2")).withColumns({"centre": F.col("own.centre"), "inverse": F.col("own.inverse")})
     results = (*STATISTICS, "base_failed", "kept")
     kept = ~F.col("base_failed") & F.coalesce(_distance() <= distance**2, F.lit(True))
