@@ -1,9 +1,10 @@
 """Secret scans: strings that look like credentials, and a random forest that removes false findings.
 
-The scan takes every long run of letters, digits and a few signs that has a digit.
-The forest judges each by its length, the transitions between its characters, how
-much of it the corpus's own vocabulary covers, the document's path and the words
-beside it. The vocabulary is counted over all documents.
+The scan takes every value assigned to a credential's name, every password in a
+URL, and every long run of letters, digits and a few signs that has a digit or an
+inner capital. The forest judges each by its length, the transitions between its
+characters, how much of it the corpus's own vocabulary covers, the document's path
+and the words beside it. The vocabulary is counted over all documents.
 """
 
 from __future__ import annotations
@@ -19,22 +20,57 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.secret_examples import HARMLESS, NAMES, labelled_findings
+from ledgerline.llm.secret_examples import HARMLESS, NO_VALUES, labelled_findings
 from ledgerline.llm.storage import stored
 from ledgerline.llm.texts import Names, flat, runs
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}={0,2}")
+RUN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{12,}={0,2}")
+UNLIKE_WORDS = re.compile(r"[0-9]|[a-z][A-Z]")
+URL_PASSWORD = re.compile(r'://[^\s/:"<>]*:([^\s/"<>]+)@')
+#: What stands between a name and its value; the name is sought before it, since these signs are rarer than letters.
+ASSIGNS = re.compile(r":=|=[=>]?|[:>]")
+NAME = re.compile(
+    r"(?i:passw(?:or[dt]|d)|passphrase|passcode|pwd|kennwort|contraseña|mot de passe|secret|token|credential|authorization"
+    r"|(?:api|access|auth|private|secret|account|signing|encryption)[ _.-]?key|(?<![a-z])(?:pass|pw))s?(?:[A-Z0-9_.-][\w.-]*)?[\\\"'`\])]*[ \t]*$"
+)
+#: A quoted value up to its closing quote, or a bare one up to a space, the next URL parameter or a closing tag, without closing signs.
+VALUE = re.compile(
+    r"""[ \t]*(?:(?i:bearer|basic)[ \t]+)?(?:\\?(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+?)\\?\1"""
+    r"""|\\?["'`]?(?P<bare>[^\s"'`]\S*?)(?=["'`,;.)\]}>]{0,8}(?:\s|$)|&[\w.-]+=|</|["'`][,;)\]}>]))"""
+)
+BEFORE_VALUE = 80
 BESIDE = 32
 FINDING = "finding array<struct<start: long, length: long, candidate: string, before: string, after: string>>"
+SECRETS = "secrets array<struct<start: long, length: long, candidate: string, probability: double>>"
 LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8))
 
 
+def _assigned(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value that is assigned to a credential's name."""
+    for sign in ASSIGNS.finditer(text):
+        if NAME.search(text[max(0, sign.start() - BEFORE_VALUE) : sign.start()]) and (value := VALUE.match(text, sign.end())):
+            yield value.span("quoted" if value["quoted"] else "bare")
+
+
 def find_candidates(text: str) -> list[dict]:
-    """Every candidate of a text, with its place in characters and what stands beside it."""
-    return [
-        {"start": m.start(), "length": len(m[0]), "candidate": m[0], "before": text[max(0, m.start() - BESIDE) : m.start()], "after": text[m.end() : m.end() + BESIDE]}
-        for m in CANDIDATE.finditer(text)
-    ]
+    """Every candidate of a text, with its place in characters and what stands beside it; one may lie within another."""
+    spans = {*_assigned(text), *(m.span(1) for m in URL_PASSWORD.finditer(text)), *(m.span() for m in RUN.finditer(text) if UNLIKE_WORDS.search(m[0]))}
+    return [{"start": i, "length": j - i, "candidate": text[i:j], "before": text[max(0, i - BESIDE) : i], "after": text[j : j + BESIDE]} for i, j in sorted(spans)]
+
+
+def without_overlaps(secrets: list[dict]) -> list[dict]:
+    """Secrets in order of place, those that overlap joined to one."""
+    out: list[dict] = []
+    for s in sorted(secrets, key=lambda s: (s["start"], -s["length"])):
+        end = out[-1]["start"] + out[-1]["length"] if out else 0
+        if s["start"] >= end:
+            out.append(dict(s))
+            continue
+        beyond = max(0, s["start"] + s["length"] - end)
+        out[-1]["candidate"] += s["candidate"][s["length"] - beyond :]
+        out[-1]["length"] += beyond
+        out[-1]["probability"] = max(out[-1]["probability"], s["probability"])
+    return out
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,15 +106,18 @@ def features(candidate: str, before: str, after: str, path: str, words: frozense
         reach = next((n for n in range(12, 2, -1) if lower[at : at + n] in words and at + n <= len(lower)), 0)
         covered += reach
         at += reach or 1
-    beside = re.findall(r"[a-z0-9_]+", before.lower())[-2:]
-    name = any(n in w for w in beside[-1:] for n in NAMES)
-    harmless = any(w in HARMLESS for w in beside[-1:])
-    assigned = before.rstrip("\"' ")[-1:] in ("=", ":") and bool(before.strip())
+    beside = re.findall(r"[a-z0-9_]+", before.lower())[-1:]
+    unquoted = before.rstrip("\\\"'` ")
+    in_url = after[:1] == "@" and before[-1:] == ":"
+    name = not in_url and bool(NAME.search(re.sub(r"(?i)(?:bearer|basic)$", "", unquoted).rstrip(" :=>")))
+    harmless = any(w in HARMLESS for w in beside)
     trial = any(w in path.lower() for w in ("test", "example", "fixture", "demo"))
     return [
         len(candidate), changes, steps, covered / len(candidate), len(set(candidate)) / len(candidate), *(kinds.count(k) / len(candidate) for k in "aA0-"),
         float(set(lower) <= set("0123456789abcdef")), float(candidate[:4] in ("AKIA", "ASIA", "AIza", "ghp_", "xoxb", "sk_l")),
-        float(name), float(harmless), float(assigned), float(after[:1] in ('"', "'")), float(trial),
+        float(name), float(harmless), float(unquoted[-1:] in ("=", ":", ">")), float(after[:1] in ('"', "'")), float(trial),
+        float(in_url), float(unquoted[-1:] == "="), float(before[-1:] in ('"', "'", "`")), sum(c in "()[]{}<>$." for c in candidate) / len(candidate),
+        float(re.sub(r"[^a-z]+", "", lower) in NO_VALUES), float(" " in candidate),
     ]
 
 
@@ -98,10 +137,18 @@ def train_forest(findings: DataFrame, words: frozenset[str], trees: int = 40, de
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=19).fit(table)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's secrets without overlaps."""
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("candidate", pa.string()), ("probability", pa.float64())]))
+    for batch in batches:
+        secrets = pa.array([without_overlaps(s) for s in batch.column("secrets").to_pylist()], kind)
+        yield pa.RecordBatch.from_arrays([batch.column("key"), secrets], ["key", "secrets"])
+
+
 def scan(docs: DataFrame, text: str = "text", path: str = "source", labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
     """Add to each document the array ``secrets`` of (start, length, candidate, probability), in order of place.
 
-    Places are in characters. ``labelled`` findings replace the built-in ones,
+    Places are in characters; findings that overlap are one. ``labelled`` findings replace the built-in ones,
     which follow public credential formats. A null or empty text has none;
     an input column named ``secrets`` is replaced.
     """
@@ -123,7 +170,7 @@ def scan(docs: DataFrame, text: str = "text", path: str = "source", labelled: Da
     found = stored(found.where(F.size("finding") > 0).dropDuplicates(["key"]).select("key", "path", F.explode("finding").alias("f")).select("key", "path", "f.*"))
     judged = forest.transform(_with_features(found, words)).withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold)
     one = F.struct("start", "length", "candidate", "probability")
-    secrets = judged.groupBy("key").agg(F.sort_array(F.collect_list(one)).alias("secrets"))
+    secrets = judged.groupBy("key").agg(F.collect_list(one).alias("secrets")).mapInArrow(_joined, f"key long, {SECRETS}")
     rest = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
     packed = docs.select(F.struct(*rest).alias("row"), own.alias("key")).join(secrets, "key", "left")
     none = F.array().cast(secrets.schema["secrets"].dataType)
