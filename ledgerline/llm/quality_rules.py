@@ -27,7 +27,7 @@ USUAL_WORDS = 20
 SIZE = len(LEAST_SPREAD)
 #: Parts that each group is dealt into, so that a large one's rows meet its estimate in many tasks.
 DEALT = 64
-ESTIMATE = "place string, centre array<double>, inverse array<double>, size double, n long"
+ESTIMATE = "place string, centre array<double>, inverse array<double>, size double, n long, rows long"
 
 
 def measures() -> Column:
@@ -37,10 +37,10 @@ def measures() -> Column:
     return F.array(length, symbols, F.log1p("n_dup_lines"), F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)))
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance of x from the centre."""
-    off = [F.col("x")[i] - F.col("centre")[i] for i in range(SIZE)]
-    return sum((off[i] * off[j] * F.col("inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))
+def _distance(estimate: str = "") -> Column:
+    """Squared Mahalanobis distance of x from the centre, whose columns may be fields of an estimate."""
+    off = [F.col("x")[i] - F.col(f"{estimate}centre")[i] for i in range(SIZE)]
+    return sum((off[i] * off[j] * F.col(f"{estimate}inverse")[i * SIZE + j] for i in range(SIZE) for j in range(SIZE)), F.lit(0.0))
 
 
 def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +53,7 @@ def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spread = second.reshape(-1, SIZE, SIZE) - centre[:, :, None] * centre[:, None, :]
         # the nearest half shows less spread than all: for normal data about a third in four dimensions
         spread = spread * 3 + least
-        yield pd.DataFrame({"place": frame["place"], "centre": list(centre), "inverse": list(np.linalg.inv(spread).reshape(-1, SIZE**2)), "size": np.linalg.slogdet(spread)[1], "n": frame["n"]})
+        yield pd.DataFrame({"place": frame["place"], "centre": list(centre), "inverse": list(np.linalg.inv(spread).reshape(-1, SIZE**2)), "size": np.linalg.slogdet(spread)[1], "n": frame["n"], "rows": frame["rows"]})
 
 
 def _to_every_part(groups: DataFrame) -> DataFrame:
@@ -62,16 +62,16 @@ def _to_every_part(groups: DataFrame) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each ``place`` by concentration steps over its vectors x, dealt into parts."""
+    """Centre, inverse covariance and ``rows`` of each ``place`` by concentration steps over its vectors x, dealt into parts."""
     middle = vectors.groupBy("place").agg(*(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(SIZE)), F.count("*").alias("n"))
     start = [float(i == j) / LEAST_SPREAD[i] ** 2 for i in range(SIZE) for j in range(SIZE)]
-    now = stored(middle.select("place", F.array(*(f"m{i}" for i in range(SIZE))).alias("centre"), F.array(*map(F.lit, start)).alias("inverse"), F.lit(float("inf")).alias("size"), "n"))
+    now = stored(middle.select("place", F.array(*(f"m{i}" for i in range(SIZE))).alias("centre"), F.array(*map(F.lit, start)).alias("inverse"), F.lit(float("inf")).alias("size"), "n", F.col("n").alias("rows")))
     while True:
         measured = vectors.join(_to_every_part(now.select("place", "centre", "inverse")), ["place", "part"]).select("place", "part", "x", _distance().alias("d"))
-        half = measured.groupBy("place").agg(F.percentile_approx("d", 0.5, 1000).alias("half"))
+        half = measured.groupBy("place").agg(F.percentile_approx("d", 0.5, 1000).alias("half"), F.count("*").alias("rows"))
         x = F.col("x")
         sums = [F.sum(x[i]).alias(f"s{i}") for i in range(SIZE)] + [F.sum(x[i] * x[j]).alias(f"s{i}{j}") for i in range(SIZE) for j in range(SIZE)]
-        near = measured.join(_to_every_part(half), ["place", "part"]).where("d <= half").groupBy("place").agg(F.count("*").alias("n"), *sums)
+        near = measured.join(_to_every_part(half), ["place", "part"]).where("d <= half").groupBy("place").agg(F.count("*").alias("n"), F.max("rows").alias("rows"), *sums)
         new = stored(near.mapInPandas(_estimates, ESTIMATE))
         shrunk = new.join(now.select("place", F.col("size").alias("before")), "place").where("size < before - 0.01")
         if shrunk.isEmpty():
@@ -79,14 +79,16 @@ def robust_estimates(vectors: DataFrame) -> DataFrame:
         now = new
 
 
-def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), distance: float = 7.0, least_rows: int = 100) -> DataFrame:
+def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] = ("lang", "source"), distance: float = 7.0, least_rows: int = 20) -> DataFrame:
     """Add the text statistics, ``base_failed`` and ``kept`` to each document.
 
     A text fails the base rules with fewer than 10 words, or if over 20 % of its
     words lie in five-word runs that it has more than once. Of the others, those
     further than ``distance`` (Mahalanobis) from the centre of their language and
-    source are not kept. Groups with fewer than ``2 * least_rows`` documents go by
-    their language, and small languages by the whole table. A null or empty text
+    source are not kept. With fewer than ``least_rows`` documents a group says too
+    little about itself: the squared distance from it then counts by its share of
+    that number, and the rest is the distance from its language, which for small
+    languages leans on the whole table alike. A null or empty text
     has no words and fails; nulls in the grouping columns are a group of their
     own; input columns with a result's name are replaced.
     """
@@ -96,14 +98,17 @@ def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] =
     names = [F.col(f"row.`{g}`").cast("string") for g in groups]
     places = [F.to_json(F.struct(F.lit(k).alias("k"), *(n.alias(f"g{i}") for i, n in enumerate(names[:k])))) for k in (2, 1, 0)]
     passed = made.where("not base_failed").select("part", measures().alias("x"), F.explode(F.array(*places)).alias("place"))
-    found = robust_estimates(passed).where((F.col("n") >= least_rows) | F.col("place").eqNullSafe('{"k":0}'))
+    found = robust_estimates(passed)
     out = made.withColumn("x", measures())
     for k, place in enumerate(places):
-        own = _to_every_part(found.select(F.col("place").alias("own_place"), F.struct("centre", "inverse").alias(f"own{k}")))
+        own = _to_every_part(found.select(F.col("place").alias("own_place"), F.struct("centre", "inverse", "rows").alias(f"own{k}")))
         out = out.withColumn("own_place", place).join(own, ["own_place", "part"], "left").drop("own_place")
-    out = out.withColumn("own", F.coalesce("own0", "own1", "own2")).withColumns({"centre": F.col("own.centre"), "inverse": F.col("own.inverse")})
+    off = _distance("own2.")
+    for own in ("own1", "own0"):
+        share = F.least(F.col(f"{own}.rows") / least_rows, F.lit(1.0))
+        off = share * _distance(f"{own}.") + (1 - share) * off
     results = (*STATISTICS, "base_failed", "kept")
-    kept = ~F.col("base_failed") & F.coalesce(_distance() <= distance**2, F.lit(True))
+    kept = ~F.col("base_failed") & F.coalesce(off <= distance**2, F.lit(True))
     return out.withColumn("kept", kept).select(*(f"row.`{c}`" for c in docs.columns if c not in results), *results)
 
 

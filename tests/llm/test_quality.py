@@ -43,6 +43,15 @@ def test_junk_goes_and_prose_stays(spark):
     assert all(r.kept != r.junk for i, r in got.items() if i >= 0)
 
 
+def test_small_sources_keep_their_own_style(spark):
+    rng = random.Random(10)
+    words = ["".join(rng.choices("abcdefgh", k=rng.choice([2, 3, 4, 5, 6, 7, 8]))) for _ in range(500)]
+    sizes = {"prose": 600, "tables of 25": 25, "tables of 150": 150, "one table": 1}
+    rows = [(i, (" " if source == "prose" else " | ").join(rng.choices(words, k=rng.randint(50, 400))), "en", source) for source, n in sizes.items() for i in range(n)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).where("kept").groupBy("source").count().collect()
+    assert {r.source: r["count"] for r in got} == {source: n for source, n in sizes.items() if n > 1}
+
+
 def test_empty_and_tiny_tables(spark):
     schema = "doc_id long, text string, lang string, source string"
     assert judge_quality(spark.createDataFrame([], schema)).count() == 0
