@@ -4,7 +4,8 @@ An ARC file starts with a version block that names the fields of all later heade
 lines. Each record is such a line, a payload of the length that the line declares,
 and a line end. Conversion gives each record what WARC wants and ARC lacks: an
 identifier (from file and offset, so that a repeated run makes the same), an ISO
-time, a type and digests. Records whose payload another one has become revisits.
+time, a type and digests. What came over HTTP is a response, anything else (name
+lookups, FTP, files) a resource. Records whose payload another one has become revisits.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,6 +32,16 @@ RECORD = (
 )
 READ = "record_id string, record_type string, uri string, date string, refers_to string, refers_to_uri string, payload_bytes long, payload_digest string, payload binary"
 
+#: Ends an HTTP header; old servers send bare line feeds.
+BLANK_LINE = re.compile(rb"\n\r?\n")
+
+
+def _split_http(content: bytes) -> tuple[bytes, bytes]:
+    """An HTTP message's header, with the blank line that ends it, and its payload."""
+    blank = BLANK_LINE.search(content)
+    end = blank.end() if blank else len(content)
+    return content[:end], content[end:]
+
 
 def digest(data: bytes) -> str:
     """SHA-1 in upper-case base32."""
@@ -72,10 +84,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
 
 
 def _converted(path: str, offset: int, fields: dict[str, str], content: bytes) -> dict:
-    header, payload = b"", content
-    if content.startswith(b"HTTP/"):
-        end = content.find(b"\r\n\r\n")
-        header, payload = (content[: end + 4], content[end + 4 :]) if end >= 0 else (content, b"")
+    header, payload = _split_http(content) if content.startswith(b"HTTP/") else (b"", content)
     day = fields["Archive-date"].ljust(14, "0")
     return {
         "record_id": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{offset}')}>",
@@ -112,17 +121,19 @@ def _batch(rows: list[dict], schema: str) -> pa.RecordBatch:
 
 
 def with_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> DataFrame:
-    """Add record_type, and for revisits the identifier and address of the response with an equal payload.
+    """Add record_type, and for revisits the identifier and address of the record with an equal payload.
 
     Of records with equal payloads of at least ``least_bytes``, the first by
-    ``order`` (ties by identifier) is the response.
+    ``order`` (ties by identifier) keeps it. An HTTP address makes a response even
+    without an HTTP header, which the protocol's first version didn't have.
     """
     records = records.withColumn("place", F.struct(order.alias("order"), "record_id", "uri"))
     first = records.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest", "payload_bytes").agg(F.min("place").alias("first"))
     joined = records.join(first, ["payload_digest", "payload_bytes"], "left")
     again = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
+    over_http = F.coalesce(F.col("uri").rlike("^(?i)https?:"), F.lit(False)) | (F.length("http_header") > 0)
     return joined.select(
-        *(c for c in records.columns if c != "place"), F.when(again, "revisit").otherwise("response").alias("record_type"),
+        *(c for c in records.columns if c != "place"), F.when(again, "revisit").when(over_http, "response").otherwise("resource").alias("record_type"),
         F.when(again, F.col("first.record_id")).alias("refers_to"), F.when(again, F.col("first.uri")).alias("refers_to_uri"),
     )
 
@@ -138,12 +149,14 @@ def write_warc(records: DataFrame, path: str, file_records: int = 2000) -> None:
     revisit = F.col("record_type") == "revisit"
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
     profile = F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))
+    own_type = F.when(F.col("content_type").contains("/"), F.col("content_type")).otherwise("application/octet-stream")
+    block_type = F.when(F.length("http_header") > 0, "application/http; msgtype=response").otherwise(own_type)
     header = F.concat(
         F.lit(f"WARC/1.1{end}"), field("WARC-Type", F.col("record_type")), field("WARC-Record-ID", F.col("record_id")), field("WARC-Date", F.col("date")),
         field("WARC-Target-URI", F.col("uri")), field("WARC-IP-Address", F.col("ip")), field("WARC-Profile", profile),
         field("WARC-Refers-To", F.col("refers_to")), field("WARC-Refers-To-Target-URI", F.col("refers_to_uri")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")), field("WARC-Block-Digest", F.when(~revisit, F.concat(F.lit("sha1:"), "block_digest"))),
-        field("Content-Type", F.lit("application/http; msgtype=response")), field("Content-Length", F.length(block).cast("string")), F.lit(end),
+        field("Content-Type", block_type), field("Content-Length", F.length(block).cast("string")), F.lit(end),
     )
     lines = records.select(F.concat(header.cast("binary"), block).cast("string").alias("value"))
     lines.write.option("lineSep", end * 2).option("compression", "gzip").option("maxRecordsPerFile", file_records).text(path)
@@ -167,9 +180,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """A row for each record of a folder of WARC files; a revisit's payload is null, its size as its HTTP header has it."""
 
     def row(fields: dict[str, str], block: bytes) -> dict:
-        header, _, payload = block.partition(b"\r\n\r\n")
+        http = fields.get("content-type", "").lower().startswith("application/http")
+        header, payload = _split_http(block) if http else (b"", block)
         revisit = fields["warc-type"] == "revisit"
-        sizes = [int(line.split(b":")[1]) for line in header.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+        sizes = [int(line.split(b":")[1]) for line in header.splitlines() if line.lower().startswith(b"content-length:")]
         return {
             "record_id": fields["warc-record-id"], "record_type": fields["warc-type"], "uri": fields.get("warc-target-uri"), "date": fields["warc-date"],
             "refers_to": fields.get("warc-refers-to"), "refers_to_uri": fields.get("warc-refers-to-target-uri"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.archives import arc_records, convert_arc, digest, read_warc, with_revisits, write_warc
+from ledgerline.llm.archives import arc_records, convert_arc, digest, read_warc, warc_records, with_revisits, write_warc
 
 
 def block(version, fields, *records):
@@ -29,3 +29,22 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert got["http://d/"].refers_to == got["http://c/"].record_id and got["http://d/"].payload_digest == digest(b"")
     write_warc(with_revisits(records, F.col("uri"), least_bytes=1), f"{tmp_path}/all")
     assert {r.record_type for r in read_warc(spark, f"{tmp_path}/all").collect()} == {"response"}
+
+
+def test_payloads_and_types_after_the_round_trip(spark, tmp_path):
+    line = lambda uri, kind, content: f"{uri} 192.0.2.1 20010203040506 {kind} {len(content)}\n".encode() + content + b"\n"
+    old = b"HTTP/1.0 200 OK\nContent-Type: text/html\n\n"
+    sent = {
+        "dns:a.example": ("text/dns", b"20010203\na.example. 300 IN A 192.0.2.1\n", b""), "ftp://a/file": ("text/plain", b"one\r\n\r\ntwo\r\n\r\nthree", b""),
+        "http://a/": ("text/html", b"first\n\npage", old), "http://b/": ("text/html", b"second\r\n\r\npage", old), "http://c/": ("no-type", b"bare\r\n\r\npage", b""),
+    }
+    content = block("1", "URL IP-address Archive-date Content-type Archive-length", *(line(uri, kind, header + payload) for uri, (kind, payload, header) in sent.items()))
+    records = convert_arc(spark.createDataFrame([("1.arc", content)], "path string, content binary"))
+    write_warc(with_revisits(records, F.col("uri")), f"{tmp_path}/warc")
+    got = read_warc(spark, f"{tmp_path}/warc").collect()
+    assert {r.uri: bytes(r.payload) for r in got} == {uri: payload for uri, (_, payload, _) in sent.items()}
+    assert {r.uri: r.record_type for r in got} == {uri: "response" if uri.startswith("http") else "resource" for uri in sent}
+    files = spark.read.format("binaryFile").load(f"{tmp_path}/warc").collect()
+    kinds = {f["warc-target-uri"]: f["content-type"] for r in files for f, _ in warc_records(r.content)}
+    http = "application/http; msgtype=response"
+    assert kinds == {"dns:a.example": "text/dns", "ftp://a/file": "text/plain", "http://a/": http, "http://b/": http, "http://c/": "application/octet-stream"}
