@@ -17,6 +17,10 @@ PIECE = 1 << 20
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
+BLANK = 0x20
+#: Each byte as it counts in a comparison of terms: A to Z in lower case, and a blank for ASCII characters that are neither letter nor digit.
+FOLDED = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else BLANK for b in range(256)], np.uint8)
+
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -137,3 +141,23 @@ def sheets(texts: pa.Array, symbols, overlap: int) -> Iterator[tuple[np.ndarray,
             part = found[at : at + PIECE]
             end = at + PIECE - overlap if at + PIECE < len(found) else len(found)
             yield np.array([i]), np.array([at]), end, np.array([0, len(part)]), part
+
+
+def folded(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Folded texts with a blank before each and one at the end, and the place of each such blank."""
+    count = len(bounds) - 1
+    out = np.full(len(data) + count + 1, BLANK, np.uint8)
+    out[np.arange(len(data)) + np.repeat(np.arange(1, count + 1), np.diff(bounds))] = FOLDED[data]
+    return out, bounds + np.arange(count + 1)
+
+
+def term_parts(text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of a folded text, with their places: about a megabyte each, from one blank to another that the next part shares."""
+    at = 0
+    while at < len(text) - 1:
+        to = len(text) - 1
+        if to - at > PIECE:
+            blanks = np.flatnonzero(text[at + 1 : at + PIECE] == BLANK)
+            to = at + 1 + int(blanks[-1]) if len(blanks) else at + PIECE + int(np.argmax(text[at + PIECE :] == BLANK))
+        yield at, text[at : to + 1]
+        at = to
