@@ -1,94 +1,85 @@
 """Ready-to-run jobs: each takes a Spark session and the folder holding the
 four source tables, and returns the job's result as a DataFrame.
 
-These are the entry points a scheduler or notebook calls. Each one builds
-its whole plan from the sources, so the work grows with the data and Catalyst
-sees every step at once (prunes columns, pushes filters, reuses exchanges).
+These are the entry points a scheduler or notebook calls. Histories, the fact and
+the marts are kept between calls; everything else is planned from them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.daily import versions_by_day
 from ledgerline.plans import analytics, calendar, marts, portfolio, reports, warehouse
-from ledgerline.plans.daily_run import Warehouse, declared_tests
+from ledgerline.plans.daily_run import DAY_MARTS, DIMENSIONS, Warehouse, declared_tests
+from ledgerline.plans.incremental import FactStore
 from ledgerline.session import ensure_checkpoint_dir, work_root
 from ledgerline.sources.readers import read_source, read_sources
+from ledgerline.sources.schemas import SOURCES
+from ledgerline.sources.sinks import TableStore
+
+
+def stored_warehouse(spark: SparkSession, root: str, name: str = "tables", histories: str | None = None) -> Warehouse:
+    """The warehouse kept for a folder of sources under the session's shared work folder.
+
+    It lasts between calls and sessions that share the work folder: a job called
+    again takes in only the loads that came since.
+    """
+    own = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    folder = f"{work_root(spark)}/warehouse/{own}"
+    return Warehouse(spark, f"{folder}/{name}", histories and f"{folder}/{histories}")
 
 
 class Lending:
-    """The sources of one lending system and the tables built from them.
+    """The sources of one lending system and the tables kept from them.
 
-    Histories feeding the dimensions are written once to the shared
-    checkpoint folder: numbering versions reads a history several times
-    (group sizes, per-bucket counts, the rows themselves), and reading a
-    written table beats recomputing its key-partitioned window each time.
+    Reports read the stored histories, so none replays the loads, and a join on
+    a history can split a customer or loan with very many rows between tasks.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._written: dict[str, DataFrame] = {}
-
-    def written(self, name: str, build) -> DataFrame:
-        """``build()`` written once to the shared checkpoint folder; recomputed if none is set."""
-        if name not in self._written:
-            try:
-                ensure_checkpoint_dir(self.spark)
-            except RuntimeError:
-                return build()
-            self._written[name] = build().checkpoint(eager=True)
-        return self._written[name]
+        self.stored = stored_warehouse(spark, root)
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 
-    def sources(self) -> dict[str, DataFrame]:
-        return read_sources(self.spark, self.root)
+    def history(self, name: str) -> DataFrame:
+        self.stored.load(self.root, name)
+        return self.stored.history(name)
 
     def customer_history(self) -> DataFrame:
-        return warehouse.customer_history(self.source("customers"))
+        return self.history("customers")
 
     def application_history(self) -> DataFrame:
-        return warehouse.application_history(self.source("loan_applications"))
+        return self.history("loan_applications")
 
     def loan_history(self) -> DataFrame:
-        return warehouse.loan_history(self.source("loans"))
+        return self.history("loans")
 
     def payment_history(self) -> DataFrame:
-        return warehouse.payment_history(self.source("payments"))
+        return self.history("payments")
 
     def histories(self) -> dict[str, DataFrame]:
-        return {
-            "customers": self.customer_history(),
-            "loan_applications": self.application_history(),
-            "loans": self.loan_history(),
-            "payments": self.payment_history(),
-        }
+        return {name: self.history(name) for name in SOURCES}
 
-    # ``numbered=False`` is for callers that read no version numbers: the
-    # numbering window is then pruned by the optimizer, and writing the
-    # history first would only add work.
-    def dim_customer(self, numbered: bool = True) -> DataFrame:
-        history = self.written("customers", self.customer_history) if numbered else self.customer_history()
-        return warehouse.dim_customer(history)
+    def dim_customer(self) -> DataFrame:
+        return warehouse.dim_customer(self.customer_history())
 
-    def dim_loan_application(self, numbered: bool = True) -> DataFrame:
-        history = (self.written("loan_applications", self.application_history) if numbered
-                   else self.application_history())
-        return warehouse.dim_loan_application(history)
+    def dim_loan_application(self) -> DataFrame:
+        return warehouse.dim_loan_application(self.application_history())
 
-    def dim_loan(self, numbered: bool = True) -> DataFrame:
-        history = self.written("loans", self.loan_history) if numbered else self.loan_history()
-        return warehouse.dim_loan(history)
+    def dim_loan(self) -> DataFrame:
+        return warehouse.dim_loan(self.loan_history())
 
-    def fct_payment(self, lookback_days: int = 0) -> DataFrame:
-        return warehouse.fct_payment(self.payment_history(), lookback_days, payments=self.source("payments"))
+    def fct_payment(self) -> DataFrame:
+        self.stored.load(self.root, "payments")
+        return self.stored.payment_fact()
 
 
 # ------------------------------------------------------------- warehouse
@@ -110,16 +101,22 @@ def snapshot_payments(spark: SparkSession, root: str) -> DataFrame:
     return Lending(spark, root).payment_history()
 
 
+def _dimension(spark: SparkSession, root: str, name: str) -> DataFrame:
+    stored = stored_warehouse(spark, root)
+    stored.load(root, DIMENSIONS[name])
+    return stored.dimension(name)
+
+
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return Lending(spark, root).dim_customer()
+    return _dimension(spark, root, "dim_customer")
 
 
 def dim_loan_application(spark: SparkSession, root: str) -> DataFrame:
-    return Lending(spark, root).dim_loan_application()
+    return _dimension(spark, root, "dim_loan_application")
 
 
 def dim_loan(spark: SparkSession, root: str) -> DataFrame:
-    return Lending(spark, root).dim_loan()
+    return _dimension(spark, root, "dim_loan")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
@@ -132,11 +129,18 @@ def fct_payment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fct_payment_lookback(spark: SparkSession, root: str, lookback_days: int = 7) -> DataFrame:
-    return Lending(spark, root).fct_payment(lookback_days)
+    stored = stored_warehouse(spark, root)
+    stored.load(root, "payments")
+    fact = FactStore(spark, f"{stored.root}/fct_payment_lookback_{lookback_days}", lookback_days)
+    fact.run(stored.histories["payments"])
+    return fact.read()
 
 
 def fct_payment_full_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.fct_payment_full_refresh(Lending(spark, root).payment_history())
+    lend = Lending(spark, root)
+    table = TableStore(spark, f"{lend.stored.root}/fct_payment_full_refresh")
+    table.commit(warehouse.fct_payment_full_refresh(lend.payment_history()), {})
+    return table.read()
 
 
 def skipped_late_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -148,32 +152,34 @@ def skipped_late_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_loan_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_loan_performance(spark, Lending(spark, root).dim_loan(numbered=False))
+    stored = stored_warehouse(spark, root)
+    stored.load(root, "loans")
+    return stored.merge_day_mart("mart_loan_performance")
 
 
 def mart_loan_metric(spark: SparkSession, root: str) -> DataFrame:
-    lend = Lending(spark, root)
-    return marts.mart_loan_metric(spark, lend.dim_loan(numbered=False), lend.fct_payment())
+    stored = stored_warehouse(spark, root)
+    stored.load(root, "loans", "payments")
+    stored.payment_fact()
+    return stored.merge_day_mart("mart_loan_metric")
 
 
 def mart_loan_metric_chronological(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
-    return marts.mart_loan_metric(spark, lend.dim_loan(numbered=False), lend.fct_payment(), chronological=True,
-                                  audit=False)
+    return marts.mart_loan_metric(spark, lend.dim_loan(), lend.fct_payment(), chronological=True, audit=False)
 
 
 def mart_customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
-    lend = Lending(spark, root)
-    return marts.mart_customer_segmentation(
-        lend.dim_customer(numbered=False), lend.dim_loan_application(numbered=False),
-        lend.dim_loan(numbered=False), lend.fct_payment()
-    )
+    stored = stored_warehouse(spark, root)
+    stored.load(root)
+    stored.payment_fact()
+    return stored.merge_profiles()
 
 
 def loan_versions_by_day(spark: SparkSession, root: str) -> DataFrame:
     days = calendar.calendar_days(spark, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF)
     return versions_by_day(
-        Lending(spark, root).dim_loan(numbered=False), days, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF,
+        Lending(spark, root).dim_loan(), days, calendar.CALENDAR_START, calendar.DEFAULT_AS_OF,
         ("loan_scd2_id", "source_approved_loan_number", "loan_status"),
     ).select("date_day", "loan_scd2_id", "source_approved_loan_number", "loan_status")
 
@@ -183,11 +189,11 @@ def daily_payers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_exposure(spark: SparkSession, root: str) -> DataFrame:
-    return marts.active_exposure(Lending(spark, root).dim_loan(numbered=False))
+    return marts.active_exposure(Lending(spark, root).dim_loan())
 
 
 def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
-    return marts.loan_summary(Lending(spark, root).dim_loan(numbered=False), current_only=True)
+    return marts.loan_summary(Lending(spark, root).dim_loan(), current_only=True)
 
 
 # ---------------------------------------------------------------- quality
@@ -195,21 +201,34 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
     lend = Lending(spark, root)
-    # Each table is read by several tests: the histories under the
-    # dimensions and the fact are written once, and every test reads those.
-    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(),
-                          lend.written("fct_payment", lend.fct_payment))
+    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment())
 
 
 def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:
-    """Catch the warehouse up to a few days before the last load, then run the rest day by day.
+    """Run the days not yet run, and return the run log: one line per step.
 
-    State lives in a new folder under the session's shared work folder; the
-    result is the run log, one line per step.
+    The first call catches up to a few days before the last load in one step.
     """
     last = read_source(spark, root, "payments").agg(F.max("loaded_at")).first()[0].date()
-    folder = f"{work_root(spark)}/warehouse/{uuid.uuid4().hex[:12]}"
-    return Warehouse(spark, folder).run(root, through=last, catch_up_through=last - dt.timedelta(days=daily_steps))
+    return stored_warehouse(spark, root, "daily").run(root, through=last, catch_up_through=last - dt.timedelta(days=daily_steps))
+
+
+def warehouse_full_refresh(spark: SparkSession, root: str, refresh_ts: dt.datetime = dt.datetime(2024, 2, 1, 12)) -> DataFrame:
+    """Rebuild the incrementally kept payment fact and marts in full, and report what that changed in each.
+
+    It works on tables of its own, so the incremental ones stay as they are for
+    comparison. If no load came since the last refresh, its report is returned.
+    """
+    stored = stored_warehouse(spark, root, "refreshed", histories="tables")
+    before = stored.fact.table.version()
+    stored.load(root)
+    stored.payment_fact()
+    if stored.fact.table.version() == before and stored.refreshes.latest():
+        return stored.refreshes.read()
+    for name in DAY_MARTS:
+        stored.merge_day_mart(name)
+    stored.merge_profiles()
+    return stored.full_refresh(refresh_ts)
 
 
 def source_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +366,7 @@ def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_borrowers_daily(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.active_borrowers_daily(spark, Lending(spark, root).dim_loan(numbered=False))
+    return analytics.active_borrowers_daily(spark, Lending(spark, root).dim_loan())
 
 
 def frequent_payers(spark: SparkSession, root: str) -> DataFrame:

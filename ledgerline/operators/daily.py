@@ -62,12 +62,14 @@ def _event(day: Column, total, disbursed, matured, status: Column, sign) -> Colu
     return F.struct(*fields)
 
 
-def loan_day_counts(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Per calendar day: total_loans, _disbursed, _matured, _active, _paid, _defaulted.
+EVENT_COUNTS = ("total", "disbursed", "matured", *STATUS_WORDS)
+
+
+def loan_day_events(dim_loan: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """What each version adds to (or takes off) the counts from a ``day`` on: rows to be summed per day.
 
     ``dim_loan`` needs valid_from, valid_to (far future when open),
-    disbursement_date, maturity_date and loan_status; ``days`` holds
-    ``date_day`` from ``first_day`` through ``last_day``.
+    disbursement_date, maturity_date and loan_status.
     """
     ranges = counting_ranges(dim_loan, first_day, last_day)
     status = F.col("loan_status")
@@ -79,12 +81,11 @@ def loan_day_counts(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, la
         _event(F.col("disbursement_date"), 0, F.when(disb_in, 1).otherwise(0), 0, status, 0),
         _event(F.col("maturity_date"), 0, 0, F.when(mat_in, 1).otherwise(0), status, 0),
     )
-    per_day = (
-        ranges.select(F.inline(events))
-        .where(F.col("day") <= F.lit(last_day))
-        .groupBy("day")
-        .agg(*[F.sum(c).alias(c) for c in ("total", "disbursed", "matured", *STATUS_WORDS)])
-    )
+    return ranges.select(F.inline(events))
+
+
+def counts_by_day(per_day: DataFrame, days: DataFrame) -> DataFrame:
+    """Running counts from events summed per ``day``; ``days`` holds ``date_day`` from the first day on."""
     # The calendar is bounded by its days, not by the data; one partition suffices.
     running = Window.orderBy("date_day").rowsBetween(Window.unboundedPreceding, 0)
     joined = days.join(per_day, days["date_day"] == per_day["day"], "left").drop("day")
@@ -100,6 +101,12 @@ def loan_day_counts(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, la
     )
 
 
+def loan_day_counts(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per calendar day: total_loans, _disbursed, _matured, _active, _paid, _defaulted."""
+    events = loan_day_events(dim_loan, first_day, last_day).where(F.col("day") <= F.lit(last_day))
+    return counts_by_day(events.groupBy("day").agg(*[F.sum(c).alias(c) for c in EVENT_COUNTS]), days)
+
+
 def versions_by_day(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, last_day: dt.date,
                     cols: tuple[str, ...]) -> DataFrame:
     """One row per day and counting version; a day with none gets one row of nulls.

@@ -1,125 +1,65 @@
-"""Restartable, load-by-load maintenance of the histories and the payment fact.
-
-A ``HistoryStore`` keeps a change history as committed steps. Each step
-writes, in one job, the versions its loads closed (kept for good) and the
-full set of open versions (superseding the previous step's), partitioned by
-``state``. The history is every step's closed part plus the latest open
-part, so closed versions are written once, never rewritten. A step's
-metadata records the last load applied; loads up to it are skipped when
-offered again, so re-running a step changes nothing and a stopped run
-resumes at the first load not yet applied.
-
-A ``FactStore`` keeps the incrementally loaded payment fact with its
-high-water mark, and upserts by payment_id after each history step.
+"""Restartable maintenance of the histories, the payment fact and sums per day.
+
+Each table is kept in parts and committed with the last load it holds. Loads up to
+that one are skipped when offered again, so running a step again changes nothing,
+and a stopped run resumes at the first load not yet applied. A step reads and writes
+only the parts that its loads touch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import DEFAULT_RUN_TS, with_audit
 from ledgerline.operators.history import apply_loads
-from ledgerline.plans.warehouse import FACT_KEY, admitted_versions, payment_rows
+from ledgerline.plans.warehouse import admitted_versions, fct_payment_full_refresh, payment_rows
 from ledgerline.sources.readers import loads_between
-from ledgerline.sources.schemas import history_schema
-from ledgerline.sources.sinks import TableStore, upsert
-
-
-def _scalar(df: DataFrame, expr):
-    """One aggregate value on the driver (a single row, never the data)."""
-    return df.agg(expr.alias("v")).first()["v"]
+from ledgerline.sources.schemas import SOURCES, history_schema
+from ledgerline.sources.sinks import PartStore, TableStore, upsert
 
 
 class HistoryStore:
-    """A change history kept as committed steps under ``root``."""
+    """A change history under ``root``: open versions in parts by key, closed ones settled."""
 
-    def __init__(self, spark: SparkSession, root: str, source: str):
+    def __init__(self, spark: SparkSession, root: str, source: str, part_rows: int = 1_000_000):
         self.spark = spark
         self.source = source
-        self.steps = TableStore(spark, f"{root.rstrip('/')}/steps")
-
-    def meta(self) -> dict:
-        return self.steps.meta()
-
-    def last_load(self):
-        return self.meta().get("last_load")
+        self.table = PartStore(spark, f"{root.rstrip('/')}/steps", SOURCES[source].key, part_rows)
 
-    def _part(self, step: int, state: str) -> str:
-        return f"{self.steps.root}/v{step:06d}/state={state}"
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = history_schema(self.source)
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def open_versions(self) -> DataFrame | None:
-        latest = self.steps.latest()
-        if latest is None:
-            return None
-        return self._read([self._part(latest[0], "open")])
+    def last_load(self) -> str | None:
+        return self.table.meta().get("last_load")
 
     def read(self) -> DataFrame:
-        """The whole history: every committed closed part plus the latest open part."""
-        latest = self.steps.latest()
-        if latest is None:
-            return self._read([])
-        step, meta = latest
-        paths = [self._part(s, "closed") for s in meta["closed_steps"]] + [self._part(step, "open")]
-        return self._read(paths)
-
-    def step_number(self) -> int:
-        latest = self.steps.latest()
-        return 0 if latest is None else latest[0]
-
-    def read_since(self, step: int) -> DataFrame:
-        """Versions that steps after ``step`` could have opened: their closed parts and the open part.
-
-        Open parts are sorted by load within each file, so a filter on
-        ``loaded_at`` skips row groups of older loads.
-        """
-        latest = self.steps.latest()
-        if latest is None:
-            return self._read([])
-        n, meta = latest
-        paths = [self._part(c, "closed") for c in meta["closed_steps"] if c > step] + [self._part(n, "open")]
-        return self._read(paths)
+        """The whole history; empty before the first load."""
+        found = self.table.read()
+        return self.spark.createDataFrame([], history_schema(self.source)) if found is None else found
 
     def apply(self, batch: DataFrame, tag: dict | None = None) -> bool:
         """Apply the loads of ``batch`` newer than the last applied one; False if none were new."""
-        meta = self.meta()
-        new = loads_between(batch, after=meta.get("last_load"))
-        last = _scalar(new, F.max("loaded_at"))
+        new = loads_between(batch, after=self.last_load())
+        last, rows = new.agg(F.max("loaded_at"), F.count(F.lit(1))).first()
         if last is None:
             return False
-        result = apply_loads(self.open_versions(), new, self.source)
-        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        n = self.steps.next_number()
-        out = f"{self.steps.root}/v{n:06d}"
-        (
-            result.withColumn("state", state)
-            .sortWithinPartitions("state", "loaded_at")
-            .write.partitionBy("state").mode("errorifexists").parquet(out)
-        )
-        closed = list(meta.get("closed_steps", []))
-        if self.steps.path_exists(f"{out}/state=closed"):
-            closed.append(n)
-        if not self.steps.path_exists(f"{out}/state=open"):
-            # No key is open only when the history is empty; keep an empty part readable.
-            self.spark.createDataFrame([], history_schema(self.source)).write.parquet(f"{out}/state=open")
-        self.steps.mark(n, {**(tag or {}), "last_load": str(last), "closed_steps": closed})
+        touched = self.table.touched(new.where(F.col(self.table.key).isNotNull()))
+        result = apply_loads(self.table.read(touched, settled=False), new, self.source)
+        self.table.commit(result, touched, {**(tag or {}), "last_load": str(last)}, settled=F.col("valid_to").isNotNull(), expected=rows)
         return True
 
 
 class FactStore:
-    """The incrementally loaded payment fact, upserted after each payments step."""
+    """The incrementally loaded payment fact, upserted after each payments step.
+
+    It has the same parts as the payment history, by the payment's number in the
+    source, so a step's touched parts are known without looking at its rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str, lookback_days: int = 0):
         self.spark = spark
-        self.table = TableStore(spark, root)
+        self.table = PartStore(spark, root, "source_payment_number")
         self.lookback_days = lookback_days
 
     def read(self) -> DataFrame | None:
@@ -127,25 +67,55 @@ class FactStore:
 
     def run(self, payment_history: HistoryStore, tag: dict | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> bool:
         """Take in the payment versions opened since the fact's last run; the table keeps its first creation time."""
-        meta = self.table.meta()
-        through = payment_history.last_load()
+        meta, through = self.table.meta(), payment_history.last_load()
         if through is None or meta.get("last_load") == through:
             return False
-        versions = payment_history.read_since(meta.get("history_step", 0))
-        new = loads_between(versions, after=meta.get("last_load"), through=through)
+        since, history = meta.get("history_version", 0), payment_history.table
+        new = loads_between(history.changes(since)[1], after=meta.get("last_load"), through=through)
         prior_max = meta.get("max_date")
-        target = self.read()
-        created = None if target is None else _scalar(target, F.min("audit_created_at"))
+        created = min(filter(None, [meta.get("created"), str(run_ts)]))
         admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days))
-        admitted = with_audit(admitted, run_ts, created_at=None if created is None else F.lit(created))
-        if target is not None and prior_max is None:
-            target = None  # an empty fact counts as a first load
-        merged = upsert(target, admitted, [FACT_KEY])
-        new_max = _scalar(new, F.max("payment_date"))
-        candidates = [d for d in (prior_max, None if new_max is None else str(new_max)) if d]
-        top = max(candidates) if candidates else None
-        n = self.table.next_number()
-        merged.write.mode("errorifexists").parquet(f"{self.table.root}/v{n:06d}")
-        self.table.mark(n, {**(tag or {}), "last_load": through, "max_date": top,
-                            "history_step": payment_history.step_number()})
+        admitted = with_audit(admitted, run_ts, created_at=F.lit(created).cast("timestamp_ntz"))
+        touched = history.moved(since) if meta else None
+        merged = upsert(self.table.read(touched), admitted, [self.table.key])
+        top = new.agg(F.max("payment_date")).first()[0]
+        self.table.commit(merged, touched, {
+            **(tag or {}), "last_load": through, "history_version": history.version(), "created": created,
+            "max_date": max((d for d in (prior_max, top and str(top)) if d), default=None),
+        }, part_count=history.meta()["part_count"])
         return True
+
+    def refreshed(self, payment_history: HistoryStore, run_ts: dt.datetime) -> tuple[int, dict]:
+        """Write the fact anew from every open payment version, to be committed by the caller with the returned metadata."""
+        history = payment_history.table
+        rows = fct_payment_full_refresh(payment_history.read(), run_ts)
+        top = rows.agg(F.max("payment_date")).first()[0]
+        n, own = self.table.write(rows, None, part_count=history.meta()["part_count"])
+        return n, own | {"last_load": payment_history.last_load(), "history_version": history.version(), "created": str(run_ts), "max_date": top and str(top)}
+
+
+class DayTotals:
+    """Sums per day over a table kept in parts, carried forward from run to run.
+
+    ``amounts`` turns rows of the table into rows of ``day`` and numbers to add up.
+    A run adds what the rewritten parts now come to and takes off what they came to
+    before; the rest of the table isn't read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: PartStore, amounts: Callable[[DataFrame], DataFrame]):
+        self.store = TableStore(spark, root)
+        self.table = table
+        self.amounts = amounts
+
+    def run(self) -> DataFrame:
+        """Bring the sums up to date and return them, one row per day."""
+        since = self.store.meta().get("version", 0)
+        if since != self.table.version() or not since:
+            before, now = self.table.changes(since)
+            parts = self.amounts(now)
+            names = [c for c in parts.columns if c != "day"]
+            if before is not None:
+                parts = parts.unionByName(self.amounts(before).select("day", *((-F.col(c)).alias(c) for c in names))).unionByName(self.store.read())
+            totals = parts.groupBy("day").agg(*(F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in names))
+            self.store.commit(totals.coalesce(1), {"version": self.table.version()})
+        return self.store.read()

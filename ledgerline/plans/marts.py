@@ -33,6 +33,16 @@ def daily_loan_counts(spark: SparkSession, dim_loan: DataFrame, as_of: dt.date =
     return loan_day_counts(dim_loan, days, start, as_of)
 
 
+def performance_report(counts: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, meta: ModelMeta = ModelMeta()) -> DataFrame:
+    """The performance mart from loan counts per day."""
+    out = counts.select(
+        "date_day", "date_actual", "day_name", "month_actual", "year_actual", "quarter_actual",
+        "total_loans", "total_loans_disbursed", "total_loans_active", "total_loans_paid",
+        "total_loans_defaulted", "total_loans_matured",
+    )
+    return with_audit(out, run_ts, meta)
+
+
 def mart_loan_performance(
     spark: SparkSession,
     dim_loan: DataFrame,
@@ -42,26 +52,32 @@ def mart_loan_performance(
     meta: ModelMeta = ModelMeta(),
 ) -> DataFrame:
     """Per calendar day through ``as_of``: loans in term, disbursed, matured and by status."""
-    counts = daily_loan_counts(spark, dim_loan, as_of, start)
-    out = counts.select(
-        "date_day", "date_actual", "day_name", "month_actual", "year_actual", "quarter_actual",
-        "total_loans", "total_loans_disbursed", "total_loans_active", "total_loans_paid",
-        "total_loans_defaulted", "total_loans_matured",
-    )
-    return with_audit(out, run_ts, meta)
+    return performance_report(daily_loan_counts(spark, dim_loan, as_of, start), run_ts, meta)
 
 
-def daily_payments(fact: DataFrame) -> DataFrame:
-    """Per payment date: scheduled, prepayment and total amounts (other types in the total only)."""
+def payment_amounts(fact: DataFrame) -> DataFrame:
+    """What each payment adds to its ``day``: for each measure an amount and whether there is one."""
     amount = F.col("payment_amount")
     zero = F.lit(0).cast("decimal(18,2)")
-    return fact.groupBy(F.col("payment_date").alias("date_day")).agg(
-        F.sum(F.when(F.col("payment_type") == "Scheduled", amount).otherwise(zero)).alias(PAYMENT_MEASURES[0]),
-        F.sum(F.when(F.col("payment_type") == "Prepayment", amount).otherwise(zero)).alias(PAYMENT_MEASURES[1]),
-        F.sum(amount).alias(PAYMENT_MEASURES[2]),
+    values = [F.when(F.col("payment_type") == label, amount).otherwise(zero) for label in ("Scheduled", "Prepayment")] + [amount]
+    return fact.select(
+        F.col("payment_date").alias("day"),
+        *(F.coalesce(v, zero).cast("decimal(28,2)").alias(c) for c, v in zip(PAYMENT_MEASURES, values, strict=True)),
+        *(v.isNotNull().cast("long").alias(f"n_{c}") for c, v in zip(PAYMENT_MEASURES, values, strict=True)),
     )
 
 
+def payments_by_day(totals: DataFrame) -> DataFrame:
+    """Amounts per ``date_day`` from sums of `payment_amounts`; null where no payment has an amount."""
+    return totals.select(F.col("day").alias("date_day"), *(F.when(F.col(f"n_{c}") > 0, F.col(c)).alias(c) for c in PAYMENT_MEASURES))
+
+
+def daily_payments(fact: DataFrame) -> DataFrame:
+    """Per payment date: scheduled, prepayment and total amounts (other types in the total only)."""
+    amounts = payment_amounts(fact)
+    return payments_by_day(amounts.groupBy("day").agg(*(F.sum(c).alias(c) for c in amounts.columns if c != "day")))
+
+
 def daily_payers(fact: DataFrame) -> DataFrame:
     """Per payment date, distinct paying customers by payment type.
 
@@ -136,8 +152,14 @@ def mart_loan_metric(
     amounts.
     """
     counts = daily_loan_counts(spark, dim_loan, as_of, start)
+    return metric_report(counts, daily_payments(fact), chronological, run_ts, meta, audit)
+
+
+def metric_report(counts: DataFrame, payments: DataFrame, chronological: bool = False, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                  meta: ModelMeta = ModelMeta(), audit: bool = True) -> DataFrame:
+    """The metric mart from loan counts and payment amounts per day."""
     # Both sides are bounded by the calendar's days.
-    daily = counts.join(daily_payments(fact), "date_day", "left")
+    daily = counts.join(payments, "date_day", "left")
     out = time_slices(daily, chronological).select(
         "time_slice", "time_value", *LOAN_MEASURES, *PAYMENT_MEASURES, F.col("time_order").cast("int")
     )

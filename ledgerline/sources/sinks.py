@@ -14,17 +14,16 @@ import json
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MARKER = "_ledger.json"
+#: Part number of rows that never change again.
+SETTLED = -1
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Rebuild a table in full."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def publish_view(df: DataFrame, name: str) -> None:
     """Publish a query under a name without materialising it."""
     df.createOrReplaceTempView(name)
@@ -38,7 +37,7 @@ def upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> D
     """
     if target is None:
         return batch
-    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti")
+    kept = target.join(batch.select(*keys).distinct(), list(keys), "left_anti").select(*target.columns)
     return kept.unionByName(batch)
 
 
@@ -93,12 +92,14 @@ class TableStore:
 
     def read(self) -> DataFrame | None:
         found = self.latest()
-        if found is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{found[0]:06d}")
+        return None if found is None else self.read_version(found[0])
 
-    def meta(self) -> dict:
-        found = self.latest()
+    def read_version(self, n: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v{n:06d}")
+
+    def meta(self, n: int | None = None) -> dict:
+        """Metadata of the newest committed version, or of version ``n``; empty if there is none."""
+        found = self.latest() if n is None else (n, json.loads(self._read_text(f"{self.root}/v{n:06d}/{MARKER}") or "{}"))
         return {} if found is None else found[1]
 
     def next_number(self) -> int:
@@ -106,9 +107,10 @@ class TableStore:
         versions = self._versions()
         return (versions[-1] + 1) if versions else 1
 
-    def path_exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return bool(fs.exists(p))
+    def folders(self, n: int) -> list[str]:
+        """Names of the folders inside version ``n``."""
+        p, fs = self._fs(f"{self.root}/v{n:06d}")
+        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
     def mark(self, n: int, meta: dict) -> None:
         """Commit version ``n`` once its data is fully written."""
@@ -116,9 +118,14 @@ class TableStore:
 
     def commit(self, df: DataFrame, meta: dict) -> int:
         """Write ``df`` as a new version and mark it committed with ``meta``."""
+        n = self.write(df)
+        self.mark(n, meta)
+        return n
+
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as a new version that is not yet committed."""
         n = self.next_number()
         df.write.mode("errorifexists").parquet(f"{self.root}/v{n:06d}")
-        self.mark(n, meta)
         return n
 
 
@@ -149,3 +156,94 @@ class AppendStore:
         df.write.mode("errorifexists").parquet(f"{self.parts.root}/v{n:06d}")
         self.parts.mark(n, {**meta, "parts": parts + [n]})
         return n
+
+
+class PartStore:
+    """A table kept in parts by a hash of its key, so that a change rewrites only the parts it touches.
+
+    Each commit is a new version folder with the full content of the touched
+    parts; the marker tells in which version every part now lies. Rows that will
+    never change again can be settled: they are written once, apart from the
+    others, and no later commit reads or writes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, part_rows: int = 1_000_000):
+        self.spark = spark
+        self.key = key
+        self.part_rows = part_rows
+        self.versions = TableStore(spark, root)
+
+    def meta(self) -> dict:
+        return self.versions.meta()
+
+    def version(self) -> int:
+        found = self.versions.latest()
+        return 0 if found is None else found[0]
+
+    def touched(self, rows: DataFrame) -> list[int] | None:
+        """Numbers of the parts that these rows' keys belong to; None before the first commit."""
+        count = self.meta().get("part_count")
+        if count is None:
+            return None
+        return [r[0] for r in rows.select(self._part(count)).distinct().collect()]
+
+    def _part(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int")
+
+    def _read(self, meta: dict, parts: list[int], settled: list[int]) -> DataFrame:
+        schema = T.StructType.fromJson(meta["schema"])
+        paths = [f"v{meta['parts'][str(k)]:06d}/part={k}" for k in parts if str(k) in meta["parts"]] + [f"v{n:06d}/part={SETTLED}" for n in settled]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.versions.root}/{path}" for path in paths))
+
+    def read(self, parts: list[int] | None = None, settled: bool = True) -> DataFrame | None:
+        """The table, or these parts of it; None before the first commit."""
+        meta = self.meta()
+        if not meta:
+            return None
+        return self._read(meta, [int(k) for k in meta["parts"]] if parts is None else parts, meta["settled"] if settled else [])
+
+    def read_pending(self, meta: dict) -> DataFrame:
+        """The table as a `write` leaves it that is not yet committed."""
+        return self._read(meta, [int(k) for k in meta["parts"]], meta["settled"])
+
+    def moved(self, since: int) -> list[int]:
+        """Parts rewritten after version ``since``."""
+        return [int(k) for k, n in self.meta()["parts"].items() if n > since]
+
+    def changes(self, since: int) -> tuple[DataFrame | None, DataFrame]:
+        """Rows of the parts rewritten after version ``since``: as they were then, and as they are now.
+
+        What is settled since counts as new. Rows that stayed the same are in both.
+        """
+        before, now = self.versions.meta(since) if since else {}, self.meta()
+        moved = self.moved(since)
+        gone = [int(k) for k in before.get("parts", {}) if k not in now["parts"]]
+        return self._read(before, moved + gone, []) if before else None, self._read(now, moved, [n for n in now["settled"] if n > since])
+
+    def write(self, rows: DataFrame, touched: list[int] | None, settled: Column | None = None, expected: int = 0, part_count: int | None = None) -> tuple[int, dict]:
+        """Write the touched parts' full content (all parts for None) as a version that is not yet committed.
+
+        Returns its number and the metadata to `mark` it with. Until the table
+        has parts, their number follows from the ``expected`` rows, unless given.
+        """
+        meta = self.meta()
+        count = part_count or meta.get("part_count") or expected // self.part_rows + 1
+        n = self.versions.next_number()
+        part = self._part(count) if settled is None else F.when(settled, SETTLED).otherwise(self._part(count))
+        dealt = rows.withColumn("part", part)
+        if count > 1:
+            dealt = dealt.hint("rebalance", "part")  # else each task would write a file for every part
+        dealt.write.partitionBy("part").mode("errorifexists").parquet(f"{self.versions.root}/v{n:06d}")
+        written = {int(name.removeprefix("part=")) for name in self.versions.folders(n) if name.startswith("part=")}
+        kept = {} if touched is None else {k: v for k, v in meta.get("parts", {}).items() if int(k) not in touched}
+        parts = kept | {str(k): n for k in sorted(written - {SETTLED})}
+        old = [] if touched is None else meta.get("settled", [])
+        return n, {"schema": rows.schema.jsonValue(), "part_count": count, "parts": parts, "settled": old + [n] * (SETTLED in written)}
+
+    def commit(self, rows: DataFrame, touched: list[int] | None, meta: dict, **how) -> int:
+        """Write the touched parts and commit them with ``meta``."""
+        n, own = self.write(rows, touched, **how)
+        self.versions.mark(n, meta | own)
+        return n
