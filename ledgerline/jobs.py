@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.daily import versions_by_day
 from ledgerline.plans import analytics, calendar, marts, portfolio, reports, warehouse
-from ledgerline.plans.daily_run import DAY_MARTS, DIMENSIONS, Warehouse, declared_tests
+from ledgerline.plans.daily_run import DAY_MARTS, DIMENSIONS, Warehouse
+from ledgerline.plans.declared import declared_test_failures, declared_tests
 from ledgerline.plans.incremental import FactStore
 from ledgerline.session import ensure_checkpoint_dir, work_root
 from ledgerline.sources.readers import read_source, read_sources
@@ -81,6 +82,10 @@ class Lending:
         self.stored.load(self.root, "payments")
         return self.stored.payment_fact()
 
+    def tested_tables(self) -> dict[str, DataFrame]:
+        return {"dim_customer": self.dim_customer(), "dim_loan_application": self.dim_loan_application(),
+                "dim_loan": self.dim_loan(), "fct_payment": self.fct_payment()}
+
 
 # ------------------------------------------------------------- warehouse
 
@@ -200,8 +205,15 @@ def customer_loans_current_only(spark: SparkSession, root: str) -> DataFrame:
 
 def warehouse_tests(spark: SparkSession, root: str) -> DataFrame:
     """The seventeen declared tests on the built dimensions and fact, one row each."""
+    return declared_tests(Lending(spark, root).tested_tables())
+
+
+def warehouse_test_failures(spark: SparkSession, root: str) -> DataFrame:
+    """What fails the declared tests: each offending value with its rows and a few records, kept in a table of its own."""
     lend = Lending(spark, root)
-    return declared_tests(lend.dim_customer(), lend.dim_loan_application(), lend.dim_loan(), lend.fct_payment())
+    table = TableStore(spark, f"{lend.stored.root}/test_failures")
+    table.commit(declared_test_failures(lend.tested_tables()), {})
+    return table.read()
 
 
 def warehouse_daily_run(spark: SparkSession, root: str, daily_steps: int = 2) -> DataFrame:
@@ -344,6 +356,15 @@ def matured_loan_yield(spark: SparkSession, root: str) -> DataFrame:
     return portfolio.matured_loan_yield(lend.loan_history(), lend.payment_history())
 
 
+def default_curve(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.default_curve(Lending(spark, root).loan_history())
+
+
+def loan_statements(spark: SparkSession, root: str) -> DataFrame:
+    lend = Lending(spark, root)
+    return portfolio.loan_statements(lend.loan_history(), lend.payment_history())
+
+
 def person_profiles(spark: SparkSession, root: str) -> DataFrame:
     lend = Lending(spark, root)
     return portfolio.person_profiles(lend.source("customers"), lend.customer_history(), lend.loan_history(), lend.payment_history())

@@ -1,14 +1,14 @@
 """Declarative data tests and load checks.
 
 Each test reduces a table to one row (model, column_name, test, failures,
-passed). Failures are counted with aggregates, never by collecting rows.
+passed), or to a row for each offending value with a few examples.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,38 @@ def check_accepted(df: DataFrame, model: str, column: str, values: Sequence[str]
     return _result(bad.agg(F.count(F.lit(1)).alias("failures")), model, column, "accepted_values")
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose non-null value others have too."""
+    repeated = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1").select(column)
+    return df.join(repeated, column, "left_semi")
+
+
+def null_rows(df: DataFrame, column: str) -> DataFrame:
+    """Rows without a value."""
+    return df.where(F.col(column).isNull())
+
+
+def unaccepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
+    """Rows whose lower-cased value is outside ``values``; nulls pass."""
+    return df.where(~F.lower(F.col(column)).isin(*values))
+
+
+def with_examples(failing: DataFrame, model: str, column: str, test: str, number: str, most: int = 5) -> DataFrame:
+    """Rows that fail a test, as one row per offending value with its count and up to ``most`` of their ``number``s.
+
+    Each task passes on no more than ``most`` numbers of a value, so a value that
+    fails in very many rows does no harm.
+    """
+    rows = failing.select(F.col(column).cast("string").alias("value"), F.col(number).cast("string").alias("number"))
+    counts = rows.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    place = F.row_number().over(Window.partitionBy("value").orderBy("number"))
+    some = rows.where("number is not null").distinct().withColumn("place", place).where(F.col("place") <= most)
+    examples = some.groupBy(F.col("value").alias("of")).agg(F.sort_array(F.collect_list("number")).alias("examples"))
+    return counts.join(examples, F.col("value").eqNullSafe(F.col("of")), "left").select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "value", "rows",
+        F.coalesce("examples", F.array().cast("array<string>")).alias("examples"))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.audit import AUDIT_COLUMNS, DEFAULT_RUN_TS
 from ledgerline.functions.keys import surrogate_key
 from ledgerline.operators.daily import counts_by_day, loan_day_events
-from ledgerline.operators.quality import check_accepted, check_not_null, check_unique, union_all
+from ledgerline.operators.quality import union_all
 from ledgerline.plans import calendar, marts, warehouse
+from ledgerline.plans.declared import declared_tests
 from ledgerline.plans.incremental import DayTotals, FactStore, HistoryStore
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.readers import loads_between, read_source, read_sources
@@ -137,15 +138,15 @@ class Warehouse:
         tag = {"day": str(day)}
         self.load(source_root, through=dt.datetime.combine(day, dt.time.max), tag=tag)
         fact = self.payment_fact(run_ts, tag)
-        dc, da, dl = (self.dimension(name, run_ts, tag) for name in DIMENSIONS)
+        built = {name: self.dimension(name, run_ts, tag) for name in DIMENSIONS} | {"fct_payment": fact}
         self.replace("dim_date", calendar.dim_date(self.spark, as_of=day, run_ts=run_ts), tag)
         performance, _ = (self.merge_day_mart(name, day, run_ts, tag) for name in DAY_MARTS)
         profiles = self.merge_profiles(run_ts, tag)
-        tests = self.replace("tests", declared_tests(dc, da, dl, fact), tag)
+        tests = self.replace("tests", declared_tests(built), tag)
         return {
-            "customer_versions": dc.count(),
-            "application_versions": da.count(),
-            "loan_versions": dl.count(),
+            "customer_versions": built["dim_customer"].count(),
+            "application_versions": built["dim_loan_application"].count(),
+            "loan_versions": built["dim_loan"].count(),
             "fact_rows": fact.count(),
             "performance_days": performance.count(),
             "profiles": profiles.count(),
@@ -215,24 +216,3 @@ def table_changes(name: str, old: DataFrame, new: DataFrame, keys: list[str]) ->
         F.count_if(before & after & ~F.col("before").eqNullSafe(F.col("after"))).alias("changed"),
         F.min("created_before").alias("created_before"), F.min("created_after").alias("created_after"),
     ).select(F.lit(name).alias("table_name"), "*")
-
-
-def declared_tests(dc: DataFrame, da: DataFrame, dl: DataFrame, fact: DataFrame | None) -> DataFrame:
-    """The seventeen declared data tests on the dimensions and the fact."""
-    frames = [
-        check_unique(dc, "dim_customer", "customer_scd2_id"),
-        *check_not_null(dc, "dim_customer", ["customer_scd2_id", "customer_id", "source_customer_number"]),
-        check_unique(da, "dim_loan_application", "loan_application_scd2_id"),
-        *check_not_null(da, "dim_loan_application",
-                        ["loan_application_scd2_id", "application_id", "source_application_number"]),
-        check_accepted(da, "dim_loan_application", "application_status", ("pending", "approved", "rejected")),
-        check_unique(dl, "dim_loan", "loan_scd2_id"),
-        *check_not_null(dl, "dim_loan", ["loan_scd2_id", "loan_id", "source_approved_loan_number"]),
-        check_accepted(dl, "dim_loan", "loan_status", ("active", "paid", "defaulted")),
-    ]
-    if fact is not None:
-        frames += [
-            *check_not_null(fact, "fct_payment", ["payment_id", "source_payment_number"]),
-            check_accepted(fact, "fct_payment", "payment_type", ("scheduled", "prepayment")),
-        ]
-    return union_all(frames)

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.labels import status_label
@@ -102,6 +102,93 @@ def matured_loan_yield(loan_history: DataFrame, payment_history: DataFrame, as_o
     return months.mapInPandas(_with_yield, f"vintage date, loans long, disbursed {MONEY}, collected {MONEY}, yearly_yield double")
 
 
+def default_curve(loan_history: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The chance of having defaulted by each age in months of 30 days, running loans counted for as long as they were observed.
+
+    A product-limit estimate: at each age, the share of the loans observed then
+    that default is taken off the chance of having come so far. Loans are reduced
+    to one row each, and those to counts by age, before anything is ordered.
+    """
+    label = status_label("status", "loans")
+    opened = loan_history.where(F.to_date("valid_from") <= F.lit(as_of)).select("loan_id", "valid_from", "start_date", label.alias("label"))
+    left = F.min_by(F.struct("valid_from", "label"), F.when(F.col("label") != "Active", F.col("valid_from")))
+    loans = opened.groupBy("loan_id").agg(F.min_by(F.struct("valid_from", "start_date", "label"), "valid_from").alias("first"), left.alias("left"))
+
+    def age(day: Column) -> Column:
+        return F.greatest(F.floor(F.datediff(day, F.col("first.start_date")) / 30), F.lit(0)).cast("int")
+
+    seen = loans.where(F.col("first.label") == "Active").select(
+        age(F.to_date("first.valid_from")).alias("entry"), age(F.coalesce(F.to_date("left.valid_from"), F.lit(as_of))).alias("exit"),
+        (F.coalesce("left.label", F.lit("")) == "Defaulted").cast("long").alias("defaulted"))
+    steps = seen.select(F.inline(F.array(
+        F.struct(F.col("entry").alias("age"), F.lit(1).alias("enter"), F.lit(0).alias("leave"), F.lit(0).cast("long").alias("defaults")),
+        F.struct(F.col("exit").alias("age"), F.lit(0).alias("enter"), F.lit(1).alias("leave"), F.col("defaulted").alias("defaults")))))
+    by_age = steps.groupBy("age").agg(*(F.sum(c).alias(c) for c in ("enter", "leave", "defaults")))
+    # ages between those at which loans enter or leave have rows too; there are as many as months
+    ages = by_age.agg(F.explode(F.sequence(F.min("age"), F.max("age"))).alias("age")).join(by_age, "age", "left")
+    upto = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    zero = lambda c: F.coalesce(F.col(c), F.lit(0))
+    at_risk = F.sum(zero("enter") - zero("leave")).over(upto) + zero("leave")
+    counted = ages.select("age", at_risk.alias("at_risk"), zero("defaults").alias("defaults")).where("at_risk > 0")
+    stays = F.product(1 - F.col("defaults") / F.col("at_risk")).over(upto)
+    return counted.select("age", "at_risk", "defaults", (1 - stays).alias("default_chance"))
+
+
+def _rate_days(loan_history: DataFrame, dated: DataFrame) -> DataFrame:
+    """Add to each (loan_id, day) row the yearly rates of all days before it, summed up.
+
+    A day has the rate of the version valid at its start, or before the first one
+    that version's. Versions and rows are ordered together, per loan.
+    """
+    by_start = Window.partitionBy("loan_id").orderBy("valid_from")
+    begins = F.date_add(F.to_date(F.col("valid_from") - F.expr("interval 1 microsecond")), 1)  # the first day that starts with it
+    rates = loan_history.select("loan_id", F.when(F.row_number().over(by_start) == 1, F.lit("1900-01-01").cast("date")).otherwise(begins).alias("day"),
+                                "valid_from", F.coalesce("interest_rate", F.lit(0)).cast("decimal(9,4)").alias("rate"))
+    order = Window.partitionBy("loan_id").orderBy("day", F.col("valid_from").asc_nulls_last())
+    rows = dated.unionByName(rates, allowMissingColumns=True).withColumn("held", F.last("rate", ignorenulls=True).over(order))
+    passed = F.lag("held").over(order) * F.datediff("day", F.lag("day").over(order))
+    summed = rows.withColumn("passed", passed).withColumn("rate_days", F.coalesce(F.sum("passed").over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    return summed.where("rate is null").select(*dated.columns, F.col("rate_days").cast("decimal(18,4)").alias("rate_days"))
+
+
+def loan_statements(loan_history: DataFrame, payment_history: DataFrame) -> DataFrame:
+    """Every loan's payments by day, split into interest and principal, with what is left of both after each.
+
+    What a payment leaves decides the next period's interest, so a loan's days are
+    worked through in order, as one array. It has no more entries than there are
+    payment dates, however many payments a loan gets.
+    """
+    terms = current_rows(loan_history).select("loan_id", "loan_amount", "start_date")
+    paid = current_rows(payment_history).where("payment_amount is not null").groupBy("loan_id", "payment_date").agg(F.sum("payment_amount").cast(MONEY).alias("paid"))
+    days = paid.join(terms, "loan_id").withColumn("day", F.greatest("payment_date", "start_date"))
+    # the start of each loan's first period: a row without a payment
+    starts = days.select("loan_id", "loan_amount", "start_date", F.col("start_date").alias("day")).distinct()
+    dated = _rate_days(loan_history, days.unionByName(starts, allowMissingColumns=True))
+    entry = F.struct("payment_date", "paid", "rate_days")  # a null date sorts first
+    loans = dated.groupBy("loan_id", "loan_amount").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+    money = lambda c: c.cast(MONEY)
+    nothing = F.lit(0).cast(MONEY)
+    row = "struct<payment_date:date,paid:decimal(28,2),interest_paid:decimal(28,2),principal_paid:decimal(28,2),interest_due:decimal(28,2),principal:decimal(28,2)>"
+
+    def step(state: Column, now: Column) -> Column:
+        passed = (now["rate_days"] - state["rate_days"]).cast("decimal(13,4)")
+        # with these precisions the quotient keeps 12 digits, enough to round to cents as the exact one would
+        grown = F.round(F.greatest(state["principal"], nothing).cast("decimal(18,2)") * passed / F.lit(36500).cast("decimal(5,0)"), 2)
+        due = money(state["interest_due"] + grown)
+        interest = F.greatest(F.least(now["paid"], due), nothing)
+        left = money(state["principal"] - (now["paid"] - interest))
+        done = F.struct(now["payment_date"].alias("payment_date"), now["paid"].alias("paid"), interest.alias("interest_paid"), money(now["paid"] - interest).alias("principal_paid"),
+                        money(due - interest).alias("interest_due"), left.alias("principal"))
+        return F.struct(now["rate_days"].alias("rate_days"), money(due - interest).alias("interest_due"), left.alias("principal"),
+                        F.concat(state["rows"], F.array(done.cast(row))).alias("rows"))
+
+    begin = F.struct(F.col("entries")[0]["rate_days"].alias("rate_days"), nothing.alias("interest_due"), money(F.col("loan_amount")).alias("principal"),
+                     F.array().cast(f"array<{row}>").alias("rows"))
+    worked = F.aggregate(F.slice("entries", 2, F.size("entries")), begin, step, lambda state: state["rows"])
+    return loans.select("loan_id", F.inline(worked))
+
+
 def person_profiles(customers: DataFrame, customer_history: DataFrame, loan_history: DataFrame, payment_history: DataFrame) -> DataFrame:
     """One profile per person: registrations linked by email, the newest name, loans and repayments.
 

@@ -17,6 +17,8 @@ def canon(v):
         return None
     if isinstance(v, Row):
         return tuple(canon(x) for x in v)
+    if isinstance(v, list):
+        return tuple(canon(x) for x in v)
     if isinstance(v, dict):
         return tuple(canon(x) for x in v.values())
     if isinstance(v, float):

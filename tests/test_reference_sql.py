@@ -58,6 +58,8 @@ CASES = {
     "arrears_roll_rates": "arrears_roll_rates",
     "person_profiles": "person_profiles",
     "payment_reconciliation": "payment_reconciliation",
+    "default_curve": "default_curve",
+    "loan_statements": "loan_statements",
 }
 
 

@@ -115,3 +115,26 @@ def test_refresh_stopped_midway_is_finished_on_opening(spark, stepped, monkeypat
     opened = Warehouse(spark, stepped.root)
     assert opened.fact.table.version() > version and opened.fact.table.version() == opened.refreshes.meta()["tables"]["fct_payment"][0]
     assert opened.fact.read().count() == stepped.fact.read().count()
+
+
+def test_failing_values_with_examples(spark):
+    from ledgerline.operators.quality import null_rows, repeated_values, unaccepted_values, with_examples
+
+    rows = [("a", "x", f"{i:02}") for i in range(9)] + [("b", "OK", "20"), (None, None, "21"), (None, "X", None), ("c", "ok", "22"), ("c", "ok", "22")]
+    table = spark.createDataFrame(rows, "id string, label string, number string")
+    found = lambda failing, column: {r.value: (r.rows, r.examples) for r in with_examples(failing, "t", column, "test", "number").collect()}
+    assert found(repeated_values(table, "id"), "id") == {"a": (9, ["00", "01", "02", "03", "04"]), "c": (2, ["22"])}
+    assert found(null_rows(table, "id"), "id") == {None: (2, ["21"])}
+    assert found(unaccepted_values(table, "label", ("ok",)), "label") == {"x": (9, ["00", "01", "02", "03", "04"]), "X": (1, [])}
+
+
+def test_failures_agree_with_the_tests(spark, small):
+    from ledgerline import jobs
+
+    failures = jobs.warehouse_test_failures(spark, small).collect()
+    tests = {(r.model, r.column_name, r.test): r.failures for r in jobs.warehouse_tests(spark, small).collect()}
+    assert len(tests) == 17 and failures
+    for key, n in tests.items():
+        own = [r for r in failures if tuple(r)[:3] == key]
+        assert n == (sum(r.rows for r in own) if key[2] == "not_null" else len(own))
+    assert all(0 < len(r.examples) <= 5 for r in failures)
