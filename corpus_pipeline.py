@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.packing import pack, token_pieces
 from ledgerline.llm.quality_rules import judge_quality
-from ledgerline.llm.secrets import redacted, scan
+from ledgerline.llm.secrets import scan
 from ledgerline.llm.simhash_dedup import near_duplicates
 from ledgerline.llm.storage import listed, new_folder, remove
 from ledgerline.llm.suffix_dedup import remove_repeated_bytes
@@ -69,8 +69,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 @_clearing
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark."""
-    found = scan(docs)
-    return _documents(found.withColumn("text", redacted(found["text"], found["secrets"])), docs.columns)
+    return _documents(scan(docs).withColumn("text", F.col("clean")), docs.columns)
 
 
 @_clearing

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,29 +34,44 @@ NAME = re.compile(
     r"(?i:passw(?:or[dt]|d)|passphrase|passcode|pwd|kennwort|contraseña|mot de passe|secret|token|credential|authorization"
     r"|(?:api|access|auth|private|secret|account|signing|encryption)[ _.-]?key|(?<![a-z])(?:pass|pw))s?(?:[A-Z0-9_.-][\w.-]*)?[\\\"'`\])]*[ \t]*$"
 )
-#: A quoted value up to its closing quote, or a bare one up to a space, the next URL parameter or a closing tag, without closing signs.
-VALUE = re.compile(
-    r"""[ \t]*(?:(?i:bearer|basic)[ \t]+)?(?:\\?(["'`])(?P<quoted>(?:\\.|(?!\1)[^\\\n])+?)\\?\1"""
-    r"""|\\?["'`]?(?P<bare>[^\s"'`]\S*?)(?=["'`,;.)\]}>]{0,8}(?:\s|$)|&[\w.-]+=|</|["'`][,;)\]}>]))"""
+#: A quoted value up to its closing quote.
+QUOTED = re.compile(r"""[ \t]*(?:(?i:bearer|basic)[ \t]+)?\\?(["'`])(?P<value>(?:\\.|(?!\1)[^\\\n])+?)\\?\1""")
+#: A bare value up to a space, the next name with a value or a closing tag, without closing signs.
+BARE = re.compile(
+    r"""[ \t]*(?:(?i:bearer|basic)[ \t]+)?\\?["'`]?(?P<value>[^\s"'`]\S*?)"""
+    r"""(?=["'`,;.)\]}>]{0,8}(?:\s|$)|[&,;][\w.-]{1,80}[:=]|</|["'`][,;)\]}>])"""
 )
 BEFORE_VALUE = 80
 BESIDE = 32
-FINDING = "finding array<struct<start: long, length: long, candidate: string, before: string, after: string>>"
+#: Findings that a task hands on at a time.
+FINDINGS = 10_000
+MARK = "[SECRET]"
 SECRETS = "secrets array<struct<start: long, length: long, candidate: string, probability: double>>"
 LETTERS = np.isin(np.arange(256), np.frombuffer(b"abcdefghijklmnopqrstuvwxyz", np.uint8))
 
 
 def _assigned(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each value that is assigned to a credential's name."""
+    """Start and end of each value that is assigned to a credential's name.
+
+    A bare value ends before the next such name at the latest, so that no part of a
+    text without spaces is looked at for more than one of them.
+    """
+    names = []
     for sign in ASSIGNS.finditer(text):
-        if NAME.search(text[max(0, sign.start() - BEFORE_VALUE) : sign.start()]) and (value := VALUE.match(text, sign.end())):
-            yield value.span("quoted" if value["quoted"] else "bare")
+        first = max(0, sign.start() - BEFORE_VALUE)
+        if name := NAME.search(text[first : sign.start()]):
+            names.append((first + name.start(), sign.end()))
+    for (_, at), (next_name, _) in pairwise([*names, (len(text), 0)]):
+        value = QUOTED.match(text, at) or BARE.match(text, at, next_name if next_name > at else len(text))
+        if value:
+            yield value.span("value")
 
 
-def find_candidates(text: str) -> list[dict]:
+def find_candidates(text: str) -> Iterator[dict]:
     """Every candidate of a text, with its place in characters and what stands beside it; one may lie within another."""
     spans = {*_assigned(text), *(m.span(1) for m in URL_PASSWORD.finditer(text)), *(m.span() for m in RUN.finditer(text) if UNLIKE_WORDS.search(m[0]))}
-    return [{"start": i, "length": j - i, "candidate": text[i:j], "before": text[max(0, i - BESIDE) : i], "after": text[j : j + BESIDE]} for i, j in sorted(spans)]
+    for i, j in sorted(spans):
+        yield {"start": i, "length": j - i, "candidate": text[i:j], "before": text[max(0, i - BESIDE) : i], "after": text[j : j + BESIDE]}
 
 
 def without_overlaps(secrets: list[dict]) -> list[dict]:
@@ -137,52 +153,66 @@ def train_forest(findings: DataFrame, words: frozenset[str], trees: int = 40, de
     return RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=19).fit(table)
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's secrets without overlaps."""
+def _judgeable(docs: DataFrame, words: frozenset[str]) -> DataFrame:
+    """The findings of (key, path, body) rows as places and features: no text leaves the task."""
+
+    def findings(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for at in range(batch.num_rows):
+            key, path, text = (c[at].as_py() for c in batch.columns)
+            for f in find_candidates(text or ""):
+                yield key, f["start"], f["length"], features(f["candidate"], f["before"], f["after"], path or "", words)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = findings(batch)
+            while part := list(islice(found, FINDINGS)):
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part, strict=True), kinds, strict=True)], ["key", "start", "length", "values"])
+
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float32())]
+    return docs.mapInArrow(run, "key long, start long, length long, values array<float>")
+
+
+def _with_secrets(docs: DataFrame, text: str) -> DataFrame:
+    """Fill in the text of the secrets found in (row, found), joined where they overlap, and the row's text without them."""
+    place = docs.schema["row"].dataType.names.index(text)
     kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("candidate", pa.string()), ("probability", pa.float64())]))
-    for batch in batches:
-        secrets = pa.array([without_overlaps(s) for s in batch.column("secrets").to_pylist()], kind)
-        yield pa.RecordBatch.from_arrays([batch.column("key"), secrets], ["key", "secrets"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, found = batch.column("row").field(place), batch.column("found")
+            secrets, clean = [[] for _ in range(batch.num_rows)], [None] * batch.num_rows
+            for at in np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                whole = texts[at].as_py()
+                secrets[at] = without_overlaps([{**f, "candidate": whole[f["start"] : f["start"] + f["length"]]} for f in found[at].as_py()])
+                ends = [0, *(s["start"] + s["length"] for s in secrets[at])]
+                clean[at] = MARK.join(whole[i:j] for i, j in zip(ends, [*(s["start"] for s in secrets[at]), len(whole)], strict=True))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(secrets, kind), pa.array(clean, pa.string())], ["row", "secrets", "clean"])
+
+    return docs.mapInArrow(run, f"row {docs.schema['row'].dataType.simpleString()}, {SECRETS}, clean string")
 
 
 def scan(docs: DataFrame, text: str = "text", path: str = "source", labelled: DataFrame | None = None, threshold: float = 0.5) -> DataFrame:
-    """Add to each document the array ``secrets`` of (start, length, candidate, probability), in order of place.
+    """Add to each document the array ``secrets`` of (start, length, candidate, probability), in order of place, and ``clean``.
 
-    Places are in characters; findings that overlap are one. ``labelled`` findings replace the built-in ones,
-    which follow public credential formats. A null or empty text has none;
-    an input column named ``secrets`` is replaced.
+    Places are in characters; findings that overlap are one. ``clean`` is the text
+    with ``[SECRET]`` in place of each. ``labelled`` findings replace the built-in
+    ones, which follow public credential formats. A null or empty text has none;
+    input columns named like the results are replaced. Only places and features of
+    findings are stored on the way, never a secret itself.
     """
     spark = docs.sparkSession
     words = vocabulary(docs, text)
     forest = train_forest(spark.createDataFrame(labelled_findings()) if labelled is None else labelled, words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("candidate", pa.string()), ("before", pa.string()), ("after", pa.string())]))
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                found = pa.array([find_candidates(t or "") for t in part.column("body").to_pylist()], kind)
-                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("path"), found], ["key", "path", "finding"])
-
     # equal documents share a key and their findings
     own = F.xxhash64(F.col(text), F.col(path))
-    found = docs.select(own.alias("key"), F.col(path).cast("string").alias("path"), F.col(text).alias("body")).mapInArrow(run, f"key long, path string, {FINDING}")
-    found = stored(found.where(F.size("finding") > 0).dropDuplicates(["key"]).select("key", "path", F.explode("finding").alias("f")).select("key", "path", "f.*"))
-    judged = forest.transform(_with_features(found, words)).withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold)
-    one = F.struct("start", "length", "candidate", "probability")
-    secrets = judged.groupBy("key").agg(F.collect_list(one).alias("secrets")).mapInArrow(_joined, f"key long, {SECRETS}")
-    rest = [F.col(f"`{c}`") for c in docs.columns if c != "secrets"]
-    packed = docs.select(F.struct(*rest).alias("row"), own.alias("key")).join(secrets, "key", "left")
-    none = F.array().cast(secrets.schema["secrets"].dataType)
-    return packed.select("row.*", F.coalesce("secrets", none).alias("secrets"))
-
-
-def redacted(text, secrets):
-    """The text (a column) with each of the secrets replaced by ``[SECRET]``."""
-    start = F.struct(F.lit("").alias("out"), F.lit(1).cast("long").alias("next"))
-    step = lambda done, s: F.struct(F.concat(done.out, F.substring(text, done.next, s.start + 1 - done.next), F.lit("[SECRET]")).alias("out"), (s.start + s.length + 1).alias("next"))
-    whole = lambda done: F.concat(done.out, F.substring(text, done.next, F.length(text)))
-    return F.when(F.size(secrets) == 0, text).otherwise(F.aggregate(secrets, start, step, whole))
+    found = _judgeable(docs.select(own.alias("key"), F.col(path).cast("string").alias("path"), F.col(text).alias("body")), words)
+    found = stored(found.dropDuplicates(["key", "start", "length"])).withColumn("features", array_to_vector(F.col("values").cast("array<double>")))
+    judged = forest.transform(found).withColumn("probability", vector_to_array("probability")[1]).where(F.col("probability") >= threshold)
+    secrets = judged.groupBy("key").agg(F.collect_list(F.struct("start", "length", "probability")).alias("found"))
+    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns), F.lit(True).alias("_")).alias("row"), own.alias("key"))
+    whole = _with_secrets(packed.join(secrets, "key", "left").select("row", "found"), text)
+    rest = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("secrets", "clean")]
+    return whole.select(*rest, "secrets", F.coalesce("clean", F.col(f"row.`{text}`")).alias("clean"))
 
 
 def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
