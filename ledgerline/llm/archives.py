@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
+
 #: Header fields by version, where a file's version block does not list them.
 ARC_FIELDS = {
     "1": ("URL", "IP-address", "Archive-date", "Content-type", "Archive-length"),
@@ -177,13 +179,17 @@ def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """A row for each record of a folder of WARC files; a revisit's payload is null, its size as its HTTP header has it."""
+    """A row for each record of a folder of WARC files.
+
+    A revisit's payload is null and its size what its HTTP header claims, if that is a
+    number; `with_revisit_sizes` puts in the true one.
+    """
 
     def row(fields: dict[str, str], block: bytes) -> dict:
         http = fields.get("content-type", "").lower().startswith("application/http")
         header, payload = _split_http(block) if http else (b"", block)
         revisit = fields["warc-type"] == "revisit"
-        sizes = [int(line.split(b":")[1]) for line in header.splitlines() if line.lower().startswith(b"content-length:")]
+        sizes = [int(size) for size in re.findall(rb"(?im)^content-length:[ \t]*([0-9]{1,18})[ \t]*\r?$", header)]
         return {
             "record_id": fields["warc-record-id"], "record_type": fields["warc-type"], "uri": fields.get("warc-target-uri"), "date": fields["warc-date"],
             "refers_to": fields.get("warc-refers-to"), "refers_to_uri": fields.get("warc-refers-to-target-uri"),
@@ -203,3 +209,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 yield _batch(rows, READ)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(run, READ)
+
+
+def with_revisit_sizes(records: DataFrame) -> DataFrame:
+    """Give revisits among the records of `read_warc` the payload size of the record they refer to.
+
+    Those that refer to a record outside the table keep the size they have. The
+    records are stored first, so leave out the payload column if it isn't needed.
+    """
+    records = stored(records)
+    targets = records.where("record_type <> 'revisit'").groupBy(F.col("record_id").alias("target")).agg(F.max("payload_bytes").alias("true_bytes"))
+    sizes = stored(targets)  # a plain table on this side lets Spark split a target with very many revisits
+    joined = records.join(sizes, (F.col("record_type") == "revisit") & (F.col("refers_to") == F.col("target")), "left")
+    return joined.withColumn("payload_bytes", F.coalesce("true_bytes", "payload_bytes")).select(*records.columns)

@@ -1,8 +1,7 @@
 """Preference examples: the shared start of two conversations once, then both endings with loss masks.
 
-Everything is DataFrame functions. A row is one turn of an example, so that a
-conversation of any length needs no row or task of its own; read in order of
-part and position, the turns' text is the example.
+Everything is DataFrame functions. Conversations are compared turn by turn, each turn
+a row; only what is left of a pair is put together, as the row of one example.
 """
 
 from __future__ import annotations
@@ -11,9 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: What ends a turn.
+END = "<|im_end|>"
+
+
 def rendered(role: Column, text: Column) -> Column:
     """A turn in ChatML."""
-    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit("<|im_end|>\n"))
+    return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), text, F.lit(f"{END}\n"))
 
 
 def preference_turns(turns: DataFrame) -> DataFrame:
@@ -44,3 +47,28 @@ def preference_turns(turns: DataFrame) -> DataFrame:
     return turns.where(~prompt | F.col("chosen")).select(
         "pair_id", part.alias("part"), "position", "role", rendered(F.col("role"), F.col("text")).alias("content"), (~prompt & (F.col("role") == "assistant")).alias("trained")
     )
+
+
+def preference_pairs(turns: DataFrame) -> DataFrame:
+    """A training example for each pair: (pair_id, prompt, chosen, chosen_trained, rejected, rejected_trained).
+
+    ``turns`` are as for `preference_turns`. The prompt is the common start, once;
+    each completion is the rest of its conversation. The loss covers its
+    ``trained`` spans, given as (start, length) in characters: the assistant's words
+    and the mark that ends them. A completion without turns is empty and has none.
+    """
+    parts = preference_turns(turns)
+    before = Window.partitionBy("pair_id", "part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.length("content")).over(before), F.lit(0)).cast("long")
+    opening = F.length(rendered(F.col("role"), F.lit(""))) - F.length(F.lit(f"{END}\n"))
+    span = F.struct((start + opening).alias("start"), (F.length("content") - opening - 1).cast("long").alias("length"))
+    parts = parts.withColumn("span", F.when(F.col("trained"), span))
+
+    def of(part: str, what: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("part") == part, what)))
+
+    columns = []
+    for part in ("prompt", "chosen", "rejected"):
+        columns.append(F.array_join(F.transform(of(part, F.struct("position", "content")), lambda turn: turn["content"]), "").alias(part))
+        columns += [of(part, F.col("span")).alias(f"{part}_trained")] if part != "prompt" else []
+    return parts.groupBy("pair_id").agg(*columns)

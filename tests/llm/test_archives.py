@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerline.llm.archives import arc_records, convert_arc, digest, read_warc, warc_records, with_revisits, write_warc
+from ledgerline.llm.archives import arc_records, convert_arc, digest, read_warc, warc_records, with_revisit_sizes, with_revisits, write_warc
 
 
 def block(version, fields, *records):
@@ -48,3 +48,17 @@ def test_payloads_and_types_after_the_round_trip(spark, tmp_path):
     kinds = {f["warc-target-uri"]: f["content-type"] for r in files for f, _ in warc_records(r.content)}
     http = "application/http; msgtype=response"
     assert kinds == {"dns:a.example": "text/dns", "ftp://a/file": "text/plain", "http://a/": http, "http://b/": http, "http://c/": "application/octet-stream"}
+
+
+def test_revisit_sizes_come_from_the_record_they_refer_to(spark, tmp_path):
+    page = b"page"
+    headers = {f"http://{i}/": b"HTTP/1.0 200 OK\r\n" + stated + b"\r\n" for i, stated in enumerate([b"Content-Length: 4\r\n", b"", b"Content-Length: 999\r\n", b"Content-Length: 4, 4\r\n", b"Content-Length:\r\n"])}
+    lines = [f"{uri} 192.0.2.1 20010203040506 text/html {len(h) + 4}\n".encode() + h + page + b"\n" for uri, h in headers.items()]
+    content = block("1", "URL IP-address Archive-date Content-type Archive-length", *lines)
+    records = with_revisits(convert_arc(spark.createDataFrame([("1.arc", content)], "path string, content binary")), F.col("uri"))
+    write_warc(records, f"{tmp_path}/warc")
+    got = with_revisit_sizes(read_warc(spark, f"{tmp_path}/warc").drop("payload")).collect()
+    assert sorted(r.record_type for r in got) == ["response"] + ["revisit"] * 4
+    assert {(r.payload_bytes, r.payload_digest) for r in got} == {(4, digest(page))}
+    write_warc(records.where("record_type = 'revisit'"), f"{tmp_path}/alone")
+    assert {r.uri: r.payload_bytes for r in with_revisit_sizes(read_warc(spark, f"{tmp_path}/alone").drop("payload")).collect()} == {"http://1/": None, "http://2/": 999, "http://3/": None, "http://4/": None}
