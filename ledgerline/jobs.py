@@ -412,9 +412,7 @@ def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    lend = Lending(spark, root)
-    feats = analytics.loan_risk_features(lend.loan_history(), lend.application_history(), lend.payment_history())
-    return analytics.default_risk_model(feats)
+    return analytics.default_risk_model(Lending(spark, root).histories())
 
 
 def collections_forecast(spark: SparkSession, root: str) -> DataFrame:

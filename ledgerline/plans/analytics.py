@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from ledgerline.functions.labels import label_is, status_label
 from ledgerline.operators.daily import counting_ranges
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.history import current_rows
+from ledgerline.operators.history import current_rows, latest_per_key
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters, stratified_sample
 from ledgerline.plans.calendar import DEFAULT_AS_OF, date_spine
+from ledgerline.sources.schemas import SOURCES
 
 LOADING_START = dt.date(2022, 1, 3)
 
@@ -143,60 +144,68 @@ def customer_kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11) ->
     return scored.join(features, "customer_id")
 
 
-def loan_risk_features(loan_history: DataFrame, application_history: DataFrame, payment_history: DataFrame,
-                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per current loan: terms, applicant history, payment behaviour, and whether it ever defaulted."""
-    labelled = loan_history.withColumn("label", status_label("status", "loans"))
-    ever = labelled.groupBy("loan_id").agg(F.max((F.col("label") == "Defaulted").cast("int")).alias("defaulted"))
-    cur = current_rows(labelled).select(
-        "loan_id", "customer_id", "label",
-        F.col("loan_amount").cast("double").alias("loan_amount"),
-        F.col("interest_rate").cast("double").alias("interest_rate"),
-        F.datediff("end_date", "start_date").cast("double").alias("term_days"),
-        F.datediff(F.lit(as_of), "start_date").cast("double").alias("age_days"),
-    )
-    apps = current_rows(application_history).groupBy("customer_id").agg(
-        F.count(F.lit(1)).cast("double").alias("applicant_applications"),
-        F.sum((status_label("status", "loan_applications") == "Rejected").cast("int")).cast("double").alias(
-            "applicant_rejections"),
-    )
-    pays = current_rows(payment_history).where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(
-        F.count(F.lit(1)).cast("double").alias("loan_payments"),
-        F.sum("payment_amount").cast("double").alias("loan_paid"),
-        F.datediff(F.lit(as_of), F.max("payment_date")).cast("double").alias("days_since_payment"),
-    )
-    out = cur.join(ever, "loan_id").join(apps, "customer_id", "left").join(pays, "loan_id", "left")
-    fill = {"interest_rate": 0.0, "term_days": 0.0, "applicant_applications": 0.0, "applicant_rejections": 0.0,
-            "loan_payments": 0.0, "loan_paid": 0.0, "days_since_payment": 3650.0}
-    return out.fillna(fill).withColumn(
-        "paid_ratio", F.when(F.col("loan_amount") > 0, F.col("loan_paid") / F.col("loan_amount")).otherwise(0.0)
-    )
-
+RISK_FEATURES = ["loan_amount", "interest_rate", "term_days", "age_days", "days_left", "applicant_applications", "applicant_rejections",
+                 "applicant_defaults", "applicant_days", "loan_payments", "paid_ratio", "days_since_payment"]
+#: How far ahead a default is foretold.
+RISK_DAYS = 180
 
-RISK_FEATURES = ["loan_amount", "interest_rate", "term_days", "age_days", "applicant_applications",
-                 "applicant_rejections", "loan_payments", "paid_ratio", "days_since_payment"]
 
+def loan_risk_features(histories: dict[str, DataFrame], at: dt.date) -> DataFrame:
+    """What was known at the end of a day about each loan active then: terms, applicant and payments, nothing later.
 
-def default_risk_model(features: DataFrame) -> DataFrame:
-    """Train on resolved loans (paid or defaulted), score active ones with a default probability.
-
-    Logistic regression on standardised features; labels are whether a loan
-    ever carried a Defaulted version. The scored rows carry a risk band by
-    probability.
+    Each record counts in the version that was open after that day's loads.
     """
-    train = features.where(F.col("label").isin("Paid", "Defaulted"))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
+    end = dt.datetime.combine(at, dt.time.max)
+    known = {name: latest_per_key(history.where(F.col("loaded_at") <= F.lit(end)), [SOURCES[name].key], ["valid_from"]) for name, history in histories.items()}
+    days = lambda since: F.datediff(F.lit(at), since).cast("double")
+    number = lambda condition: F.count_if(condition).cast("double")
+    loans = known["loans"].withColumn("label", status_label("status", "loans"))
+    active = loans.where(F.col("label") == "Active").select(
+        "loan_id", "customer_id", F.col("loan_amount").cast("double").alias("loan_amount"), F.col("interest_rate").cast("double").alias("interest_rate"),
+        F.datediff("end_date", "start_date").cast("double").alias("term_days"), days(F.col("start_date")).alias("age_days"), (-days(F.col("end_date"))).alias("days_left"))
+    defaults = loans.groupBy("customer_id").agg(number(F.col("label") == "Defaulted").alias("applicant_defaults"))
+    rejected = status_label("status", "loan_applications") == "Rejected"
+    applications = known["loan_applications"].groupBy("customer_id").agg(number(F.lit(True)).alias("applicant_applications"), number(rejected).alias("applicant_rejections"))
+    customers = known["customers"].select("customer_id", days(F.col("created_at")).alias("applicant_days"))
+    payments = known["payments"].where("loan_id is not null").groupBy("loan_id").agg(
+        number(F.lit(True)).alias("loan_payments"), F.sum("payment_amount").cast("double").alias("loan_paid"), days(F.max("payment_date")).alias("days_since_payment"))
+    out = active.join(payments, "loan_id", "left")
+    for frame in (defaults, applications, customers):
+        out = out.join(frame, "customer_id", "left")
+    out = out.withColumns({"paid_ratio": F.col("loan_paid") / F.greatest("loan_amount", F.lit(1.0)), "days_since_payment": F.coalesce("days_since_payment", "age_days")})
+    return out.select("loan_id", "customer_id", *RISK_FEATURES).fillna(0.0, RISK_FEATURES)
+
+
+def with_outcome(features: DataFrame, loan_history: DataFrame, at: dt.date, days: int = RISK_DAYS) -> DataFrame:
+    """Add ``defaulted``: 1 if the loan became Defaulted within ``days`` after the day of its features."""
+    opened = F.to_date("valid_from")
+    later = loan_history.where((opened > F.lit(at)) & (opened <= F.lit(at + dt.timedelta(days=days))) & (status_label("status", "loans") == "Defaulted"))
+    outcome = later.select("loan_id").distinct().withColumn("defaulted", F.lit(1.0))
+    return features.join(outcome, "loan_id", "left").fillna(0.0, ["defaulted"])
+
+
+def fit_default_risk(histories: dict[str, DataFrame], as_of: dt.date, periods: int = 3) -> PipelineModel:
+    """Learn from the loans active at several days whose outcome is known by ``as_of``, each as it was known then."""
+    examples = None
+    for k in range(1, periods + 1):
+        at = as_of - dt.timedelta(days=k * RISK_DAYS)
+        some = with_outcome(loan_risk_features(histories, at), histories["loans"], at)
+        examples = some if examples is None else examples.unionByName(some)
+    return Pipeline(stages=[
+        VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="defaulted", regParam=0.01, maxIter=50),
-    ])
-    model = pipeline.fit(train.withColumn("defaulted", F.col("defaulted").cast("double")))
-    scored = model.transform(features.where(F.col("label") == "Active"))
-    p = vector_to_array("probability")[1]
-    return scored.select(
-        "loan_id", "customer_id", p.alias("default_probability"),
-        F.when(p >= 0.5, "high").when(p >= 0.2, "medium").otherwise("low").alias("risk_band"),
-    )
+        LogisticRegression(featuresCol="features", labelCol="defaulted", regParam=0.001, maxIter=50),
+    ]).fit(examples)
+
+
+def default_risk_model(histories: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each active loan's chance of defaulting within the next 180 days, with a risk band against the average loan."""
+    scored = fit_default_risk(histories, as_of).transform(loan_risk_features(histories, as_of))
+    chance = vector_to_array("probability")[1]
+    scored = scored.select("loan_id", "customer_id", chance.alias("default_probability"))
+    average = scored.select(F.avg("default_probability")).scalar()
+    band = F.when(F.col("default_probability") >= 2 * average, "high").when(F.col("default_probability") >= average, "medium").otherwise("low")
+    return scored.withColumn("risk_band", band)
 
 
 def collections_forecast(loan_history: DataFrame, payment_history: DataFrame, as_of: dt.date = DEFAULT_AS_OF,

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from compare import assert_same, spark_rows
 from ledgerline import jobs
 from ledgerline.functions.labels import status_label
+from ledgerline.operators.history import build_history
 from ledgerline.plans import analytics
+from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.sources.readers import read_source
+from ledgerline.sources.schemas import LOANS, SOURCES, history_schema
 
 
 def test_every_current_customer_gets_one_segment(spark, small):
@@ -25,19 +29,38 @@ def test_every_current_customer_gets_one_segment(spark, small):
     assert 1 < seg.select("segment").distinct().count() <= 5
 
 
-def test_risk_features_beat_chance_on_held_out_loans(spark):
-    root = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01"
-    lend = jobs.Lending(spark, root)
-    feats = analytics.loan_risk_features(lend.loan_history(), lend.application_history(), lend.payment_history())
-    resolved = feats.where(F.col("label").isin("Paid", "Defaulted")).withColumn("defaulted", F.col("defaulted").cast("double"))
-    train, test = resolved.randomSplit([0.7, 0.3], seed=5)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=analytics.RISK_FEATURES, outputCol="raw", handleInvalid="keep"),
-        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="defaulted", regParam=0.01, maxIter=50),
-    ]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="defaulted").evaluate(model.transform(test))
-    assert auc > 0.6
+def later_loans(histories, as_of):
+    """Loans scored half a year before ``as_of`` by a model that knew no more than that day did, with what came of them."""
+    at = as_of - dt.timedelta(days=analytics.RISK_DAYS)
+    later = analytics.with_outcome(analytics.loan_risk_features(histories, at), histories["loans"], at)
+    return analytics.fit_default_risk(histories, at, periods=2).transform(later)
+
+
+def test_mean_risk_is_near_the_rate_of_later_defaults(spark):
+    histories = jobs.Lending(spark, f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.01").histories()
+    chance, rate = later_loans(histories, dt.date(2024, 1, 31)).select(F.avg(vector_to_array("probability")[1]), F.avg("defaulted")).first()
+    assert rate / 2 < chance < rate * 2
+
+
+def test_risk_model_tells_later_defaults_apart(spark):
+    """Over made-up loans of which the dear ones tend to default."""
+    ensure_checkpoint_dir(spark)
+    rng, first, rows = random.Random(3), dt.date(2022, 1, 1), []
+    for loan in range(1500):
+        rate = rng.uniform(1, 30)
+        row = lambda day, status: (loan, loan, loan, Decimal(1000), Decimal(f"{rate:.4f}"), first, dt.date(2027, 1, 1), status, dt.datetime.combine(day, dt.time(1)))
+        rows.append(row(first, "active"))
+        if rng.random() < (0.8 if rate > 20 else 0.05):
+            rows.append(row(first + dt.timedelta(days=rng.randint(30, 750)), "defaulted"))
+    histories = {name: spark.createDataFrame([], history_schema(name)) for name in SOURCES} | {"loans": build_history(spark.createDataFrame(rows, LOANS), "loans").checkpoint()}
+    assert BinaryClassificationEvaluator(labelCol="defaulted").evaluate(later_loans(histories, dt.date(2024, 1, 31))) > 0.75
+
+
+def test_risk_features_use_nothing_later(spark, small):
+    histories = jobs.Lending(spark, small).histories()
+    at = dt.date(2023, 3, 31)
+    cut = {name: build_history(read_source(spark, small, name).where(F.col("loaded_at") < F.lit(dt.datetime(2023, 4, 1))), name) for name in histories}
+    assert_same(spark_rows(analytics.loan_risk_features(histories, at)), spark_rows(analytics.loan_risk_features(cut, at)))
 
 
 def test_scores_are_probabilities_for_active_loans(spark, small):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.plans import reports
 
 PLANNED = [
     "snapshot_loans", "dim_loan_application", "fct_payment", "mart_loan_performance", "mart_loan_metric",
@@ -32,3 +34,22 @@ def test_scan_reads_only_needed_columns(spark, small):
     plan = _plan(jobs.monthly_collections(spark, small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "loan_id" not in scan.split("ReadSchema")[1]
+
+
+def test_as_of_join_splits_a_customer_with_most_payments(spark, small, tmp_path):
+    """With 70 % of payments on one customer, their partition is dealt to several tasks."""
+    customer = jobs.snapshot_customers(spark, small).where("valid_to is null").first()["customer_id"]
+    payments = jobs.snapshot_payments(spark, small).withColumn("customer_id", F.when(F.crc32("payment_id") % 10 < 7, F.lit(customer)).otherwise(F.col("customer_id")))
+    payments.repartition(12).write.parquet(f"{tmp_path}/payments")
+    low = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2", "spark.sql.shuffle.partitions": "16",
+           "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": "32k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {name: spark.conf.get(name) for name in low}
+    try:
+        for name, value in low.items():
+            spark.conf.set(name, value)
+        joined = reports.payments_with_customer_as_of(spark.read.parquet(f"{tmp_path}/payments"), jobs.snapshot_customers(spark, small))
+        joined.collect()
+        assert "skew=true" in _plan(joined)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
