@@ -113,13 +113,11 @@ def versions_by_day(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, la
 
     Each version is expanded over its own counting range, so no comparison
     is made between a day and a version that does not count on it. Empty
-    days are found by an anti join against the distinct days present, a
-    small aggregate.
+    days are those whose running count is zero, so they cost no second expansion.
     """
     ranges = counting_ranges(dim_loan, first_day, last_day)
     expanded = ranges.select(F.explode(F.sequence("lo", "hi")).alias("date_day"), *cols)
-    present = expanded.select("date_day").distinct()
-    empty = days.select("date_day").join(present, "date_day", "left_anti")
+    empty = loan_day_counts(dim_loan, days, first_day, last_day).where("total_loans = 0").select("date_day")
     for c in cols:
         empty = empty.withColumn(c, F.lit(None).cast(dim_loan.schema[c].dataType))
     return expanded.unionByName(empty)

@@ -4,8 +4,10 @@ Edges are rewritten until each component is a star around its smallest node:
 every node links its larger neighbours to the smallest one it knows, then its
 smaller neighbours likewise. Chains shrink geometrically, so the number of
 rounds grows with the logarithm of the longest one. Both steps are a minimum per
-node (combined map-side) and a join back to the edges, and each round's edges
-are checkpointed to the shared folder, which cuts the lineage.
+node (combined map-side) and a join back to the edges. The minima are
+checkpointed before they are joined: beside a stored table, Spark can split the
+links of a node with very many. Each round's edges are checkpointed too, which
+cuts the lineage.
 """
 
 from __future__ import annotations
@@ -25,9 +27,9 @@ def linked_components(edges: DataFrame) -> DataFrame:
     stars = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     while True:
         both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m")).checkpoint()
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a > b").distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         small = large.join(least, "a").select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"))
         # a node keeps its link to the minimum also where that neighbour did not pass it on
         new = small.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
@@ -44,7 +46,8 @@ def connected_components(pairs: DataFrame, node: str, value: str) -> DataFrame:
     themselves as component.
     """
     pairs = pairs.select(F.col(node).alias("a"), F.col(value).alias("value")).distinct()
-    edges = pairs.join(pairs.groupBy("value").agg(F.min("a").alias("b")), "value").select("a", "b")
+    ensure_checkpoint_dir(pairs.sparkSession)
+    edges = pairs.join(pairs.groupBy("value").agg(F.min("a").alias("b")).checkpoint(), "value").select("a", "b")
     found = linked_components(edges)
     nodes = pairs.select(F.col("a").alias("node")).distinct()
     return nodes.join(found, "node", "left").select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))

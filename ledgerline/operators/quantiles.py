@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ranking import group_keys
+from ledgerline.session import ensure_checkpoint_dir
 
 # Bin widths, coarse to exact, for microsecond durations: hours, seconds, microseconds.
 MICROSECOND_LEVELS = (3_600_000_000, 1_000_000, 1)
@@ -27,14 +28,16 @@ def exact_median(df: DataFrame, by: Sequence[str], value: str,
     """Per group of ``by``: ``n`` and the exact median of the integer column ``value``.
 
     With an even count the median is the mean of the two middle values.
-    ``levels`` are bin widths, each a multiple of the next, ending with 1.
+    ``levels`` are bin widths, each a multiple of the next, ending with 1. The
+    values are stored first, as each level reads them.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     originals = list(by)
     # Non-null stand-ins for the group columns, so a null group joins like any other.
     gcols = group_keys(originals)
     by = list(gcols)
     base = df.where(F.col(value).isNotNull()).select(
-        *originals, *[c.alias(n) for n, c in gcols.items()], F.col(value).cast("long").alias("_v"))
+        *originals, *[c.alias(n) for n, c in gcols.items()], F.col(value).cast("long").alias("_v")).checkpoint()
     sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *[F.first(c).alias(c) for c in originals])
     # The two middle ranks (equal when the count is odd).
     labels = sizes.select(*by, *originals)

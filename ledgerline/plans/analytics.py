@@ -22,6 +22,7 @@ from ledgerline.operators.graph import connected_components
 from ledgerline.operators.history import current_rows, latest_per_key
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters, stratified_sample
 from ledgerline.plans.calendar import DEFAULT_AS_OF, date_spine
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.schemas import SOURCES
 
 LOADING_START = dt.date(2022, 1, 3)
@@ -132,16 +133,19 @@ FEATURES = ["applications", "loans", "active_exposure", "defaulted_loans", "paym
 
 
 def customer_kmeans_segments(features: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
-    """Segment every customer by k-means on standardised (log-scaled) behaviour features."""
-    logged = features.select("customer_id", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in FEATURES])
+    """Segment every customer by k-means on standardised (log-scaled) behaviour features.
+
+    The features are stored once, for every pass of the fit and for the result.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    logged = features.checkpoint().select("*", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(f"log_{c}") for c in FEATURES])
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+        VectorAssembler(inputCols=[f"log_{c}" for c in FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment", maxIter=30),
     ])
     model = pipeline.fit(logged)
-    scored = model.transform(logged).select("customer_id", F.col("segment").cast("int").alias("segment"))
-    return scored.join(features, "customer_id")
+    return model.transform(logged).select("customer_id", F.col("segment").cast("int").alias("segment"), *features.columns[1:])
 
 
 RISK_FEATURES = ["loan_amount", "interest_rate", "term_days", "age_days", "days_left", "applicant_applications", "applicant_rejections",

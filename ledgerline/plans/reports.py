@@ -17,6 +17,7 @@ from ledgerline.functions.labels import fallback_label, status_label
 from ledgerline.functions.periods import fiscal_quarter, fiscal_quarter_name_fy, fiscal_quarter_start, fiscal_year
 from ledgerline.operators.history import current_rows, first_per_key, ignored_edits, latest_per_key, valid_at
 from ledgerline.operators.joins import left_join_spreading_nulls
+from ledgerline.operators.quality import union_all
 from ledgerline.operators.quantiles import exact_median
 from ledgerline.sources.schemas import SOURCES
 
@@ -145,29 +146,21 @@ REFERENCES = (
 def orphan_references(sources: dict[str, DataFrame]) -> DataFrame:
     """References to keys that no row of the parent source has, in any load.
 
-    The distinct referenced values are anti-joined with the distinct parent
-    keys (both one row per id, so no key is hot), and only then are child
-    rows semi-joined to the orphans found.
+    All references are checked at once, so each source is read once as a child and
+    once as a parent. The distinct referenced values are anti-joined with the
+    distinct parent keys (both one row per id, so no key is hot), and only then are
+    child rows semi-joined to the orphans found.
     """
-    frames = []
-    for child, child_key, ref, parent, parent_key in REFERENCES:
-        pairs = (
-            sources[child]
-            .where(F.col(ref).isNotNull())
-            .select(F.col(child_key).cast("string").alias("child_key"), F.col(ref).alias("ref_value"))
-            .distinct()
-        )
-        parents = sources[parent].select(F.col(parent_key).alias("ref_value")).distinct()
-        orphans = pairs.select("ref_value").distinct().join(parents, "ref_value", "left_anti")
-        frames.append(
-            pairs.join(orphans, "ref_value", "left_semi").select(
-                F.lit(child).alias("child"), "child_key", F.lit(ref).alias("ref_column"), "ref_value"
-            )
-        )
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    def references(child: str) -> DataFrame:
+        own = [(key, ref, parent) for name, key, ref, parent, _ in REFERENCES if name == child]
+        found = F.array(*(F.struct(F.lit(ref).alias("ref_column"), F.lit(parent).alias("parent"), F.col(ref).alias("ref_value")) for _, ref, parent in own))
+        return sources[child].select(F.lit(child).alias("child"), F.col(own[0][0]).cast("string").alias("child_key"), F.inline(found)).where("ref_value is not null")
+
+    pairs = union_all([references(child) for child in dict.fromkeys(r[0] for r in REFERENCES)]).distinct()
+    keys = dict.fromkeys((parent, key) for *_, parent, key in REFERENCES)
+    parents = union_all([sources[parent].select(F.lit(parent).alias("parent"), F.col(key).alias("ref_value")) for parent, key in keys]).distinct()
+    orphans = pairs.select("parent", "ref_value").distinct().join(parents, ["parent", "ref_value"], "left_anti")
+    return pairs.join(orphans, ["parent", "ref_value"], "left_semi").select("child", "child_key", "ref_column", "ref_value")
 
 
 def history_integrity(history: DataFrame, name: str) -> DataFrame:
