@@ -89,6 +89,15 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy()).astype(np.float64)
 
 
+def without_copies(frame: pd.DataFrame) -> pd.DataFrame:
+    """The rows of one leaf or partition, each number with the same vector once."""
+    again = frame["id"].duplicated(keep=False)
+    if not again.any():
+        return frame
+    names = frame.loc[again, "id"].astype(str) + " " + frame.loc[again, "x"].map(lambda x: np.asarray(x).tobytes().hex())
+    return frame.drop(index=names.index[names.duplicated()])
+
+
 def nearest_rows(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, among=None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each query, places and exact distances of its k nearest vectors, ties to the smaller id, itself left out.
 
@@ -138,11 +147,12 @@ def calibrated_visits(rows: DataFrame, tree: Tree, trials: pd.DataFrame, k: int,
     def local(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
+                frame = without_copies(frame)
                 vectors, ids = _matrix(frame["x"]), frame["id"].to_numpy()
                 for q, (near, far) in enumerate(nearest_rows(queries, names, vectors, ids, k)):
                     yield pd.DataFrame({"q": q, "id": ids[near], "leaf": frame["leaf"].to_numpy()[near], "score": far})
 
-    found = rows.mapInPandas(local, "q long, id long, leaf long, score double")
+    found = rows.mapInPandas(local, "q long, id long, leaf long, score double").distinct()
     best = Window.partitionBy("q").orderBy("score", "id")
     true = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("q", "leaf").toPandas()
     if true.empty:
@@ -160,7 +170,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, vec_id: str = "vec_id", emb
     hash, and its visits are calibrated on ``trials`` vectors to the given recall.
     Vectors without a number, null, zero, of unusual length, or with null or
     non-finite components take no part. Rows with a query's own number are not its
-    neighbours. A table with too few vectors gives as many neighbours as there are.
+    neighbours, and equal rows count once. A table with too few vectors gives as many neighbours as there are.
     """
     spark = vectors.sparkSession
     rows = usable(vectors, vec_id, embedding)
@@ -207,6 +217,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, vec_id: str = "vec_id", emb
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(left) and len(right):
+            right = without_copies(right)
             ids, names = right["id"].to_numpy(), left["id"].to_numpy()
             leaves, place = np.unique(right["leaf"].to_numpy(), return_inverse=True)
             seen = [np.isin(leaves, x) for x in left["visited"]]

@@ -36,3 +36,11 @@ def test_few_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], schema), F.lit(True)).count() == 0
     got = nearest_neighbours(spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0])], schema), F.col("id") == 1).orderBy("rank").collect()
     assert [(r.vec_id, round(r.score, 6)) for r in got] == [(2, 0.0), (3, 1.414214)]
+
+
+def test_repeated_rows_count_once(spark):
+    rng = np.random.default_rng(13)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 8)))]
+    search = lambda rows: nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") % 20 == 0, recall=1.0).collect()
+    once, often = search(rows), search(rows * 4)
+    assert len(once) == 200 and sorted(often) == sorted(once)
