@@ -25,8 +25,8 @@ LEAST_SPREAD = (0.3, 0.03, 0.5, 0.05)
 #: Words of usual length (5) added to each text, so that a short one may stray further.
 USUAL_WORDS = 20
 SIZE = len(LEAST_SPREAD)
-#: Parts that each group is dealt into, so that a large one's rows meet its estimate in many tasks.
-DEALT = 64
+#: Groups of more rows than this, and than a thousandth of all, are dealt into parts of that size.
+LEAST_PART = 1000
 ESTIMATE = "place string, centre array<double>, inverse array<double>, size double, n long, rows long"
 
 
@@ -56,22 +56,41 @@ def _estimates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"place": frame["place"], "centre": list(centre), "inverse": list(np.linalg.inv(spread).reshape(-1, SIZE**2)), "size": np.linalg.slogdet(spread)[1], "n": frame["n"], "rows": frame["rows"]})
 
 
-def _to_every_part(groups: DataFrame) -> DataFrame:
-    """A table with a row for each group, repeated for each part of the group."""
-    return groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(DEALT - 1))))
+def large_groups(rows: DataFrame, total: int) -> DataFrame:
+    """(place, parts) of the places that hold too many of the rows for one task.
+
+    Rows are given once for each of their places (three). A large place holds over a
+    thousandth of the table, so there are some 3000 at most, whatever its size: few
+    enough to broadcast.
+    """
+    size = max(LEAST_PART, total // 1000)
+    counted = rows.groupBy("place").agg(F.count("*").alias("n")).where(F.col("n") > size)
+    return stored(counted.select("place", F.ceil(F.col("n") / size).alias("parts")))
+
+
+def _with_part(rows: DataFrame, large: DataFrame) -> DataFrame:
+    """Deal the rows of large places by their ``number``, so that they meet the place's estimate in many tasks."""
+    parts = rows.join(F.broadcast(large), "place", "left")
+    return parts.withColumn("part", F.pmod("number", F.coalesce("parts", F.lit(1)))).drop("parts", "number")
+
+
+def _to_every_part(groups: DataFrame, large: DataFrame) -> DataFrame:
+    """A table with a row for each place, repeated for each part of the place."""
+    last = F.coalesce(F.col("parts"), F.lit(1)) - 1
+    return groups.join(F.broadcast(large), "place", "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("parts")
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
+def robust_estimates(vectors: DataFrame, large: DataFrame) -> DataFrame:
     """Centre, inverse covariance and ``rows`` of each ``place`` by concentration steps over its vectors x, dealt into parts."""
     middle = vectors.groupBy("place").agg(*(F.percentile_approx(F.col("x")[i], 0.5, 1000).alias(f"m{i}") for i in range(SIZE)), F.count("*").alias("n"))
     start = [float(i == j) / LEAST_SPREAD[i] ** 2 for i in range(SIZE) for j in range(SIZE)]
     now = stored(middle.select("place", F.array(*(f"m{i}" for i in range(SIZE))).alias("centre"), F.array(*map(F.lit, start)).alias("inverse"), F.lit(float("inf")).alias("size"), "n", F.col("n").alias("rows")))
     while True:
-        measured = vectors.join(_to_every_part(now.select("place", "centre", "inverse")), ["place", "part"]).select("place", "part", "x", _distance().alias("d"))
+        measured = vectors.join(_to_every_part(now.select("place", "centre", "inverse"), large), ["place", "part"]).select("place", "part", "x", _distance().alias("d"))
         half = measured.groupBy("place").agg(F.percentile_approx("d", 0.5, 1000).alias("half"), F.count("*").alias("rows"))
         x = F.col("x")
         sums = [F.sum(x[i]).alias(f"s{i}") for i in range(SIZE)] + [F.sum(x[i] * x[j]).alias(f"s{i}{j}") for i in range(SIZE) for j in range(SIZE)]
-        near = measured.join(_to_every_part(half), ["place", "part"]).where("d <= half").groupBy("place").agg(F.count("*").alias("n"), F.max("rows").alias("rows"), *sums)
+        near = measured.join(_to_every_part(half, large), ["place", "part"]).where("d <= half").groupBy("place").agg(F.count("*").alias("n"), F.max("rows").alias("rows"), *sums)
         new = stored(near.mapInPandas(_estimates, ESTIMATE))
         shrunk = new.join(now.select("place", F.col("size").alias("before")), "place").where("size < before - 0.01")
         if shrunk.isEmpty():
@@ -93,16 +112,17 @@ def judge_quality(docs: DataFrame, text: str = "text", groups: tuple[str, str] =
     own; input columns with a result's name are replaced.
     """
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    part = F.pmod(F.monotonically_increasing_id(), F.lit(DEALT)).cast("int")
-    made = stored(with_statistics(docs, text).withColumns({"base_failed": base_failed, "part": part}))
+    made = stored(with_statistics(docs, text).withColumns({"base_failed": base_failed, "number": F.monotonically_increasing_id()}))
     names = [F.col(f"row.`{g}`").cast("string") for g in groups]
     places = [F.to_json(F.struct(F.lit(k).alias("k"), *(n.alias(f"g{i}") for i, n in enumerate(names[:k])))) for k in (2, 1, 0)]
-    passed = made.where("not base_failed").select("part", measures().alias("x"), F.explode(F.array(*places)).alias("place"))
-    found = robust_estimates(passed)
+    large = large_groups(made.select(F.explode(F.array(*places)).alias("place")), made.count())
+    passed = made.where("not base_failed").select("number", measures().alias("x"), F.explode(F.array(*places)).alias("place"))
+    found = robust_estimates(_with_part(passed, large), large)
     out = made.withColumn("x", measures())
     for k, place in enumerate(places):
-        own = _to_every_part(found.select(F.col("place").alias("own_place"), F.struct("centre", "inverse", "rows").alias(f"own{k}")))
-        out = out.withColumn("own_place", place).join(own, ["own_place", "part"], "left").drop("own_place")
+        own = _to_every_part(found.select("place", F.struct("centre", "inverse", "rows").alias(f"own{k}")), large)
+        out = _with_part(out.withColumns({"place": place, "same": F.col("number")}), large).join(own, ["place", "part"], "left")
+        out = out.withColumnRenamed("same", "number").drop("place", "part")
     off = _distance("own2.")
     for own in ("own1", "own0"):
         share = F.least(F.col(f"{own}.rows") / least_rows, F.lit(1.0))

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from ledgerline.llm import quality_rules
 from ledgerline.llm.quality_rules import judge_quality
 from ledgerline.llm.text_statistics import statistics
 
@@ -57,3 +58,56 @@ def test_empty_and_tiny_tables(spark):
     assert judge_quality(spark.createDataFrame([], schema)).count() == 0
     assert judge_quality(spark.createDataFrame([(1, None, None, None)], schema).repartition(1)).first().kept is False
     assert judge_quality(spark.createDataFrame([(1, "a b c d e f g h i j k", None, None)], schema)).first().kept is True
+
+
+def plain_verdicts(rows, distance=7.0, least_rows=20):
+    """The outlier verdict of each (number, text, lang, source) with all rows in memory: estimates by numpy, one group after the other."""
+    least = np.square(quality_rules.LEAST_SPREAD)
+    vectors = {}
+    for i, text, *_ in rows:
+        n, chars, symbols, lines, again = simple_statistics(text)
+        vectors[i] = np.array([(chars + 100) / (n + 20), np.sqrt(symbols / max(chars, 1)), np.log1p(lines), again / max(n, 1)])
+    places = {i: [(lang, source), (lang,), ()] for i, _, lang, source in rows}
+    members = {place: np.stack([vectors[i] for i in vectors if place in places[i]]) for own in places.values() for place in own}
+    middle = lambda x: np.sort(x, axis=0)[(len(x) - 1) // 2]
+    far = lambda x, centre, inverse: np.einsum("...i,ij,...j", x - centre, inverse, x - centre)
+    now = {place: (middle(x), np.diag(1 / least), np.inf) for place, x in members.items()}
+    shrunk = True
+    while shrunk:
+        shrunk = False
+        for place, x in members.items():
+            centre, inverse, size = now[place]
+            d = far(x, centre, inverse)
+            near = x[d <= middle(d)]
+            spread = np.cov(near.T, bias=True) * 3 + np.diag(least)
+            now[place] = near.mean(axis=0), np.linalg.inv(spread), np.linalg.slogdet(spread)[1]
+            shrunk |= bool(now[place][2] < size - 0.01)
+    kept = {}
+    for i, own in places.items():
+        off = far(vectors[i], *now[()][:2])
+        for place in (own[1], own[0]):
+            share = min(len(members[place]) / least_rows, 1)
+            off = share * far(vectors[i], *now[place][:2]) + (1 - share) * off
+        kept[i] = bool(off <= distance**2)
+    return kept
+
+
+def test_verdicts_equal_plain_estimates_however_groups_are_dealt(spark, monkeypatch):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=rng.choice([2, 3, 4, 5, 6, 7, 8]))) for _ in range(3000)]
+    rows = []
+    for i in range(900):
+        joint = rng.choice([" "] * 8 + [" | ", " # ", "\n"])
+        text = joint.join(rng.choices([w * rng.choice([1, 1, 1, 4]) for w in words[:: rng.choice([1, 7])]], k=rng.randint(30, 200)))
+        rows.append((i, text, rng.choice(["en", "de"]), "big" if i % 3 else f"s{i % 40}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    expected = plain_verdicts(rows)
+    assert 0 < sum(expected.values()) < len(expected)
+    for part in (1000, 50):
+        monkeypatch.setattr(quality_rules, "LEAST_PART", part)
+        assert {r.doc_id: r.kept or r.base_failed for r in judge_quality(docs).collect()} == {i: kept or judged_failed(text) for (i, text, *_), kept in zip(rows, expected.values(), strict=True)}
+
+
+def judged_failed(text):
+    n, *_, again = simple_statistics(text)
+    return n < 10 or 100 * again > 20 * n
