@@ -16,33 +16,64 @@ equals the previous row of the key in its compared columns. So one window per
 key, ordered by load, finds every opening row of any number of loads at once,
 and the result equals applying those loads one at a time.
 
-Rows of one key within one load are identical copies, so each key and load
-is first reduced to one row. The reduction is combined map-side, so even a
-row delivered millions of times moves once per task, and the window then
-holds at most one row per key and load. Deduplicating on the key and load
-(rather than on whole rows) lets columns a caller never uses be pruned from
-the scan.
+Rows of one key within one load are identical copies. A copy never opens a
+version, so it does no harm to the result, only to the task that a row delivered
+millions of times would fill. Each key and load is therefore first reduced to one
+row, combined map-side. That costs two sorts and a shuffle of all rows; a caller
+that knows which keys come so often (`often_delivered`) has only those reduced.
+Deduplicating on the key and load (rather than on whole rows) lets columns a
+caller never uses be pruned from the scan.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.sources.schemas import SOURCES, SourceSpec
 
+#: Keys are counted in so many groups by their hash; a group with more rows than this has its copies removed first.
+KEY_GROUPS = 65_536
+OFTEN_ROWS = 1_000_000
+
+
+def key_group(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)).cast("int")
+
+
+def often_delivered(batch: DataFrame, source: str, rows: int = OFTEN_ROWS) -> tuple[object, int, list[int]]:
+    """The last load in ``batch``, its number of rows, and the groups of keys with more than ``rows``, from one small aggregate."""
+    groups = batch.groupBy(key_group(SOURCES[source].key).alias("group")).agg(F.count(F.lit(1)).alias("n"), F.max("loaded_at").alias("last"))
+    often = F.collect_list(F.when(F.col("n") > rows, F.col("group")))
+    return tuple(groups.agg(F.max("last"), F.coalesce(F.sum("n"), F.lit(0)), often).first())
+
+
+def _without_copies(rows: DataFrame, key: str, often: Sequence[int] | None) -> DataFrame:
+    """One row per key and load, at least in the groups of keys that are delivered ``often`` (None: in all)."""
+    if often is None:
+        return rows.dropDuplicates([key, "loaded_at"])
+    if not often:
+        return rows
+    among = key_group(key).isin(*often)
+    return rows.where(~among).unionByName(rows.where(among).dropDuplicates([key, "loaded_at"]))
+
 
-def _ordered_rows(history: DataFrame | None, batch: DataFrame, spec: SourceSpec) -> tuple[DataFrame, Window]:
+def _ordered_rows(history: DataFrame | None, batch: DataFrame, spec: SourceSpec, often: Sequence[int] | None = None,
+                  deal: Callable[[DataFrame], DataFrame] | None = None) -> tuple[DataFrame, Window]:
     """Open versions of ``history`` followed by the batch rows, per key."""
     cols = spec.schema.fieldNames()
-    rows = batch.select(*cols).where(F.col(spec.key).isNotNull()).dropDuplicates([spec.key, "loaded_at"]).withColumns(
+    rows = _without_copies(batch.select(*cols).where(F.col(spec.key).isNotNull()), spec.key, often).withColumns(
         {"valid_from": F.lit(None).cast("timestamp_ntz"), "_state": F.lit(0)}
     )
     if history is not None:
         state = history.where(F.col("valid_to").isNull()).select(*cols, "valid_from").withColumn("_state", F.lit(1))
         rows = state.unionByName(rows)
-    w = Window.partitionBy(spec.key).orderBy(F.col("_state").desc(), F.col("loaded_at"))
-    return rows, w
+    by = [spec.key]
+    if deal is not None:
+        rows, by = deal(rows), ["_slot", spec.key]
+    return rows, Window.partitionBy(*by).orderBy(F.col("_state").desc(), F.col("loaded_at"))
 
 
 def _differs(cols: tuple[str, ...], w: Window) -> Column:
@@ -71,19 +102,21 @@ def _opening_flags(rows: DataFrame, w: Window, spec: SourceSpec) -> DataFrame:
     )
 
 
-def apply_loads(history: DataFrame | None, batch: DataFrame, source: str) -> DataFrame:
+def apply_loads(history: DataFrame | None, batch: DataFrame, source: str, often: Sequence[int] | None = None,
+                deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The history after applying every load in ``batch``, in ``loaded_at`` order.
 
     ``history`` is the history as it stood before these loads (None for the
     first run); ``batch`` holds only loads later than those already applied.
-    Closed versions pass through without a shuffle.
+    Closed versions pass through without a shuffle. With the groups of keys that
+    come ``often`` only those have their copies removed first. ``deal`` shuffles the
+    rows by a column ``_slot`` that follows from the key; the result stays so dealt.
     """
     spec = SOURCES[source]
-    rows, w = _ordered_rows(history, batch, spec)
+    rows, w = _ordered_rows(history, batch, spec, often, deal)
     flagged = _opening_flags(rows, w, spec)
     versions = flagged.where((F.col("_state") == 1) | F.col("_opens"))
-    vw = Window.partitionBy(spec.key).orderBy(F.col("_state").desc(), F.col("loaded_at"))
-    rebuilt = versions.withColumn("valid_to", F.lead("valid_from").over(vw)).drop("_state", "_opens")
+    rebuilt = versions.withColumn("valid_to", F.lead("valid_from").over(w)).drop("_state", "_opens")
     cols = spec.schema.fieldNames() + ["valid_from", "valid_to"]
     rebuilt = rebuilt.select(*cols)
     if history is None:

@@ -11,15 +11,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import DEFAULT_RUN_TS, with_audit
-from ledgerline.operators.history import apply_loads
+from ledgerline.operators.history import apply_loads, often_delivered
 from ledgerline.plans.warehouse import admitted_versions, fct_payment_full_refresh, payment_rows
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES, history_schema
-from ledgerline.sources.sinks import PartStore, TableStore, upsert
+from ledgerline.sources.sinks import PartStore, TableStore
 
 
 class HistoryStore:
@@ -41,12 +41,13 @@ class HistoryStore:
     def apply(self, batch: DataFrame, tag: dict | None = None) -> bool:
         """Apply the loads of ``batch`` newer than the last applied one; False if none were new."""
         new = loads_between(batch, after=self.last_load())
-        last, rows = new.agg(F.max("loaded_at"), F.count(F.lit(1))).first()
+        last, rows, often = often_delivered(new, self.source)
         if last is None:
             return False
         touched = self.table.touched(new.where(F.col(self.table.key).isNotNull()))
-        result = apply_loads(self.table.read(touched, settled=False), new, self.source)
-        self.table.commit(result, touched, {**(tag or {}), "last_load": str(last)}, settled=F.col("valid_to").isNotNull(), expected=rows)
+        count = self.table.count(rows)
+        result = apply_loads(self.table.read(touched, settled=False), new, self.source, often, lambda df: self.table.deal(df, count))
+        self.table.commit(result, touched, {**(tag or {}), "last_load": str(last)}, settled=F.col("valid_to").isNotNull(), part_count=count, dealt=True)
         return True
 
 
@@ -74,17 +75,27 @@ class FactStore:
         new = loads_between(history.changes(since)[1], after=meta.get("last_load"), through=through)
         prior_max = meta.get("max_date")
         created = min(filter(None, [meta.get("created"), str(run_ts)]))
-        admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days))
+        count = history.meta()["part_count"]
+        # shuffled as they are in the source: the hashed ids added after that are most of a row's bytes
+        admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days, deal=lambda df: history.deal(df, count)))
         admitted = with_audit(admitted, run_ts, created_at=F.lit(created).cast("timestamp_ntz"))
         touched = history.moved(since) if meta else None
-        merged = upsert(self.table.read(touched), admitted, [self.table.key])
+        merged = self._merged(self.table.read(touched), admitted, count)
         top = new.agg(F.max("payment_date")).first()[0]
         self.table.commit(merged, touched, {
             **(tag or {}), "last_load": through, "history_version": history.version(), "created": created,
             "max_date": max((d for d in (prior_max, top and str(top)) if d), default=None),
-        }, part_count=history.meta()["part_count"])
+        }, part_count=count, dealt=True)
         return True
 
+    def _merged(self, stored: DataFrame | None, admitted: DataFrame, count: int) -> DataFrame:
+        """`upsert` by payment in one shuffle, which also deals the rows for writing."""
+        if stored is None:
+            return admitted
+        both = self.table.deal(stored.withColumn("_new", F.lit(0)).unionByName(admitted.withColumn("_new", F.lit(1))), count)
+        newer = F.lead("_new").over(Window.partitionBy("_slot", self.table.key).orderBy("_new"))
+        return both.withColumn("_newer", newer).where("_newer is null").select(*admitted.columns)
+
     def refreshed(self, payment_history: HistoryStore, run_ts: dt.datetime) -> tuple[int, dict]:
         """Write the fact anew from every open payment version, to be committed by the caller with the returned metadata."""
         history = payment_history.table

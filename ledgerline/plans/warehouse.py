@@ -8,6 +8,7 @@ time so results are reproducible.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -180,25 +181,26 @@ def _versions_with_marks(versions: DataFrame, prior_max=None, lookback_days: int
     return versions.join(F.broadcast(marks), "loaded_at", "left")
 
 
-def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: int = 0,
-                      rows: DataFrame | None = None) -> DataFrame:
+def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: int = 0, rows: DataFrame | None = None,
+                      deal: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Payment versions the incremental fact takes in, newest per payment.
 
     ``new_versions`` are the versions opened by the loads being run (all of
     them for a first load). A version enters the fact in the run of the load
     that opened it when its date is on or after that run's mark; the mark only
     grows, so a version missed then is missed for good, and a payment keeps
-    its newest admitted version, exactly as upserting load by load would.
+    its newest admitted version, exactly as upserting load by load would. ``deal``
+    shuffles them by a column ``_slot`` that follows from the payment's number.
     """
     admitted = _versions_with_marks(new_versions, prior_max, lookback_days, rows).where(
         F.col("mark").isNull() | (F.col("payment_date") >= F.col("mark"))
     )
-    cols = list(new_versions.columns)
-    return (
-        admitted.groupBy("payment_id")
-        .agg(F.max_by(F.struct(*cols), F.col("valid_from")).alias("_v"))
-        .select(*[F.col(f"_v.{c}").alias(c) for c in cols])
-    )
+    by = ["payment_id"]
+    if deal is not None:
+        admitted, by = deal(admitted), ["_slot", "payment_id"]
+    # A payment has no more versions than there are loads, so each window is small.
+    later = F.lead(F.lit(1)).over(Window.partitionBy(*by).orderBy("valid_from"))
+    return admitted.withColumn("_later", later).where("_later is null").select(*new_versions.columns)
 
 
 def fct_payment(

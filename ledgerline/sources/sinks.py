@@ -21,6 +21,8 @@ from pyspark.sql import types as T
 MARKER = "_ledger.json"
 #: Part number of rows that never change again.
 SETTLED = -1
+#: A part's rows are dealt over up to so many tasks, each of which writes a file of it.
+SLOTS = 8
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -190,6 +192,16 @@ class PartStore:
     def _part(self, count: int) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(count)).cast("int")
 
+    def count(self, expected: int = 0) -> int:
+        """Number of parts; until the table has parts it follows from the ``expected`` rows."""
+        return self.meta().get("part_count") or expected // self.part_rows + 1
+
+    def deal(self, rows: DataFrame, count: int) -> DataFrame:
+        """Shuffle rows by ``_slot``, a number that follows from the key, so that `write` needs no shuffle for ``count`` parts."""
+        slots = count * SLOTS
+        rows = rows.withColumn("_slot", self._part(slots))
+        return rows.repartition(slots, "_slot") if count > 1 else rows.repartition("_slot")
+
     def _read(self, meta: dict, parts: list[int], settled: list[int]) -> DataFrame:
         schema = T.StructType.fromJson(meta["schema"])
         paths = [f"v{meta['parts'][str(k)]:06d}/part={k}" for k in parts if str(k) in meta["parts"]] + [f"v{n:06d}/part={SETTLED}" for n in settled]
@@ -222,20 +234,22 @@ class PartStore:
         gone = [int(k) for k in before.get("parts", {}) if k not in now["parts"]]
         return self._read(before, moved + gone, []) if before else None, self._read(now, moved, [n for n in now["settled"] if n > since])
 
-    def write(self, rows: DataFrame, touched: list[int] | None, settled: Column | None = None, expected: int = 0, part_count: int | None = None) -> tuple[int, dict]:
+    def write(self, rows: DataFrame, touched: list[int] | None, settled: Column | None = None, expected: int = 0, part_count: int | None = None,
+              dealt: bool = False) -> tuple[int, dict]:
         """Write the touched parts' full content (all parts for None) as a version that is not yet committed.
 
         Returns its number and the metadata to `mark` it with. Until the table
         has parts, their number follows from the ``expected`` rows, unless given.
+        Rows are shuffled by part first, unless they come from `deal`.
         """
         meta = self.meta()
-        count = part_count or meta.get("part_count") or expected // self.part_rows + 1
+        count = part_count or self.count(expected)
         n = self.versions.next_number()
         part = self._part(count) if settled is None else F.when(settled, SETTLED).otherwise(self._part(count))
-        dealt = rows.withColumn("part", part)
-        if count > 1:
-            dealt = dealt.hint("rebalance", "part")  # else each task would write a file for every part
-        dealt.write.partitionBy("part").mode("errorifexists").parquet(f"{self.versions.root}/v{n:06d}")
+        parted = rows.withColumn("part", part)
+        if count > 1 and not dealt:
+            parted = parted.hint("rebalance", "part")  # else each task would write a file for every part
+        parted.write.partitionBy("part").mode("errorifexists").parquet(f"{self.versions.root}/v{n:06d}")
         written = {int(name.removeprefix("part=")) for name in self.versions.folders(n) if name.startswith("part=")}
         kept = {} if touched is None else {k: v for k, v in meta.get("parts", {}).items() if int(k) not in touched}
         parts = kept | {str(k): n for k in sorted(written - {SETTLED})}

@@ -7,8 +7,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from ledgerline.operators.history import build_history
-from ledgerline.plans.incremental import HistoryStore
+from ledgerline.operators.history import apply_loads, build_history, often_delivered
+from ledgerline.plans.incremental import FactStore, HistoryStore
+from ledgerline.plans.warehouse import fct_payment
 from ledgerline.sources.readers import read_source
 from ledgerline.sources.sinks import TableStore, upsert
 
@@ -44,6 +45,38 @@ def test_history_store_steps_equal_one_pass(spark, small):
     assert spark_rows(store.read()) == spark_rows(build_history(loans, "loans"))
 
 
+def test_many_parts_equal_one_pass(spark, small):
+    """Histories and fact, taken in by steps that touch several parts."""
+    payments = read_source(spark, small, "payments")
+    loads = [r[0] for r in payments.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history, fact = HistoryStore(spark, f"{root}/history", "payments", part_rows=payments.count() // 2), FactStore(spark, f"{root}/fact")
+    for load in (loads[len(loads) // 2], loads[-1]):
+        assert history.apply(payments.where(F.col("loaded_at") <= F.lit(load))) and fact.run(history)
+    assert history.table.meta()["part_count"] > 1
+    whole = build_history(payments, "payments")
+    assert spark_rows(history.read()) == spark_rows(whole)
+    assert spark_rows(fact.read().drop("model_metadata")) == spark_rows(fct_payment(whole).drop("model_metadata"))
+
+
+def test_stored_history_shuffles_rows_once(spark, small):
+    payments = read_source(spark, small, "payments")
+    table = HistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "payments").table
+    last, rows, often = often_delivered(payments, "payments")
+    assert rows == payments.count() and often == []
+    plan = apply_loads(None, payments, "payments", often, lambda df: table.deal(df, 3))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
+
+
+def test_rows_delivered_often_are_reduced_first(spark, small):
+    payments = read_source(spark, small, "payments").limit(300).cache()
+    hot = payments.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n")
+    batch = payments.unionByName(hot)
+    often = often_delivered(batch, "payments", rows=1000)[2]
+    assert len(often) == 1
+    assert spark_rows(apply_loads(None, batch, "payments", often)) == spark_rows(build_history(payments, "payments"))
+
+
 def test_append_store_keeps_only_committed_parts(spark):
     from ledgerline.sources.sinks import AppendStore
 
