@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.labels import label_is, status_label
 from ledgerline.operators.daily import counting_ranges
 from ledgerline.operators.graph import connected_components
-from ledgerline.operators.history import current_rows, latest_per_key
+from ledgerline.operators.history import current_rows
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters, stratified_sample
 from ledgerline.plans.calendar import DEFAULT_AS_OF, date_spine
 from ledgerline.session import ensure_checkpoint_dir
@@ -154,13 +154,23 @@ RISK_FEATURES = ["loan_amount", "interest_rate", "term_days", "age_days", "days_
 RISK_DAYS = 180
 
 
+def known_at(history: DataFrame, key: str, end: dt.datetime) -> DataFrame:
+    """The version of each key that was open after the loads up to ``end``.
+
+    The shuffle under it doesn't depend on ``end``, so one serves several moments of a query.
+    """
+    replaced = F.lead("loaded_at").over(Window.partitionBy(key).orderBy("valid_from"))
+    known = history.withColumn("_replaced", replaced).where((F.col("loaded_at") <= F.lit(end)) & (F.col("_replaced").isNull() | (F.col("_replaced") > F.lit(end))))
+    return known.drop("_replaced")
+
+
 def loan_risk_features(histories: dict[str, DataFrame], at: dt.date) -> DataFrame:
     """What was known at the end of a day about each loan active then: terms, applicant and payments, nothing later.
 
     Each record counts in the version that was open after that day's loads.
     """
     end = dt.datetime.combine(at, dt.time.max)
-    known = {name: latest_per_key(history.where(F.col("loaded_at") <= F.lit(end)), [SOURCES[name].key], ["valid_from"]) for name, history in histories.items()}
+    known = {name: known_at(history, SOURCES[name].key, end) for name, history in histories.items()}
     days = lambda since: F.datediff(F.lit(at), since).cast("double")
     number = lambda condition: F.count_if(condition).cast("double")
     loans = known["loans"].withColumn("label", status_label("status", "loans"))
@@ -189,7 +199,11 @@ def with_outcome(features: DataFrame, loan_history: DataFrame, at: dt.date, days
 
 
 def fit_default_risk(histories: dict[str, DataFrame], as_of: dt.date, periods: int = 3) -> PipelineModel:
-    """Learn from the loans active at several days whose outcome is known by ``as_of``, each as it was known then."""
+    """Learn from the loans active at several days whose outcome is known by ``as_of``, each as it was known then.
+
+    The examples are stored once, for every pass of the fit.
+    """
+    ensure_checkpoint_dir(histories["loans"].sparkSession)
     examples = None
     for k in range(1, periods + 1):
         at = as_of - dt.timedelta(days=k * RISK_DAYS)
@@ -199,7 +213,7 @@ def fit_default_risk(histories: dict[str, DataFrame], as_of: dt.date, periods: i
         VectorAssembler(inputCols=RISK_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="defaulted", regParam=0.001, maxIter=50),
-    ]).fit(examples)
+    ]).fit(examples.checkpoint())
 
 
 def default_risk_model(histories: dict[str, DataFrame], as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

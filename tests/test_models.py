@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, spark_rows
 from ledgerline import jobs
 from ledgerline.functions.labels import status_label
-from ledgerline.operators.history import build_history
+from ledgerline.operators.history import build_history, latest_per_key
 from ledgerline.plans import analytics
 from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.readers import read_source
@@ -56,6 +56,17 @@ def test_risk_model_tells_later_defaults_apart(spark):
     assert BinaryClassificationEvaluator(labelCol="defaulted").evaluate(later_loans(histories, dt.date(2024, 1, 31))) > 0.75
 
 
+def test_known_versions_of_several_days_share_a_shuffle(spark, small):
+    history = jobs.Lending(spark, small).loan_history()
+    moments = [dt.datetime(2022, 9, 1), dt.datetime(2023, 6, 1), dt.datetime(2024, 1, 31)]
+    known = [analytics.known_at(history, "loan_id", at) for at in moments]
+    for at, versions in zip(moments, known, strict=True):
+        assert spark_rows(versions) == spark_rows(latest_per_key(history.where(F.col("loaded_at") <= F.lit(at)), ["loan_id"], ["valid_from"]))
+    both = known[0].unionByName(known[1]).unionByName(known[2])
+    both.collect()
+    assert both._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("ReusedExchange") == 2
+
+
 def test_risk_features_use_nothing_later(spark, small):
     histories = jobs.Lending(spark, small).histories()
     at = dt.date(2023, 3, 31)
