@@ -108,14 +108,19 @@ def loan_day_counts(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, la
 
 
 def versions_by_day(dim_loan: DataFrame, days: DataFrame, first_day: dt.date, last_day: dt.date,
-                    cols: tuple[str, ...]) -> DataFrame:
+                    cols: tuple[str, ...], task_rows: int = 10_000_000) -> DataFrame:
     """One row per day and counting version; a day with none gets one row of nulls.
 
     Each version is expanded over its own counting range, so no comparison
     is made between a day and a version that does not count on it. Empty
     days are those whose running count is zero, so they cost no second expansion.
+    A version becomes hundreds of rows, so versions are first dealt over as many
+    tasks as their days need, about ``task_rows`` each.
     """
-    ranges = counting_ranges(dim_loan, first_day, last_day)
+    ranges = counting_ranges(dim_loan, first_day, last_day).select("lo", "hi", *cols)
+    total = ranges.agg(F.sum(F.datediff("hi", "lo") + 1)).first()[0] or 0
+    if total > task_rows:
+        ranges = ranges.repartition(total // task_rows + 1)
     expanded = ranges.select(F.explode(F.sequence("lo", "hi")).alias("date_day"), *cols)
     empty = loan_day_counts(dim_loan, days, first_day, last_day).where("total_loans = 0").select("date_day")
     for c in cols:

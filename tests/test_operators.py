@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
+from ledgerline.operators.daily import versions_by_day
 from ledgerline.operators.ranking import row_number_by
 from ledgerline.plans import analytics
 from ledgerline.sources.readers import read_source
@@ -190,3 +191,15 @@ def test_exact_median_equals_sorting(spark):
     for g in ["a", "b", "c", None]:
         vals = [v for k, v in rows if k == g]
         assert got[g] == (len(vals), float(statistics.median(vals)))
+
+
+def test_versions_are_dealt_over_tasks_by_their_days(spark):
+    """Ten loans of a thousand days each, in one partition."""
+    first, last = dt.date(2020, 1, 1), dt.date(2022, 9, 26)
+    loans = spark.range(10).coalesce(1).selectExpr(
+        "id", "timestamp_ntz'2020-01-01' valid_from", "timestamp_ntz'9999-12-31' valid_to",
+        "date'2020-01-01' disbursement_date", "date'2030-01-01' maturity_date", "'Active' loan_status")
+    days = spark.sql("select explode(sequence(date'2020-01-01', date'2022-09-26')) date_day")
+    out = versions_by_day(loans, days, first, last, ("id",), task_rows=2000)
+    per_task = [r[0] for r in out.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(per_task) == 10_000 and max(per_task) <= 4000
