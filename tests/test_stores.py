@@ -50,7 +50,7 @@ def test_many_parts_equal_one_pass(spark, small):
     payments = read_source(spark, small, "payments")
     loads = [r[0] for r in payments.select("loaded_at").distinct().orderBy("loaded_at").collect()]
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    history, fact = HistoryStore(spark, f"{root}/history", "payments", part_rows=payments.count() // 2), FactStore(spark, f"{root}/fact")
+    history, fact = HistoryStore(spark, f"{root}/history", "payments", part_rows=payments.count() // 4), FactStore(spark, f"{root}/fact")
     for load in (loads[len(loads) // 2], loads[-1]):
         assert history.apply(payments.where(F.col("loaded_at") <= F.lit(load))) and fact.run(history)
     assert history.table.meta()["part_count"] > 1
