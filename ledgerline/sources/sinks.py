@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MARKER = "_ledger.json"
+#: Hashed ids are most of a stored table's bytes; this codec halves their hexadecimal text, which Spark's default leaves as it is.
+CODEC = "zstd"
 #: Part number of rows that never change again.
 SETTLED = -1
 #: A part's rows are dealt over up to so many tasks, each of which writes a file of it.
 SLOTS = 8
+#: Up to so many tasks, Spark shuffles rows without sorting them first, which would spill large inputs to disk.
+UNSORTED = 200
 _VERSION = re.compile(r"^v(\d{6})$")
 
 
@@ -127,7 +131,7 @@ class TableStore:
     def write(self, df: DataFrame) -> int:
         """Write ``df`` as a new version that is not yet committed."""
         n = self.next_number()
-        df.write.mode("errorifexists").parquet(f"{self.root}/v{n:06d}")
+        df.write.option("compression", CODEC).mode("errorifexists").parquet(f"{self.root}/v{n:06d}")
         return n
 
 
@@ -198,9 +202,9 @@ class PartStore:
 
     def deal(self, rows: DataFrame, count: int) -> DataFrame:
         """Shuffle rows by ``_slot``, a number that follows from the key, so that `write` needs no shuffle for ``count`` parts."""
-        slots = count * SLOTS
+        slots = count * min(SLOTS, max(1, UNSORTED // count))
         rows = rows.withColumn("_slot", self._part(slots))
-        return rows.repartition(slots, "_slot") if count > 1 else rows.repartition("_slot")
+        return rows.repartitionById(slots, F.col("_slot")) if count > 1 else rows.repartition("_slot")
 
     def _read(self, meta: dict, parts: list[int], settled: list[int]) -> DataFrame:
         schema = T.StructType.fromJson(meta["schema"])
@@ -249,7 +253,7 @@ class PartStore:
         parted = rows.withColumn("part", part)
         if count > 1 and not dealt:
             parted = parted.hint("rebalance", "part")  # else each task would write a file for every part
-        parted.write.partitionBy("part").mode("errorifexists").parquet(f"{self.versions.root}/v{n:06d}")
+        parted.write.option("compression", CODEC).partitionBy("part").mode("errorifexists").parquet(f"{self.versions.root}/v{n:06d}")
         written = {int(name.removeprefix("part=")) for name in self.versions.folders(n) if name.startswith("part=")}
         kept = {} if touched is None else {k: v for k, v in meta.get("parts", {}).items() if int(k) not in touched}
         parts = kept | {str(k): n for k in sorted(written - {SETTLED})}

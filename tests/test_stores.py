@@ -11,7 +11,7 @@ from ledgerline.operators.history import apply_loads, build_history, often_deliv
 from ledgerline.plans.incremental import FactStore, HistoryStore
 from ledgerline.plans.warehouse import fct_payment
 from ledgerline.sources.readers import read_source
-from ledgerline.sources.sinks import TableStore, upsert
+from ledgerline.sources.sinks import UNSORTED, TableStore, upsert
 
 
 def test_uncommitted_version_is_ignored(spark):
@@ -68,6 +68,16 @@ def test_stored_history_shuffles_rows_once(spark, small):
     assert plan.count("Exchange ") == 1 and "Aggregate" not in plan
 
 
+def test_parts_are_dealt_without_a_sort(spark, small):
+    """However the rows fall, each slot is a task of its own, and more tasks than Spark shuffles unsorted are used only for as many parts."""
+    payments = read_source(spark, small, "payments")
+    table = HistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "payments").table
+    assert [table.deal(payments, count).rdd.getNumPartitions() for count in (3, 47, 300)] == [24, 188, 300]
+    assert 188 <= UNSORTED
+    held = table.deal(payments, 3).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("_slot").alias("slots"))
+    assert held.where("slots > 1").count() == 0 and held.count() == 24
+
+
 def test_rows_delivered_often_are_reduced_first(spark, small):
     payments = read_source(spark, small, "payments").limit(300).cache()
     hot = payments.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n")
