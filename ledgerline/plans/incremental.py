@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import DEFAULT_RUN_TS, with_audit
 from ledgerline.operators.history import apply_loads, often_delivered
-from ledgerline.plans.warehouse import admitted_versions, fct_payment_full_refresh, payment_rows
+from ledgerline.plans.warehouse import admitted_versions, fct_payment_full_refresh, load_marks, payment_rows
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES, history_schema
-from ledgerline.sources.sinks import PartStore, TableStore
+from ledgerline.sources.sinks import MergeStore, PartStore, TableStore
 
 
 class HistoryStore:
@@ -105,6 +105,80 @@ class FactStore:
         return n, own | {"last_load": payment_history.last_load(), "history_version": history.version(), "created": str(run_ts), "max_date": top and str(top)}
 
 
+class HistoryLog:
+    """A change history for many small steps: each writes its own loads' rows, however large the history is.
+
+    Rows that open no version are dropped when the stored rows are merged; the
+    versions' ends follow from the rows when the history is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, source: str):
+        self.spark = spark
+        self.source = source
+        self.table = MergeStore(spark, root, lambda rows: self._history(rows).select(*SOURCES[source].schema.fieldNames()))
+
+    def _history(self, rows: DataFrame) -> DataFrame:
+        return apply_loads(None, rows, self.source, often_delivered(rows, self.source)[2])
+
+    def last_load(self) -> str | None:
+        return self.table.meta().get("last_load")
+
+    def read(self) -> DataFrame:
+        """The whole history; empty before the first load."""
+        rows = self.table.rows()
+        return self.spark.createDataFrame([], history_schema(self.source)) if rows is None else self._history(rows)
+
+    def loads(self, after: str | None) -> DataFrame:
+        """Stored rows of the loads later than ``after``, among them each one that opened a version."""
+        return loads_between(self.table.rows(), after=after)
+
+    def apply(self, batch: DataFrame, tag: dict | None = None) -> bool:
+        """Apply the loads of ``batch`` newer than the last applied one; False if none were new."""
+        new = loads_between(batch, after=self.last_load())
+        last = new.agg(F.max("loaded_at")).first()[0]
+        if last is None:
+            return False
+        self.table.add(new, {**(tag or {}), "last_load": str(last)})
+        return True
+
+
+def newest_payments(rows: DataFrame) -> DataFrame:
+    """Per payment, the row with the latest payment date, as the first load brought it."""
+    later = F.lead(F.lit(1)).over(Window.partitionBy("payment_id").orderBy("payment_date", F.col("loaded_at").desc()))
+    return rows.withColumn("_later", later).where("_later is null").drop("_later")
+
+
+class FactLog:
+    """The incrementally loaded payment fact for many small steps: each upserts the payments of its own loads.
+
+    A load's row is admitted when dated on or after the load's mark. One that opened
+    no version does no harm: its payment has a version of that date or later, which
+    came earlier, under a mark no later, and so is in the fact and stays.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, lookback_days: int = 0):
+        self.table = MergeStore(spark, root, newest_payments)
+        self.lookback_days = lookback_days
+
+    def read(self, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame | None:
+        """The fact; None before the first run. Hashed ids are added here, as they follow from the stored ones."""
+        rows = self.table.read()
+        return None if rows is None else with_audit(payment_rows(rows), run_ts)
+
+    def run(self, history: HistoryLog, tag: dict | None = None) -> bool:
+        """Take in the payments loaded since the fact's last run."""
+        meta, through = self.table.meta(), history.last_load()
+        if through is None or meta.get("last_load") == through:
+            return False
+        new = history.loads(after=meta.get("last_load")).where("payment_id is not null and payment_date is not null")
+        prior_max = meta.get("max_date")
+        marks = load_marks(new, prior_max, self.lookback_days)
+        admitted = new.join(F.broadcast(marks), "loaded_at").where("mark is null or payment_date >= mark").select(*new.columns)
+        top = new.agg(F.max("payment_date")).first()[0]
+        self.table.add(admitted, {**(tag or {}), "last_load": through, "max_date": max((d for d in (prior_max, top and str(top)) if d), default=None)})
+        return True
+
+
 class DayTotals:
     """Sums per day over a table kept in parts, carried forward from run to run.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -164,6 +164,53 @@ class AppendStore:
         return n
 
 
+class MergeStore:
+    """A table that takes in changes at the cost of the new rows alone.
+
+    Each commit appends its rows; ``merge`` turns appended rows into the table's, and
+    may be given merged and newer rows together. Readers merge what was appended. Once
+    that outnumbers the rows merged before, a commit merges everything into one part:
+    reading then costs at most twice the table, and all merging a few times its size.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
+        self.versions = TableStore(spark, root)
+        self.spark = spark
+        self.merge = merge
+
+    def meta(self) -> dict:
+        return self.versions.meta()
+
+    def _rows(self, parts: Sequence[int]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.versions.root}/v{n:06d}" for n in parts))
+
+    def rows(self) -> DataFrame | None:
+        """Merged and appended rows as they are stored; None before the first commit."""
+        meta = self.meta()
+        return self._rows(meta["parts"]) if meta else None
+
+    def read(self) -> DataFrame | None:
+        """The table; None before the first commit."""
+        rows = self.rows()
+        return rows if rows is None or not self.meta()["appended"] else self.merge(rows)
+
+    def add(self, rows: DataFrame, meta: dict) -> int:
+        """Take in ``rows`` and commit them with ``meta``."""
+        old = self.meta()
+        n = self.versions.write(rows if old else self.merge(rows))
+        parts, merged, appended = [*old.get("parts", []), n], old.get("merged", 0), old.get("appended", 0)
+        count = self._rows([n]).count()
+        if not old:
+            merged = count
+        elif appended + count <= merged:
+            appended += count
+        else:
+            n = self.versions.write(self.merge(self._rows(parts)))
+            parts, merged, appended = [n], self._rows([n]).count(), 0
+        self.versions.mark(n, {**meta, "parts": parts, "merged": merged, "appended": appended})
+        return n
+
+
 class PartStore:
     """A table kept in parts by a hash of its key, so that a change rewrites only the parts it touches.
 

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.incremental import FactStore, HistoryStore
+from ledgerline.plans.incremental import FactLog, HistoryLog, HistoryStore
 from ledgerline.plans.reports import load_lag, load_validation
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES
@@ -36,11 +36,7 @@ def _run(spark: SparkSession, landing: str, source: str, handle: Callable[[DataF
     """Process everything announced so far, one announcement at a time, then stop; checkpointed after each."""
     def loaded(arrival: DataFrame, batch_id: int) -> None:
         folders = [r["folder"] for r in arrival.collect()]
-        batch = spark.read.schema(SOURCES[source].schema).parquet(*folders).persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+        handle(spark.read.schema(SOURCES[source].schema).parquet(*folders), batch_id)
 
     query = (
         spark.readStream.schema("folder string")
@@ -64,8 +60,8 @@ def history_stream(spark: SparkSession, landing: str, source: str, state_root: s
 def payment_fact_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                         lookback_days: int = 0) -> DataFrame:
     """Update the payment history, then upsert the fact, per micro-batch; return the fact."""
-    history = HistoryStore(spark, f"{state_root}/history_payments", "payments")
-    fact = FactStore(spark, f"{state_root}/fct_payment", lookback_days)
+    history = HistoryLog(spark, f"{state_root}/history_payments", "payments")
+    fact = FactLog(spark, f"{state_root}/fct_payment", lookback_days)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         history.apply(batch, {"batch_id": batch_id})

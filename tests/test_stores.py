@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from ledgerline.operators.history import apply_loads, build_history, often_delivered
-from ledgerline.plans.incremental import FactStore, HistoryStore
+from ledgerline.plans.incremental import FactLog, FactStore, HistoryLog, HistoryStore
 from ledgerline.plans.warehouse import fct_payment
 from ledgerline.sources.readers import read_source
 from ledgerline.sources.sinks import UNSORTED, TableStore, upsert
@@ -78,6 +78,25 @@ def test_parts_are_dealt_without_a_sort(spark, small):
     assert held.where("slots > 1").count() == 0 and held.count() == 24
 
 
+def test_small_steps_write_only_their_rows(spark, small):
+    """Payments taken in by many small steps: the same history and fact as in one pass, without writing the tables anew each time."""
+    payments = read_source(spark, small, "payments").cache()
+    loads = [r[0] for r in payments.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history, fact = HistoryLog(spark, f"{root}/history", "payments"), FactLog(spark, f"{root}/fact")
+    for load in loads[len(loads) // 10 :: len(loads) // 10] + loads[-1:]:
+        history.apply(payments.where(F.col("loaded_at") <= F.lit(load)))
+        fact.run(history)
+    assert not history.apply(payments) and not fact.run(history)
+    whole = build_history(payments, "payments")
+    assert spark_rows(history.read()) == spark_rows(whole)
+    assert spark_rows(fact.read().drop("model_metadata")) == spark_rows(fct_payment(whole).drop("model_metadata"))
+    for table in (history.table, fact.table):
+        versions = table.versions
+        written = sum(versions.read_version(n).count() for n in range(1, versions.next_number()))
+        assert written < 4 * payments.count()
+
+
 def test_rows_delivered_often_are_reduced_first(spark, small):
     payments = read_source(spark, small, "payments").limit(300).cache()
     hot = payments.limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000)))).drop("n")
