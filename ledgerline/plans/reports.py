@@ -167,34 +167,27 @@ def history_integrity(history: DataFrame, name: str) -> DataFrame:
     """Keys breaking a history law: two open versions, overlapping or empty intervals.
 
     Sorted by start, any overlap shows between neighbours, so one window per
-    key finds them all. An empty interval overlaps nothing.
+    key finds them all. An empty interval overlaps nothing and is sorted last.
+    Only versions that break a rule are left when keys are made distinct.
     """
     key = SOURCES[name].key
-    empty = F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False))
-    w = Window.partitionBy(key, empty).orderBy("valid_from", F.col("valid_to").asc_nulls_last())
-    nxt = F.lead("valid_from").over(w)
-    flagged = history.select(
-        key,
-        "valid_from",
-        "valid_to",
-        (~empty & nxt.isNotNull() & (F.col("valid_to").isNull() | (nxt < F.col("valid_to")))).alias("overlap"),
-        (F.col("valid_to") <= F.col("valid_from")).alias("empty_interval"),
-    )
-    per_key = flagged.groupBy(key).agg(
-        (F.sum(F.col("valid_to").isNull().cast("int")) > 1).alias("two_open"),
-        F.max(F.col("overlap").cast("int")).alias("overlap"),
-        F.max(F.coalesce(F.col("empty_interval"), F.lit(False)).cast("int")).alias("empty_interval"),
-    )
+    is_open = F.col("valid_to").isNull()
+    order = Window.partitionBy(key).orderBy("empty", "valid_from", F.col("valid_to").asc_nulls_last())
+    versions = history.select(key, "valid_from", "valid_to", F.coalesce(F.col("valid_to") <= F.col("valid_from"), F.lit(False)).alias("empty"))
+    flagged = versions.withColumns({
+        "following": F.lead(F.when(~F.col("empty"), F.col("valid_from"))).over(order),
+        "opened": F.count_if(is_open).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+    })
     rules = F.array(
-        F.when(F.col("two_open"), F.lit("two_open")),
-        F.when(F.col("overlap") == 1, F.lit("overlap")),
-        F.when(F.col("empty_interval") == 1, F.lit("empty_interval")),
+        F.when(is_open & (F.col("opened") > 1), F.lit("two_open")),
+        F.when(~F.col("empty") & F.col("following").isNotNull() & (is_open | (F.col("following") < F.col("valid_to"))), F.lit("overlap")),
+        F.when(F.col("empty"), F.lit("empty_interval")),
     )
-    return per_key.select(
+    return flagged.select(
         F.lit(name).alias("history"),
         F.col(key).cast("string").alias("natural_key"),
         F.explode(F.array_compact(rules)).alias("rule"),
-    )
+    ).distinct()
 
 
 def history_integrity_check(histories: dict[str, DataFrame]) -> DataFrame:
