@@ -161,8 +161,8 @@ def loan_statements(loan_history: DataFrame, payment_history: DataFrame) -> Data
     terms = current_rows(loan_history).select("loan_id", "loan_amount", "start_date")
     paid = current_rows(payment_history).where("payment_amount is not null").groupBy("loan_id", "payment_date").agg(F.sum("payment_amount").cast(MONEY).alias("paid"))
     days = paid.join(terms, "loan_id").withColumn("day", F.greatest("payment_date", "start_date"))
-    # the start of each loan's first period: a row without a payment
-    starts = days.select("loan_id", "loan_amount", "start_date", F.col("start_date").alias("day")).distinct()
+    # the start of each loan's first period: a row without a payment, which alone gives no statement
+    starts = terms.withColumn("day", F.col("start_date"))
     dated = _rate_days(loan_history, days.unionByName(starts, allowMissingColumns=True))
     entry = F.struct("payment_date", "paid", "rate_days")  # a null date sorts first
     loans = dated.groupBy("loan_id", "loan_amount").agg(F.sort_array(F.collect_list(entry)).alias("entries"))

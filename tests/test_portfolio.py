@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from ledgerline import jobs
-from ledgerline.plans.portfolio import yearly_yield
+from ledgerline.plans.portfolio import loan_statements, yearly_yield
+from ledgerline.plans.warehouse import loan_history, payment_history
+from ledgerline.sources.readers import read_source
 
 
 @pytest.mark.parametrize("flows,rate", [
@@ -40,3 +42,9 @@ def test_reported_rates_balance_the_flows(spark, small):
             assert abs(sum(terms)) <= 1e-6 * sum(map(abs, terms))
         else:
             assert all(a <= 0 for _, a in own)
+
+
+def test_statements_sum_the_payments_once(spark, small):
+    loans, payments = (read_source(spark, small, name) for name in ("loans", "payments"))
+    plan = loan_statements(loan_history(loans), payment_history(payments))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [payment_id") == 1
