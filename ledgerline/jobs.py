@@ -23,6 +23,9 @@ from ledgerline.sources.readers import read_source, read_sources
 from ledgerline.sources.schemas import SOURCES
 from ledgerline.sources.sinks import TableStore
 
+#: Names how tables are stored. Those of an earlier layout are left alone and built anew from the sources, which hold every load.
+LAYOUT = "source-ids"
+
 
 def stored_warehouse(spark: SparkSession, root: str, name: str = "tables", histories: str | None = None) -> Warehouse:
     """The warehouse kept for a folder of sources under the session's shared work folder.
@@ -31,7 +34,7 @@ def stored_warehouse(spark: SparkSession, root: str, name: str = "tables", histo
     again takes in only the loads that came since.
     """
     own = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-    folder = f"{work_root(spark)}/warehouse/{own}"
+    folder = f"{work_root(spark)}/warehouse/{LAYOUT}/{own}"
     return Warehouse(spark, f"{folder}/{name}", histories and f"{folder}/{histories}")
 
 

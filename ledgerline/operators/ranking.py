@@ -80,11 +80,10 @@ def row_number_by(
 def latest_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """For each group, the ``cols`` of the row that is greatest along ``order``.
 
-    Built as a ``max_by`` aggregate rather than a ranking window, so rows are
-    combined map-side before the shuffle and a huge group costs no more than
-    a small one. Nulls in ``order`` sort lowest.
+    Built as an aggregate rather than a ranking window, so rows are combined
+    map-side before the shuffle and a huge group costs no more than a small
+    one. Nulls in ``order`` sort lowest; ``cols`` in their order break ties.
     """
-    rank = F.struct(*[F.col(c) for c in order])
-    payload = F.struct(*[F.col(c) for c in cols])
-    agg = df.groupBy(*by).agg(F.max_by(payload, rank).alias("_top"))
+    fields = [*order, *(c for c in cols if c not in order)]
+    agg = df.groupBy(*by).agg(F.max(F.struct(*fields)).alias("_top"))
     return agg.select(*by, *[F.col(f"_top.{c}").alias(c) for c in cols])

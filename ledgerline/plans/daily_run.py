@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.audit import AUDIT_COLUMNS, DEFAULT_RUN_TS
 from ledgerline.functions.keys import surrogate_key
 from ledgerline.operators.daily import counts_by_day, loan_day_events
+from ledgerline.operators.joins import rows_among
 from ledgerline.operators.quality import union_all
 from ledgerline.plans import calendar, marts, warehouse
 from ledgerline.plans.declared import declared_tests
@@ -38,6 +39,10 @@ def _loan_events(versions: DataFrame) -> DataFrame:
     return loan_day_events(warehouse.dim_loan(versions), calendar.CALENDAR_START, NO_END)
 
 
+def _payment_amounts(stored: DataFrame) -> DataFrame:
+    return marts.payment_amounts(warehouse.payment_rows(stored))
+
+
 class Warehouse:
     """All tables of one warehouse under ``root``; ``histories`` may lie in another warehouse's folder."""
 
@@ -49,7 +54,7 @@ class Warehouse:
         self.tables = {name: TableStore(spark, f"{self.root}/{name}") for name in (*DIMENSIONS, "dim_date", *DAY_MARTS, "tests")}
         self.profiles = PartStore(spark, f"{self.root}/{PROFILES}", "customer_id")
         self.loan_days = DayTotals(spark, f"{self.root}/loan_days", self.histories["loans"].table, _loan_events)
-        self.payment_days = DayTotals(spark, f"{self.root}/payment_days", self.fact.table, marts.payment_amounts)
+        self.payment_days = DayTotals(spark, f"{self.root}/payment_days", self.fact.table, _payment_amounts)
         self.log = TableStore(spark, f"{self.root}/run_log")
         self.refreshes = TableStore(spark, f"{self.root}/refreshes")
         self._finish_refresh()
@@ -94,26 +99,24 @@ class Warehouse:
         return {**{name: [store.table.version(), store.last_load()] for name, store in self.histories.items()}, "fact": self.fact.table.version()}
 
     def _changed_customers(self, since: dict) -> DataFrame:
-        """Hashed numbers of the customers that loads after ``since`` touch, those that lost a record to another included."""
+        """Numbers of the customers that loads after ``since`` touch, those that lost a record to another included."""
         found = []
         for name, store in self.histories.items():
             version, last = since[name]
             before, now = store.table.changes(version)
-            keys = loads_between(now, after=last).select(store.table.key).distinct()
-            rows = now.unionByName(before).join(keys, store.table.key, "left_semi")
-            found.append(rows.select(surrogate_key("customer_id").alias("customer_id")))
+            keys = loads_between(now, after=last).select(store.table.key).distinct().checkpoint()
+            found.append(rows_among(now.unionByName(before), keys, store.table.key).select("customer_id"))
             if name == "payments":
                 before, now = self.fact.table.changes(since["fact"])
-                keys = keys.select(F.col("payment_id").alias("source_payment_number"))
-                found.append(now.unionByName(before).join(keys, "source_payment_number", "left_semi").select("customer_id"))
-        return reduce(DataFrame.union, found).distinct()
+                found.append(rows_among(now.unionByName(before), keys, store.table.key).select("customer_id"))
+        return reduce(DataFrame.union, found).where("customer_id is not null").distinct()
 
     def _profiles(self, fact: DataFrame, run_ts: dt.datetime, only: DataFrame | None = None) -> DataFrame:
-        def some(df: DataFrame) -> DataFrame:
-            return df if only is None else df.join(only, "customer_id", "left_semi")
-
-        dimensions = (some(getattr(warehouse, name)(self.history(source))) for name, source in DIMENSIONS.items())
-        return marts.mart_customer_segmentation(*dimensions, some(fact), run_ts=run_ts)
+        """Profiles of all customers, or of ``only`` these; ``fact`` has the source's ids, which are hashed last."""
+        inputs = (*warehouse.profile_inputs({name: self.history(name) for name in DIMENSIONS.values()}), fact)
+        if only is not None:
+            inputs = (rows_among(df, only, "customer_id") for df in inputs)
+        return marts.mart_customer_segmentation(*inputs, run_ts=run_ts).withColumn("customer_id", surrogate_key("customer_id"))
 
     def merge_profiles(self, run_ts: dt.datetime = DEFAULT_RUN_TS, tag: dict | None = None) -> DataFrame:
         """Recompute the profiles of the customers with changes since the last run and merge them."""
@@ -124,10 +127,10 @@ class Warehouse:
         if meta:
             ensure_checkpoint_dir(self.spark)
             changed = self._changed_customers(meta["inputs"]).checkpoint()
-            touched = self.profiles.touched(changed)
-            rows = upsert(self.profiles.read(touched), self._profiles(self.fact.read(), run_ts, changed), [self.profiles.key])
+            touched = self.profiles.touched(changed.select(surrogate_key("customer_id").alias("customer_id")))
+            rows = upsert(self.profiles.read(touched), self._profiles(self.fact.read(hashed=False), run_ts, changed), [self.profiles.key])
         else:
-            touched, rows = None, self._profiles(self.fact.read(), run_ts)
+            touched, rows = None, self._profiles(self.fact.read(hashed=False), run_ts)
         rows = rows.withColumn("audit_created_at", F.lit(created).cast("timestamp_ntz"))
         expected = 0 if meta else self.history("customers").where("valid_to is null").count()
         self.profiles.commit(rows, touched, {**(tag or {}), "inputs": inputs, "created": created}, expected=expected)
@@ -178,9 +181,9 @@ class Warehouse:
         before that changes nothing, and one stopped after it is finished the next
         time the warehouse is opened.
         """
-        old = {"fct_payment": self.fact.read(), **{name: self.tables[name].read() for name in DAY_MARTS}, PROFILES: self.profiles.read()}
+        old = {"fct_payment": self.fact.read(hashed=False), **{name: self.tables[name].read() for name in DAY_MARTS}, PROFILES: self.profiles.read()}
         pending = {"fct_payment": self.fact.refreshed(self.histories["payments"], run_ts)}
-        new = {"fct_payment": self.fact.table.read_pending(pending["fct_payment"][1])}
+        new = {"fct_payment": self.fact.read_pending(pending["fct_payment"][1], hashed=False)}
         amounts = marts.payment_amounts(new["fct_payment"])
         payment_days = amounts.groupBy("day").agg(*(F.sum(c).alias(c) for c in amounts.columns if c != "day"))
         for name in DAY_MARTS:
@@ -189,6 +192,8 @@ class Warehouse:
         n, own = self.profiles.write(self._profiles(new["fct_payment"], run_ts), None)
         inputs = self._profile_inputs() | {"fact": pending["fct_payment"][0]}
         pending[PROFILES], new[PROFILES] = (n, own | {"inputs": inputs, "created": str(run_ts)}), self.profiles.read_pending(own)
+        for facts in (old, new):  # with the source's ids, the payment's number is its key
+            facts["fct_payment"] = facts["fct_payment"].drop("source_payment_number")
         report = union_all([table_changes(name, old[name], new[name], KEYS[name]) for name in KEYS])
         self.refreshes.commit(report, {"tables": pending})
         self._finish_refresh()

@@ -14,9 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.audit import DEFAULT_RUN_TS, with_audit
-from ledgerline.operators.history import apply_loads, often_delivered
-from ledgerline.plans.warehouse import admitted_versions, fct_payment_full_refresh, load_marks, payment_rows
+from ledgerline.functions.audit import DEFAULT_RUN_TS, ModelMeta, metadata_struct, ts_literal, with_audit
+from ledgerline.operators.history import apply_loads, current_rows, often_delivered
+from ledgerline.operators.joins import FEW_KEYS
+from ledgerline.plans.warehouse import admitted_versions, load_marks, payment_rows
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES, history_schema
 from ledgerline.sources.sinks import MergeStore, PartStore, TableStore
@@ -46,7 +47,12 @@ class HistoryStore:
             return False
         touched = self.table.touched(new.where(F.col(self.table.key).isNotNull()))
         count = self.table.count(rows)
-        result = apply_loads(self.table.read(touched, settled=False), new, self.source, often, lambda df: self.table.deal(df, count))
+        stored, same = self.table.read(touched, settled=False), None
+        if stored is not None and rows <= FEW_KEYS:  # all other records stay as they are, and needn't be shuffled
+            keys = F.broadcast(new.select(self.table.key).distinct())
+            stored, same = (stored.join(keys, self.table.key, how) for how in ("left_semi", "left_anti"))
+        result = apply_loads(stored, new, self.source, often, lambda df: self.table.deal(df, count))
+        result = result if same is None else result.unionByName(same)
         self.table.commit(result, touched, {**(tag or {}), "last_load": str(last)}, settled=F.col("valid_to").isNotNull(), part_count=count, dealt=True)
         return True
 
@@ -55,16 +61,27 @@ class FactStore:
     """The incrementally loaded payment fact, upserted after each payments step.
 
     It has the same parts as the payment history, by the payment's number in the
-    source, so a step's touched parts are known without looking at its rows.
+    source, so a step's touched parts are known without looking at its rows. Rows
+    are stored with the source's ids: hashed ones follow from them when the fact is
+    read, and would be most of the bytes that each step writes and shuffles.
     """
 
+    COLUMNS = ("payment_id", "loan_id", "customer_id", "payment_amount", "payment_date", "payment_type", "audit_updated_at")
+
     def __init__(self, spark: SparkSession, root: str, lookback_days: int = 0):
         self.spark = spark
-        self.table = PartStore(spark, root, "source_payment_number")
+        self.table = PartStore(spark, root, "payment_id")
         self.lookback_days = lookback_days
 
-    def read(self) -> DataFrame | None:
-        return self.table.read()
+    def read(self, hashed: bool = True) -> DataFrame | None:
+        """The fact, with hashed ids or those of the source; None before the first run."""
+        meta = self.table.meta()
+        return self.read_pending(meta, hashed) if meta else None
+
+    def read_pending(self, meta: dict, hashed: bool = True) -> DataFrame:
+        """The fact as `refreshed` leaves it, not yet committed."""
+        created = F.lit(meta["created"]).cast("timestamp_ntz").alias("audit_created_at")
+        return payment_rows(self.table.read_pending(meta), hashed, metadata_struct(ModelMeta()).alias("model_metadata"), "audit_updated_at", created)
 
     def run(self, payment_history: HistoryStore, tag: dict | None = None, run_ts: dt.datetime = DEFAULT_RUN_TS) -> bool:
         """Take in the payment versions opened since the fact's last run; the table keeps its first creation time."""
@@ -76,9 +93,8 @@ class FactStore:
         prior_max = meta.get("max_date")
         created = min(filter(None, [meta.get("created"), str(run_ts)]))
         count = history.meta()["part_count"]
-        # shuffled as they are in the source: the hashed ids added after that are most of a row's bytes
-        admitted = payment_rows(admitted_versions(new, prior_max, self.lookback_days, deal=lambda df: history.deal(df, count)))
-        admitted = with_audit(admitted, run_ts, created_at=F.lit(created).cast("timestamp_ntz"))
+        admitted = admitted_versions(new, prior_max, self.lookback_days, deal=lambda df: history.deal(df, count))
+        admitted = admitted.withColumn("audit_updated_at", ts_literal(run_ts)).select(*self.COLUMNS)
         touched = history.moved(since) if meta else None
         merged = self._merged(self.table.read(touched), admitted, count)
         top = new.agg(F.max("payment_date")).first()[0]
@@ -89,9 +105,12 @@ class FactStore:
         return True
 
     def _merged(self, stored: DataFrame | None, admitted: DataFrame, count: int) -> DataFrame:
-        """`upsert` by payment in one shuffle, which also deals the rows for writing."""
+        """`upsert` by payment in one shuffle, which also deals the rows for writing; few rows are shuffled alone."""
         if stored is None:
             return admitted
+        if admitted.count() <= FEW_KEYS:
+            kept = stored.join(F.broadcast(admitted.select(self.table.key)), self.table.key, "left_anti")
+            return kept.select(*admitted.columns).unionByName(self.table.deal(admitted, count).drop("_slot"))
         both = self.table.deal(stored.withColumn("_new", F.lit(0)).unionByName(admitted.withColumn("_new", F.lit(1))), count)
         newer = F.lead("_new").over(Window.partitionBy("_slot", self.table.key).orderBy("_new"))
         return both.withColumn("_newer", newer).where("_newer is null").select(*admitted.columns)
@@ -99,9 +118,10 @@ class FactStore:
     def refreshed(self, payment_history: HistoryStore, run_ts: dt.datetime) -> tuple[int, dict]:
         """Write the fact anew from every open payment version, to be committed by the caller with the returned metadata."""
         history = payment_history.table
-        rows = fct_payment_full_refresh(payment_history.read(), run_ts)
+        rows = current_rows(payment_history.read()).withColumn("audit_updated_at", ts_literal(run_ts)).select(*self.COLUMNS)
         top = rows.agg(F.max("payment_date")).first()[0]
-        n, own = self.table.write(rows, None, part_count=history.meta()["part_count"])
+        # the history has the same parts, so a task that reads its files meets few of them
+        n, own = self.table.write(rows, None, part_count=history.meta()["part_count"], dealt=True)
         return n, own | {"last_load": payment_history.last_load(), "history_version": history.version(), "created": str(run_ts), "max_date": top and str(top)}
 
 

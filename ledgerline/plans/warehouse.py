@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import DEFAULT_RUN_TS, ModelMeta, with_audit
@@ -132,21 +132,39 @@ def dim_loan(history: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, meta: Mod
     return with_audit(out, run_ts, meta)
 
 
+def profile_inputs(histories: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What customer profiles need of the customer, application and loan dimensions, with the ids of the source.
+
+    Profiles need no version numbers, and numbers are a fraction of the bytes of hashed ids when rows are shuffled.
+    """
+    customers, applications, loans = (with_validity(histories[name]) for name in ("customers", "loan_applications", "loans"))
+    return (
+        customers.select("customer_id", "email", "first_name", "last_name", "is_current"),
+        applications.select("customer_id", F.col("application_date").alias("application_submit_date"), "is_current"),
+        loans.select("customer_id", "loan_id", F.col("loan_amount").alias("approved_loan_amount"),
+                     status_label("status", "loans").alias("loan_status"), "is_current"),
+    )
+
+
 # --------------------------------------------------------------------- fact
 
 FACT_KEY = "payment_id"
 
 
-def payment_rows(versions: DataFrame) -> DataFrame:
-    """Payment versions in the fact's shape: hashed ids and type labels."""
+def payment_rows(versions: DataFrame, hashed: bool = True, *more: Column | str) -> DataFrame:
+    """Payment versions in the fact's shape: hashed ids (or those of the source), type labels and ``more`` columns."""
+    def key(name: str) -> Column:
+        return (surrogate_key(name) if hashed else F.col(name)).alias(name)
+
     return versions.select(
-        surrogate_key("payment_id").alias("payment_id"),
+        key("payment_id"),
         F.col("payment_id").alias("source_payment_number"),
-        surrogate_key("loan_id").alias("loan_id"),
-        surrogate_key("customer_id").alias("customer_id"),
+        key("loan_id"),
+        key("customer_id"),
         "payment_amount",
         "payment_date",
         status_label("payment_type", "payments").alias("payment_type"),
+        *more,
     )
 
 
@@ -188,19 +206,21 @@ def admitted_versions(new_versions: DataFrame, prior_max=None, lookback_days: in
     ``new_versions`` are the versions opened by the loads being run (all of
     them for a first load). A version enters the fact in the run of the load
     that opened it when its date is on or after that run's mark; the mark only
-    grows, so a version missed then is missed for good, and a payment keeps
-    its newest admitted version, exactly as upserting load by load would. ``deal``
-    shuffles them by a column ``_slot`` that follows from the payment's number.
+    its newest admitted version, exactly as upserting load by load would. For all
+    but a few payments that is the open version, which needs no look at others: only
+    where that one came too late are older versions compared. ``deal`` shuffles those
+    by a column ``_slot`` that follows from the payment's number.
     """
-    admitted = _versions_with_marks(new_versions, prior_max, lookback_days, rows).where(
-        F.col("mark").isNull() | (F.col("payment_date") >= F.col("mark"))
-    )
-    by = ["payment_id"]
+    marked = _versions_with_marks(new_versions, prior_max, lookback_days, rows)
+    on_time, is_open = F.col("mark").isNull() | (F.col("payment_date") >= F.col("mark")), F.col("valid_to").isNull()
+    missed = marked.where(~on_time & is_open).select("payment_id")
+    older, by = marked.where(on_time & ~is_open).join(missed, "payment_id", "left_semi"), ["payment_id"]
     if deal is not None:
-        admitted, by = deal(admitted), ["_slot", "payment_id"]
+        older, by = deal(older), ["_slot", "payment_id"]
     # A payment has no more versions than there are loads, so each window is small.
     later = F.lead(F.lit(1)).over(Window.partitionBy(*by).orderBy("valid_from"))
-    return admitted.withColumn("_later", later).where("_later is null").select(*new_versions.columns)
+    newest = older.withColumn("_later", later).where("_later is null")
+    return marked.where(on_time & is_open).select(*new_versions.columns).unionByName(newest.select(*new_versions.columns))
 
 
 def fct_payment(
