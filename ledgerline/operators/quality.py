@@ -23,8 +23,15 @@ def _result(df: DataFrame, model: str, column: str, test: str) -> DataFrame:
 
 
 def check_unique(df: DataFrame, model: str, column: str) -> DataFrame:
-    """Failures: non-null values that occur more than once."""
-    dup = df.where(F.col(column).isNotNull()).groupBy(column).count().where("count > 1")
+    """Failures: non-null values that occur more than once.
+
+    Values are first counted by a short hash, which is a fraction of their bytes when
+    shuffled. If no hash comes twice, no value does; otherwise the values are counted.
+    """
+    rows = df.where(F.col(column).isNotNull())
+    if rows.groupBy(F.xxhash64(column).alias("hash")).count().where("count > 1").isEmpty():
+        return _result(df.sparkSession.range(1).select(F.lit(0).alias("failures")), model, column, "unique")
+    dup = rows.groupBy(column).count().where("count > 1")
     return _result(dup.agg(F.count(F.lit(1)).alias("failures")), model, column, "unique")
 
 

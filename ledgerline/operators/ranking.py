@@ -11,11 +11,14 @@ buckets of its group. Small groups keep one bucket and need no shift.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_ROWS = 2_000_000
+#: Groups are counted in so many parts by their hash.
+GROUP_PARTS = 65_536
 
 
 def group_keys(by: Sequence[str]) -> dict[str, Column]:
@@ -38,43 +41,27 @@ def row_number_by(
     """Add ``out``: 1, 2, ... within each ``by`` group along ``order``.
 
     Nulls in ``by`` form their own group. ``bucket`` must be non-decreasing
-    along ``order`` within a group. ``order`` should break all ties.
+    along ``order`` within a group. ``order`` should break all ties. Rows are
+    counted first, by a hash of their group, to find the large ones.
     """
-    gcols = group_keys(by)
-    keys = list(gcols)
-    tagged = df.withColumns(gcols)
-    # Groups above hot_rows: at most count(df) / hot_rows of them, so the
-    # broadcast side has a proven bound.
-    hot = (
-        tagged.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_size"))
-        .where(F.col("_size") > F.lit(hot_rows))
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    tagged = tagged.join(F.broadcast(hot), keys, "left").withColumn(
-        "_b", F.when(F.col("_hot"), bucket.cast("long")).otherwise(F.lit(-1).cast("long"))
-    )
-    w = Window.partitionBy(*keys, "_b").orderBy(*order)
-    numbered = tagged.withColumn("_local", F.row_number().over(w))
-    offsets = (
-        tagged.where(F.col("_hot"))
-        .groupBy(*keys, "_b")
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_cnt").over(
-                    Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .drop("_cnt")
-    )
-    joined = numbered.join(offsets, [*keys, "_b"], "left")
-    return joined.withColumn(
-        out, (F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    ).drop(*keys, "_b", "_hot", "_local", "_offset")
+    part = F.pmod(F.xxhash64(*by), F.lit(GROUP_PARTS))
+    # At most count(df) / hot_rows parts have so many rows.
+    hot = [r[0] for r in df.groupBy(part.alias("_part")).count().where(F.col("count") > hot_rows).collect()]
+    number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    if not hot:
+        return df.withColumn(out, number)
+    return df.where(~part.isin(hot)).withColumn(out, number).unionByName(_number_in_buckets(df.where(part.isin(hot)), by, order, bucket, out))
+
+
+def _number_in_buckets(df: DataFrame, by: Sequence[str], order: Sequence[Column], bucket: Column, out: str) -> DataFrame:
+    """`row_number_by` with each bucket numbered on its own and shifted by the rows of the earlier ones."""
+    rows = df.withColumn("_b", bucket.cast("long"))
+    earlier = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_count")).withColumn("_offset", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+    number = F.row_number().over(Window.partitionBy(*by, "_b").orderBy(*order))
+    same = reduce(Column.__and__, (F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}")) for c in (*by, "_b")))
+    joined = rows.withColumn("_local", number).alias("n").join(offsets.alias("o"), same)
+    return joined.select(*(F.col(f"n.{c}") for c in df.columns), (F.col("n._local") + F.col("o._offset")).cast("int").alias(out))
 
 
 def latest_per_group(df: DataFrame, by: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:

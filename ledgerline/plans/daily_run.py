@@ -1,8 +1,8 @@
 """The stored warehouse, and its daily run.
 
 Every table is kept under one folder and committed with the loads it holds, so that
-a job called again takes in only what is new. Histories and the fact rewrite the
-parts their loads touch, the marts carry sums per day forward and recompute the
+a job called again takes in only what is new. Histories and the fact write the
+records their loads touch, the marts carry sums per day forward and recompute the
 profiles of customers with changes, and dimensions are replaced whole.
 """
 
@@ -73,8 +73,14 @@ class Warehouse:
         return self.tables[name].read()
 
     def dimension(self, name: str, run_ts: dt.datetime = DEFAULT_RUN_TS, tag: dict | None = None) -> DataFrame:
-        """Rebuild a dimension from its source's history."""
-        return self.replace(name, getattr(warehouse, name)(self.history(DIMENSIONS[name]), run_ts), tag)
+        """Rebuild a dimension from its source's history.
+
+        It is stored with the source's ids: hashed ones follow from them when it is
+        read, and would be most of the bytes written.
+        """
+        source = DIMENSIONS[name]
+        stored = self.replace(name, warehouse.numbered(self.history(source).drop("loaded_at"), SOURCES[source].key), tag)
+        return getattr(warehouse, name)(stored, run_ts)
 
     def payment_fact(self, run_ts: dt.datetime = DEFAULT_RUN_TS, tag: dict | None = None) -> DataFrame:
         """Upsert the payments loaded since the fact's last run."""

@@ -2,8 +2,8 @@
 
 Each table is kept in parts and committed with the last load it holds. Loads up to
 that one are skipped when offered again, so running a step again changes nothing,
-and a stopped run resumes at the first load not yet applied. A step reads and writes
-only the parts that its loads touch.
+and a stopped run resumes at the first load not yet applied. A step with few rows
+writes only the records that its loads touch, a larger one the parts that they are in.
 """
 
 from __future__ import annotations
@@ -50,6 +50,10 @@ class HistoryStore:
         stored, same = self.table.read(touched, settled=False), None
         if stored is not None and rows <= FEW_KEYS:  # all other records stay as they are, and needn't be shuffled
             keys = F.broadcast(new.select(self.table.key).distinct())
+            if self.table.has_room(rows):
+                result = apply_loads(stored.join(keys, self.table.key, "left_semi"), new, self.source, often)
+                self.table.add(result, keys, rows, {**(tag or {}), "last_load": str(last)}, settled=F.col("valid_to").isNotNull())
+                return True
             stored, same = (stored.join(keys, self.table.key, how) for how in ("left_semi", "left_anti"))
         result = apply_loads(stored, new, self.source, often, lambda df: self.table.deal(df, count))
         result = result if same is None else result.unionByName(same)
@@ -95,20 +99,22 @@ class FactStore:
         count = history.meta()["part_count"]
         admitted = admitted_versions(new, prior_max, self.lookback_days, deal=lambda df: history.deal(df, count))
         admitted = admitted.withColumn("audit_updated_at", ts_literal(run_ts)).select(*self.COLUMNS)
-        touched = history.moved(since) if meta else None
-        merged = self._merged(self.table.read(touched), admitted, count)
         top = new.agg(F.max("payment_date")).first()[0]
-        self.table.commit(merged, touched, {
-            **(tag or {}), "last_load": through, "history_version": history.version(), "created": created,
-            "max_date": max((d for d in (prior_max, top and str(top)) if d), default=None),
-        }, part_count=count, dealt=True)
+        own = {**(tag or {}), "last_load": through, "history_version": history.version(), "created": created,
+               "max_date": max((d for d in (prior_max, top and str(top)) if d), default=None)}
+        rows = admitted.count() if meta else 0
+        if self.table.has_room(rows):
+            self.table.add(admitted, admitted.select(self.table.key), rows, own)
+        else:
+            touched = history.moved(since) if meta else None
+            self.table.commit(self._merged(self.table.read(touched), admitted, rows, count), touched, own, part_count=count, dealt=True)
         return True
 
-    def _merged(self, stored: DataFrame | None, admitted: DataFrame, count: int) -> DataFrame:
-        """`upsert` by payment in one shuffle, which also deals the rows for writing; few rows are shuffled alone."""
+    def _merged(self, stored: DataFrame | None, admitted: DataFrame, rows: int, count: int) -> DataFrame:
+        """`upsert` by payment in one shuffle, which also deals the rows for writing; few ``rows`` are shuffled alone."""
         if stored is None:
             return admitted
-        if admitted.count() <= FEW_KEYS:
+        if rows <= FEW_KEYS:
             kept = stored.join(F.broadcast(admitted.select(self.table.key)), self.table.key, "left_anti")
             return kept.select(*admitted.columns).unionByName(self.table.deal(admitted, count).drop("_slot"))
         both = self.table.deal(stored.withColumn("_new", F.lit(0)).unionByName(admitted.withColumn("_new", F.lit(1))), count)

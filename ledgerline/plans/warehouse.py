@@ -46,12 +46,17 @@ def payment_history(payments: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- dimensions
 
 
-def _versioned(df: DataFrame, by: str, tiebreak: str) -> DataFrame:
-    """Number versions 1, 2, ... per ``by`` by valid_from, ties by ``tiebreak`` as text."""
+def numbered(history: DataFrame, key: str) -> DataFrame:
+    """The history with its versions numbered 1, 2, ... per customer by valid_from, ties by ``key`` as text.
+
+    All else in a dimension follows from single rows. A numbered history is returned as it is.
+    """
+    if "version" in history.columns:
+        return history
     return row_number_by(
-        df,
-        [by],
-        [F.col("valid_from").asc(), F.col(tiebreak).cast("string").asc()],
+        history,
+        ["customer_id"],
+        [F.col("valid_from").asc(), F.col(key).cast("string").asc()],
         bucket=F.unix_date(F.to_date("valid_from")),
         out="version",
     )
@@ -65,8 +70,7 @@ def dim_customer(
     meta: ModelMeta = ModelMeta(),
 ) -> DataFrame:
     """Versioned customer dimension with hashed keys, converted times and current flags."""
-    numbered = _versioned(history, "customer_id", "customer_id")
-    out = with_validity(numbered).select(
+    out = with_validity(numbered(history, "customer_id")).select(
         version_key(F.col("customer_id"), F.col("valid_from")).alias("customer_scd2_id"),
         surrogate_key("customer_id").alias("customer_id"),
         F.col("customer_id").cast("string").alias("source_customer_number"),
@@ -91,8 +95,7 @@ def dim_loan_application(
     meta: ModelMeta = ModelMeta(),
 ) -> DataFrame:
     """Versioned application dimension; versions are numbered per applicant."""
-    numbered = _versioned(history, "customer_id", "application_id")
-    out = with_validity(numbered).select(
+    out = with_validity(numbered(history, "application_id")).select(
         version_key(F.col("application_id"), F.col("valid_from")).alias("loan_application_scd2_id"),
         surrogate_key("application_id").alias("application_id"),
         surrogate_key("customer_id").alias("customer_id"),
@@ -112,8 +115,7 @@ def dim_loan_application(
 
 def dim_loan(history: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS, meta: ModelMeta = ModelMeta()) -> DataFrame:
     """Versioned loan dimension with status labels; versions are numbered per borrower."""
-    numbered = _versioned(history, "customer_id", "loan_id")
-    out = with_validity(numbered).select(
+    out = with_validity(numbered(history, "loan_id")).select(
         version_key(F.col("loan_id"), F.col("valid_from")).alias("loan_scd2_id"),
         surrogate_key("loan_id").alias("loan_id"),
         surrogate_key("application_id").alias("application_id"),

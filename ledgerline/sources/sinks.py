@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.operators.joins import FEW_KEYS
+
 MARKER = "_ledger.json"
 #: Hashed ids are most of a stored table's bytes; this codec halves their hexadecimal text, which Spark's default leaves as it is.
 CODEC = "zstd"
@@ -217,7 +219,9 @@ class PartStore:
     Each commit is a new version folder with the full content of the touched
     parts; the marker tells in which version every part now lies. Rows that will
     never change again can be settled: they are written once, apart from the
-    others, and no later commit reads or writes them.
+    others, and no later commit reads or writes them. A few changed rows can be
+    added beside the parts, which then stay as they are: readers take the added
+    rows in place of those with the same keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, part_rows: int = 1_000_000):
@@ -253,37 +257,78 @@ class PartStore:
         rows = rows.withColumn("_slot", self._part(slots))
         return rows.repartitionById(slots, F.col("_slot")) if count > 1 else rows.repartition("_slot")
 
-    def _read(self, meta: dict, parts: list[int], settled: list[int]) -> DataFrame:
+    @staticmethod
+    def _numbers(meta: dict) -> list[int]:
+        """Numbers of the parts that have rows, added ones included."""
+        return sorted({int(k) for k in (*meta.get("parts", {}), *meta.get("added", {}))})
+
+    def _files(self, meta: dict, held: dict, parts: list[int], settled: Sequence[int] = ()) -> DataFrame:
+        """Rows as they are stored in the versions that ``held`` names for these parts, and settled ones."""
         schema = T.StructType.fromJson(meta["schema"])
-        paths = [f"v{meta['parts'][str(k)]:06d}/part={k}" for k in parts if str(k) in meta["parts"]] + [f"v{n:06d}/part={SETTLED}" for n in settled]
+        paths = [f"v{held[str(k)]:06d}/part={k}" for k in parts if str(k) in held] + [f"v{n:06d}/part={SETTLED}" for n in settled]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*(f"{self.versions.root}/{path}" for path in paths))
 
+    def _read(self, meta: dict, parts: list[int], settled: list[int]) -> DataFrame:
+        held = meta.get("added", {})
+        if not any(str(k) in held for k in parts):
+            return self._files(meta, meta["parts"], parts, settled)
+        added = self._files(meta, held, parts)
+        kept = self._files(meta, meta["parts"], parts).join(F.broadcast(added.select(self.key)), self.key, "left_anti").select(*added.columns)
+        return kept.unionByName(self._files(meta, held, parts, settled))
+
     def read(self, parts: list[int] | None = None, settled: bool = True) -> DataFrame | None:
         """The table, or these parts of it; None before the first commit."""
         meta = self.meta()
         if not meta:
             return None
-        return self._read(meta, [int(k) for k in meta["parts"]] if parts is None else parts, meta["settled"] if settled else [])
+        return self._read(meta, self._numbers(meta) if parts is None else parts, meta["settled"] if settled else [])
 
     def read_pending(self, meta: dict) -> DataFrame:
         """The table as a `write` leaves it that is not yet committed."""
-        return self._read(meta, [int(k) for k in meta["parts"]], meta["settled"])
+        return self._read(meta, self._numbers(meta), meta["settled"])
 
     def moved(self, since: int) -> list[int]:
-        """Parts rewritten after version ``since``."""
-        return [int(k) for k, n in self.meta()["parts"].items() if n > since]
+        """Parts rewritten or added to after version ``since``."""
+        meta = self.meta()
+        return sorted({int(k) for held in (meta["parts"], meta.get("added", {})) for k, n in held.items() if n > since})
 
     def changes(self, since: int) -> tuple[DataFrame | None, DataFrame]:
-        """Rows of the parts rewritten after version ``since``: as they were then, and as they are now.
+        """Rows of the parts changed after version ``since``: as they were then, and as they are now.
 
-        What is settled since counts as new. Rows that stayed the same are in both.
+        What is settled since counts as new. Rows that stayed the same are in both,
+        but where rows were only added to the parts, no others are read back.
         """
         before, now = self.versions.meta(since) if since else {}, self.meta()
-        moved = self.moved(since)
-        gone = [int(k) for k in before.get("parts", {}) if k not in now["parts"]]
-        return self._read(before, moved + gone, []) if before else None, self._read(now, moved, [n for n in now["settled"] if n > since])
+        moved, settled = self.moved(since), [n for n in now["settled"] if n > since]
+        if before and before["parts"] == now["parts"]:
+            held = now.get("added", {})
+            keys = F.broadcast(self._files(now, held, moved).select(self.key))
+            old = self._read(before, moved, [])
+            return old.join(keys, self.key, "left_semi").select(*old.columns), self._files(now, held, moved, settled)
+        gone = [k for k in self._numbers(before) if k not in self._numbers(now)]
+        return self._read(before, moved + gone, []) if before else None, self._read(now, moved, settled)
+
+    def has_room(self, rows: int) -> bool:
+        """Whether so many rows can be added: with those added before, their keys must fit in each task."""
+        meta = self.meta()
+        return bool(meta) and meta.get("added_rows", 0) + rows <= FEW_KEYS
+
+    def add(self, rows: DataFrame, keys: DataFrame, count: int, meta: dict, settled: Column | None = None) -> int:
+        """Commit ``rows`` in place of all that have these ``keys``, writing only them and those added before.
+
+        ``count`` is their number at most, for which the table must have room.
+        """
+        old = self.meta()
+        if old.get("added"):
+            earlier = self._files(old, old["added"], self._numbers(old))
+            rows = rows.unionByName(earlier.join(F.broadcast(keys), self.key, "left_anti").select(*rows.columns))
+        n, own = self.write(rows, [], settled)
+        written = {k: v for k, v in own["parts"].items() if v == n}
+        own |= {"parts": old["parts"], "added": written, "added_rows": old.get("added_rows", 0) + count}
+        self.versions.mark(n, meta | own)
+        return n
 
     def write(self, rows: DataFrame, touched: list[int] | None, settled: Column | None = None, expected: int = 0, part_count: int | None = None,
               dealt: bool = False) -> tuple[int, dict]:
@@ -305,7 +350,9 @@ class PartStore:
         kept = {} if touched is None else {k: v for k, v in meta.get("parts", {}).items() if int(k) not in touched}
         parts = kept | {str(k): n for k in sorted(written - {SETTLED})}
         old = [] if touched is None else meta.get("settled", [])
-        return n, {"schema": rows.schema.jsonValue(), "part_count": count, "parts": parts, "settled": old + [n] * (SETTLED in written)}
+        added = {} if touched is None else {k: v for k, v in meta.get("added", {}).items() if int(k) not in touched}
+        return n, {"schema": rows.schema.jsonValue(), "part_count": count, "parts": parts, "settled": old + [n] * (SETTLED in written),
+                   "added": added, "added_rows": meta.get("added_rows", 0) if added else 0}
 
     def commit(self, rows: DataFrame, touched: list[int] | None, meta: dict, **how) -> int:
         """Write the touched parts and commit them with ``meta``."""

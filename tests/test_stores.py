@@ -59,6 +59,25 @@ def test_many_parts_equal_one_pass(spark, small):
     assert spark_rows(fact.read().drop("model_metadata")) == spark_rows(fct_payment(whole).drop("model_metadata"))
 
 
+def test_few_changed_rows_leave_the_parts_as_they_are(spark, small):
+    """Later loads with few rows are written beside the parts, and merged into them once there is no more room."""
+    payments = read_source(spark, small, "payments")
+    loads = [r[0] for r in payments.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history, fact = HistoryStore(spark, f"{root}/history", "payments", part_rows=payments.count() // 4), FactStore(spark, f"{root}/fact")
+    for load in (loads[-4], loads[-3], loads[-2]):
+        assert history.apply(payments.where(F.col("loaded_at") <= F.lit(load))) and fact.run(history)
+    for table in (history.table, fact.table):
+        assert set(table.meta()["parts"].values()) == {1}
+        assert table.versions.read_version(table.version()).count() < payments.count() // 4
+    for table in (history.table, fact.table):  # as if a great many rows had been added
+        table.versions.mark(table.version(), table.meta() | {"added_rows": 10**9})
+    assert history.apply(payments) and fact.run(history)
+    whole = build_history(payments, "payments")
+    assert spark_rows(history.read()) == spark_rows(whole)
+    assert spark_rows(fact.read().drop("model_metadata")) == spark_rows(fct_payment(whole).drop("model_metadata"))
+
+
 def test_stored_history_shuffles_rows_once(spark, small):
     payments = read_source(spark, small, "payments")
     table = HistoryStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), "payments").table

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, canon, duck_rows, spark_rows
-from ledgerline.plans.daily_run import KEYS, Warehouse
+from ledgerline.plans import warehouse as plans
+from ledgerline.plans.daily_run import DIMENSIONS, KEYS, Warehouse
 from ledgerline.plans.incremental import HistoryStore
 from ledgerline.plans.reference_sql import render
 from ledgerline.operators.history import build_history
@@ -74,6 +75,14 @@ def test_small_load_rewrites_only_its_parts(spark, small):
     assert_same(spark_rows(store.read()), spark_rows(build_history(customers.unionByName(one), "customers")))
 
 
+def test_dimensions_are_stored_without_hashed_ids(spark, small, stepped):
+    for name in ("dim_customer", "dim_loan_application", "dim_loan"):
+        source = DIMENSIONS[name]
+        assert_same(spark_rows(stepped.dimension(name)), spark_rows(getattr(plans, name)(build_history(read_source(spark, small, source), source))))
+        stored = stepped.tables[name].read()
+        assert "version" in stored.columns and not [c for c in stored.columns if c.endswith("scd2_id")]
+
+
 def keyed(df, keys):
     skipped = {*keys, "model_metadata", "audit_created_at", "audit_updated_at"}
     return {tuple(canon(r[k]) for k in keys): tuple(canon(r[c]) for c in df.columns if c not in skipped) for r in df.collect()}
