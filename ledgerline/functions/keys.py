@@ -47,3 +47,8 @@ def version_key(key: Column | str, valid_from: Column | str = "valid_from") -> C
 
 def is_timestamp(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.TimestampType, T.TimestampNTZType))
+
+
+def fingerprint(*columns: str) -> Column:
+    """A 64-bit hash of a row's values, never null. Nulls are hashed by their place, as the hash alone passes over them."""
+    return F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))

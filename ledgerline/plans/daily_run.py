@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import AUDIT_COLUMNS, DEFAULT_RUN_TS
-from ledgerline.functions.keys import surrogate_key
+from ledgerline.functions.keys import fingerprint, surrogate_key
 from ledgerline.operators.daily import counts_by_day, loan_day_events
 from ledgerline.operators.joins import rows_among
 from ledgerline.operators.quality import union_all
@@ -214,16 +214,20 @@ class Warehouse:
 
 
 def table_changes(name: str, old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """One row: how ``new`` differs from ``old``, rows told apart by ``keys`` and compared in all but audit columns."""
+    """One row: how ``new`` differs from ``old``, rows told apart by ``keys`` and compared in all but audit columns.
+
+    Both tables are shuffled whole, so each row brings a fingerprint in place of its values.
+    """
+    values = [c for c in old.columns if c not in (*keys, *AUDIT_COLUMNS)]
+
     def side(df: DataFrame, which: str) -> DataFrame:
-        values = F.struct(F.lit(1).alias("here"), *(c for c in df.columns if c not in (*keys, *AUDIT_COLUMNS)))
-        return df.select(*keys, values.alias(which), F.col("audit_created_at").alias(f"created_{which}"))
+        return df.select(*keys, fingerprint(*values).alias(which), F.col("audit_created_at").alias(f"created_{which}"))
 
     both = side(old, "before").join(side(new, "after"), keys, "full")
     before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
     return both.agg(
         F.count_if(before).alias("rows_before"), F.count_if(after).alias("rows_after"),
         F.count_if(~before).alias("added"), F.count_if(~after).alias("removed"),
-        F.count_if(before & after & ~F.col("before").eqNullSafe(F.col("after"))).alias("changed"),
+        F.count_if(F.col("before") != F.col("after")).alias("changed"),
         F.min("created_before").alias("created_before"), F.min("created_after").alias("created_after"),
     ).select(F.lit(name).alias("table_name"), "*")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, canon, duck_rows, spark_rows
 from ledgerline.plans import warehouse as plans
-from ledgerline.plans.daily_run import DIMENSIONS, KEYS, Warehouse
+from ledgerline.plans.daily_run import DIMENSIONS, KEYS, Warehouse, table_changes
 from ledgerline.plans.incremental import HistoryStore
 from ledgerline.plans.reference_sql import render
 from ledgerline.operators.history import build_history
@@ -147,3 +147,14 @@ def test_failures_agree_with_the_tests(spark, small):
         own = [r for r in failures if tuple(r)[:3] == key]
         assert n == (sum(r.rows for r in own) if key[2] == "not_null" else len(own))
     assert all(0 < len(r.examples) <= 5 for r in failures)
+
+
+def test_changes_are_found_without_shuffling_values(spark):
+    columns = "id long, a long, b long, note string, audit_created_at timestamp_ntz"
+    at = dt.datetime(2024, 1, 1)
+    old = spark.createDataFrame([(1, None, 5, "x", at), (2, 1, 2, None, at), (3, 1, 2, "y", at), (4, 0, 0, "z", at)], columns)
+    new = spark.createDataFrame([(1, 5, None, "x", REFRESH), (2, 1, 2, None, REFRESH), (3, 1, 2, "", REFRESH), (5, 0, 0, "z", REFRESH)], columns)
+    report = table_changes("t", old, new, ["id"])
+    assert tuple(report.first()) == ("t", 4, 4, 1, 1, 2, at, REFRESH)
+    joined = report._jdf.queryExecution().optimizedPlan().toString().split("Join FullOuter")[1]
+    assert "struct(" not in joined and "xxhash64(" in joined
