@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.audit import DEFAULT_RUN_TS, ts_literal
+from ledgerline.functions.keys import fingerprint
 from ledgerline.functions.labels import fallback_label, status_label
 from ledgerline.functions.periods import fiscal_quarter, fiscal_quarter_name_fy, fiscal_quarter_start, fiscal_year
 from ledgerline.operators.history import current_rows, first_per_key, ignored_edits, latest_per_key, valid_at
 from ledgerline.operators.joins import left_join_spreading_nulls
 from ledgerline.operators.quality import union_all
 from ledgerline.operators.quantiles import exact_median
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.schemas import SOURCES
 
 # ------------------------------------------------------------- load checks
@@ -82,6 +84,36 @@ def load_validation(df: DataFrame, name: str) -> DataFrame:
     ).select("source", "loaded_at", "rows", "duplicate_rows", "keys", "null_refs", "unknown_labels")
 
 
+def arrived_load_validation(df: DataFrame, name: str) -> DataFrame:
+    """`load_validation` of loads that have just arrived, computed at once with one shuffle of narrow rows.
+
+    Rows of one key and load are copies of each other as a rule, so counts per key
+    tell all. Fingerprints show the loads in which some are not: only there are whole rows compared.
+    """
+    spec = SOURCES[name]
+    row = fingerprint(*(c for c in spec.schema.fieldNames() if c not in (spec.key, "loaded_at")))
+    per_key = df.groupBy("loaded_at", spec.key).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(_ref_null(name)).alias("_null_refs"), F.count_if(_unknown_label(name)).alias("_unknown"),
+        F.min(row).alias("_least"), F.max(row).alias("_most"),
+    )
+    ensure_checkpoint_dir(df.sparkSession)
+    found = per_key.groupBy("loaded_at").agg(
+        F.lit(name).alias("source"),
+        F.sum("_n").alias("rows"),
+        F.sum(F.col("_n") - 1).alias("duplicate_rows"),
+        F.count(spec.key).alias("keys"),
+        F.sum("_null_refs").alias("null_refs"),
+        F.sum("_unknown").alias("unknown_labels"),
+        F.max(F.col("_least") != F.col("_most")).alias("_differ"),
+    ).checkpoint()
+    report = ["source", "loaded_at", "rows", "duplicate_rows", "keys", "null_refs", "unknown_labels"]
+    differ = found.where("_differ").select("loaded_at")
+    if differ.isEmpty():
+        return found.select(*report)
+    whole = load_validation(df.join(F.broadcast(differ), "loaded_at", "left_semi"), name)
+    return found.where("not _differ").select(*report).unionByName(whole)
+
+
 def source_load_validation(sources: dict[str, DataFrame]) -> DataFrame:
     frames = [load_validation(sources[name], name) for name in SOURCES]
     out = frames[0]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.incremental import FactLog, HistoryLog, HistoryStore
-from ledgerline.plans.reports import load_lag, load_validation
+from ledgerline.plans.reports import arrived_load_validation, load_lag
 from ledgerline.sources.readers import loads_between
 from ledgerline.sources.schemas import SOURCES
 from ledgerline.sources.sinks import AppendStore
@@ -164,4 +164,4 @@ def load_lag_stream(spark: SparkSession, landing: str, source: str, state_root:
 def load_validation_stream(spark: SparkSession, landing: str, source: str, state_root: str,
                            checkpoint: str) -> DataFrame:
     """Per-load validation of one source (rows, copies, keys, null references, unknown labels), as loads arrive."""
-    return per_load_report_stream(spark, landing, source, load_validation, state_root, checkpoint, "load_validation")
+    return per_load_report_stream(spark, landing, source, arrived_load_validation, state_root, checkpoint, "load_validation")

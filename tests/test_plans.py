@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans import reports
+from ledgerline.sources.schemas import SOURCES
 
 PLANNED = [
     "snapshot_loans", "dim_loan_application", "fct_payment", "mart_loan_performance", "mart_loan_metric",
@@ -53,3 +56,22 @@ def test_as_of_join_splits_a_customer_with_most_payments(spark, small, tmp_path)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_arrived_loads_compare_whole_rows_only_where_a_key_has_several(spark, monkeypatch):
+    """The rows are made up for the test: the first load has only copies, the second one payment with three states."""
+    def row(key, load, loan=1, customer=2, kind="scheduled"):
+        return key, loan, customer, None, dt.date(2024, 1, 1), kind, dt.datetime(2024, 1, load)
+
+    copies = [row("a", 1), row("a", 1), row("b", 1, None), row("b", 1, None), row("c", 1, kind=None)]
+    states = [row("a", 2, None, 5), row("a", 2, 5, None), row("a", 2, 5, None), row("a", 2, 5, 5), row("d", 2)]
+    both = spark.createDataFrame(copies + states, SOURCES["payments"].schema)
+    expected = {tuple(r) for r in reports.load_validation(both, "payments").collect()}
+    whole, compared = reports.load_validation, []
+    monkeypatch.setattr(reports, "load_validation", lambda df, name: compared.append(df.count()) or whole(df, name))
+    found = reports.arrived_load_validation(both, "payments")
+    assert {tuple(r) for r in found.collect()} == expected and len(expected) == 2
+    assert compared == [len(states)]
+    assert found.dtypes == whole(both, "payments").dtypes
+    first = reports.arrived_load_validation(both.where("day(loaded_at) = 1"), "payments").first()
+    assert tuple(first)[2:] == (5, 2, 3, 2, 1) and len(compared) == 1
